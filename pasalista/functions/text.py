@@ -30,7 +30,11 @@ def weekday_number(day_text: Column) -> Column:
 
 def weekday_name(day_number: Column) -> Column:
     """Canonical name of a weekday number (NULL stays NULL)."""
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), day_number + 1)
+    expr = None
+    for num, name in enumerate(WEEKDAY_NAMES):
+        cond = day_number == F.lit(num)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr
 
 
 @pandas_udf("string")
