@@ -11,14 +11,15 @@ from pasalista.functions.calendar import month_start, weekday_monday0
 from pasalista.functions.rates import count_when, rate
 from pasalista.operators.streaks import date_runs
 
-LABEL = F.col("tipo_asistencia")
+def _label():
+    return F.col("tipo_asistencia")
 
 
 def _outcome_counts() -> list:
     return [
-        F.count(LABEL).alias("total_clases"),
-        count_when(LABEL == ABSENT).alias("faltas"),
-        count_when(LABEL == LATE).alias("retardos"),
+        F.count(_label()).alias("total_clases"),
+        count_when(_label() == ABSENT).alias("faltas"),
+        count_when(_label() == LATE).alias("retardos"),
     ]
 
 
@@ -46,7 +47,7 @@ def term_slot_statistics(sessions: DataFrame, contenedor: DataFrame) -> DataFram
 
 def absence_runs_history(sessions: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """All runs of absent sessions per slot (no minimum length)."""
-    absent = sessions.where(LABEL == ABSENT)
+    absent = sessions.where(_label() == ABSENT)
     runs = date_runs(absent, ["id_horario", "id_persona"], "fecha", max_gap_days)
     return runs.select(
         "id_persona", "id_horario", "run_no",
@@ -136,10 +137,10 @@ def weekday_absence_profile(sessions: DataFrame) -> DataFrame:
 def daily_school_attendance(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy("id_escuela", "fecha").agg(
         F.count(F.lit(1)).alias("sessions"),
-        count_when(LABEL == PRESENT).alias("presentes"),
-        count_when(LABEL == LATE).alias("retardos"),
-        count_when(LABEL == ABSENT).alias("faltas"),
-        count_when(LABEL.isNull()).alias("sin_validar"),
+        count_when(_label() == PRESENT).alias("presentes"),
+        count_when(_label() == LATE).alias("retardos"),
+        count_when(_label() == ABSENT).alias("faltas"),
+        count_when(_label().isNull()).alias("sin_validar"),
     )
 
 
@@ -151,7 +152,7 @@ def teacher_absence_episodes(sessions: DataFrame, max_gap_days: int = 7, min_day
     date. Distinct slots per episode are counted after an equi-join back on
     (teacher, date), which keeps the heavy teacher's rows spread over many keys.
     """
-    absent = sessions.where(LABEL == ABSENT).select("id_persona", "id_horario", "fecha")
+    absent = sessions.where(_label() == ABSENT).select("id_persona", "id_horario", "fecha")
     per_day = absent.groupBy("id_persona", "fecha").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("id_persona").orderBy("fecha")
     gap = F.datediff(F.col("fecha"), F.lag("fecha").over(w))
@@ -177,13 +178,13 @@ def teacher_absence_episodes(sessions: DataFrame, max_gap_days: int = 7, min_day
 def slot_rolling_absence_rate(sessions: DataFrame, window_days: int = 28) -> DataFrame:
     """Per labelled session, the slot's labelled sessions and absences over the
     trailing ``window_days`` days including the session's own date."""
-    labelled = sessions.where(LABEL.isNotNull()).select("id_horario", "fecha", "tipo_asistencia")
+    labelled = sessions.where(_label().isNotNull()).select("id_horario", "fecha", "tipo_asistencia")
     w = Window.partitionBy("id_horario").orderBy(F.unix_date("fecha")).rangeBetween(-(window_days - 1), 0)
     return labelled.select(
         "id_horario",
         "fecha",
         F.count(F.lit(1)).over(w).alias("sessions_28d"),
-        F.count(F.when(LABEL == ABSENT, 1)).over(w).alias("absences_28d"),
+        F.count(F.when(_label() == ABSENT, 1)).over(w).alias("absences_28d"),
     ).withColumn("rate_28d", rate("absences_28d", "sessions_28d"))
 
 
@@ -198,7 +199,7 @@ def teacher_absence_top10(sessions: DataFrame, contenedor: DataFrame, min_sessio
     per_teacher = (
         with_term(sessions.where(F.col("id_escuela").isNotNull()), contenedor)
         .groupBy("id_escuela", "id_periodo", "id_persona")
-        .agg(F.count(LABEL).alias("total_clases"), count_when(LABEL == ABSENT).alias("faltas"))
+        .agg(F.count(_label()).alias("total_clases"), count_when(_label() == ABSENT).alias("faltas"))
         .where(F.col("total_clases") >= min_sessions)
         .withColumn("porc_falta", rate("faltas", "total_clases"))
     )
@@ -240,10 +241,10 @@ def chronic_absence_teachers(scorecard: DataFrame, persona: DataFrame, min_sessi
 def absence_transition_counts(sessions: DataFrame) -> DataFrame:
     """Counts of (previous label, label) pairs of consecutive labelled sessions of a
     slot, per school."""
-    labelled = sessions.where(LABEL.isNotNull()).select("id_horario", "id_escuela", "fecha", "tipo_asistencia")
+    labelled = sessions.where(_label().isNotNull()).select("id_horario", "id_escuela", "fecha", "tipo_asistencia")
     w = Window.partitionBy("id_horario").orderBy("fecha")
     pairs = labelled.select(
-        "id_escuela", F.lag(LABEL).over(w).alias("from_label"), LABEL.alias("to_label")
+        "id_escuela", F.lag(_label()).over(w).alias("from_label"), _label().alias("to_label")
     ).where(F.col("from_label").isNotNull())
     return pairs.groupBy("id_escuela", "from_label", "to_label").agg(F.count(F.lit(1)).alias("n_pairs"))
 
