@@ -39,7 +39,7 @@ class RiskParams:
     late_risk: float = 0.4
     test_fraction: float = 0.2
     num_trees: int = 100
-    max_depth: int = 10
+    max_depth: int = 6
     class_weights: dict = field(
         default_factory=lambda: {ABSENT: 2.0, LATE: 1.5, PRESENT: 1.0}
     )

@@ -73,6 +73,11 @@ def _label_with_classes(col: str = "label"):
 def fit_forest(train: DataFrame, params: RiskParams = RiskParams()) -> PipelineModel:
     """Fit the weighted three-class random forest on the training rows."""
     data = train.select(*FEATURES, _label_with_classes(), F.col("weight").cast("double"))
+    # Tree learning makes many passes over the rows; spread them over at least
+    # one partition per core so every pass runs in parallel.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
     forest = RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
@@ -81,6 +86,8 @@ def fit_forest(train: DataFrame, params: RiskParams = RiskParams()) -> PipelineM
         maxDepth=params.max_depth,
         featureSubsetStrategy="sqrt",
         seed=params.seed,
+        # A larger node batch per pass over the data means fewer passes.
+        maxMemoryInMB=1024,
     )
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest])
     return pipeline.fit(data)

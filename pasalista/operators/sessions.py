@@ -98,5 +98,10 @@ def session_outcomes(
 
 
 def write_sessions(sessions: DataFrame, path: str) -> None:
-    """Write the session table partitioned by date (a full, atomic-per-job rewrite)."""
-    sessions.write.mode("overwrite").partitionBy("fecha").parquet(path)
+    """Write the session table partitioned by date.
+
+    The rebalance hint lets adaptive execution cut the rows of each date into
+    files of the advisory partition size: small dates are merged into one file
+    and large ones split, instead of one file per date and writer task.
+    """
+    sessions.hint("rebalance", "fecha").write.mode("overwrite").partitionBy("fecha").parquet(path)

@@ -48,10 +48,8 @@ def recent_state(t: Tables, as_of: dt.date, params: RiskParams = RiskParams(), p
     facts = facts_ops.attendance_facts(slots, t.asistencia, t.retardo, t.falta, as_of, params.lookback_days)
     if persist:
         facts = materialize(facts, t.spark)
-    st = stats.slot_statistics(facts)
-    if persist:
-        st = materialize(st, t.spark)
-    return RecentState(term, slots, facts, st)
+    # Statistics are one cheap aggregation over the materialised facts.
+    return RecentState(term, slots, facts, stats.slot_statistics(facts))
 
 
 def checks_of(t: Tables, state: RecentState, as_of: dt.date) -> DataFrame:

@@ -24,8 +24,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df, spark: SparkSession):
-    """Reliable checkpoint of ``df`` into the shared folder: cuts its lineage, so a
-    lost executor never forces the whole plan to be recomputed."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in a fresh folder of the shared folder and
+    read it back: the result has no lineage, so a lost executor never forces the
+    plan behind it to be recomputed, and it is computed exactly once."""
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
