@@ -83,28 +83,57 @@ def backfill_streaks(t: Tables, start: dt.date, end: dt.date, params: RiskParams
     )
 
 
-def _done_chunks(t: Tables, out_root: str) -> set[str]:
+_MANIFEST_SCHEMA = "chunk string, as_of date"
+
+
+def _manifest(t: Tables, out_root: str) -> DataFrame | None:
     try:
-        df = t.spark.read.parquet(out_root)
+        return t.spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{out_root}/_manifest")
     except AnalysisException:
-        return set()
-    return {str(r[0]) for r in df.select("chunk").distinct().collect()}
+        return None
+
+
+def _chunks(days: list[dt.date], chunk_days: int) -> list[list[dt.date]]:
+    """Contiguous runs of days, each cut into pieces of at most ``chunk_days``."""
+    out: list[list[dt.date]] = []
+    for day in days:
+        if out and (day - out[-1][-1]).days == 1 and len(out[-1]) < chunk_days:
+            out[-1].append(day)
+        else:
+            out.append([day])
+    return out
 
 
 def run_backfill(
     t: Tables, out_root: str, start: dt.date, end: dt.date, chunk_days: int = 31,
     params: RiskParams = RiskParams(),
 ) -> DataFrame:
-    """Compute the range in chunks of days written under ``out_root``; a restart
-    skips the chunks already committed. Returns the rows of the whole range."""
-    done = _done_chunks(t, out_root)
-    chunk_start = start
-    while chunk_start <= end:
-        chunk_end = min(end, chunk_start + dt.timedelta(days=chunk_days - 1))
-        name = chunk_start.strftime("%Y%m%d")
-        if name not in done:
-            rows = backfill_streaks(t, chunk_start, chunk_end, params)
-            rows.write.mode("overwrite").parquet(f"{out_root}/chunk={name}")
-        chunk_start = chunk_end + dt.timedelta(days=1)
-    out = t.spark.read.parquet(out_root)
-    return out.where(F.col("as_of").between(F.lit(start), F.lit(end))).select(*BACKFILL_COLUMNS)
+    """Compute the range in chunks of days written under ``out_root``.
+
+    Each chunk's rows go to their own folder; the chunk's days are then recorded
+    in ``_manifest``. A restart computes only the days not yet recorded, and reads
+    only recorded chunks, so a chunk interrupted between its data and its manifest
+    entry is recomputed and its partial folder ignored. Returns the rows of the
+    whole range.
+    """
+    manifest = _manifest(t, out_root)
+    # One row per finished day, so the list is bounded by the length of the range.
+    done = set() if manifest is None else {r[0] for r in manifest.select("as_of").distinct().collect()}
+    span = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    for days in _chunks([d for d in span if d not in done], chunk_days):
+        name = f"{days[0]:%Y%m%d}_{days[-1]:%Y%m%d}"
+        backfill_streaks(t, days[0], days[-1], params).write.mode("overwrite").parquet(
+            f"{out_root}/data/chunk={name}"
+        )
+        entries = t.spark.createDataFrame([(name, d) for d in days], _MANIFEST_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(f"{out_root}/_manifest")
+    recorded = _manifest(t, out_root)
+    schema = "as_of date, id_persona bigint, id_horario bigint, num_faltas bigint, ultima_falta date, chunk string"
+    try:
+        rows = t.spark.read.schema(schema).parquet(f"{out_root}/data")
+    except AnalysisException:
+        return t.spark.createDataFrame([], schema).select(*BACKFILL_COLUMNS)
+    # The manifest has one row per finished day of the range.
+    return rows.join(F.broadcast(recorded), ["chunk", "as_of"], "left_semi").where(
+        F.col("as_of").between(F.lit(start), F.lit(end))
+    ).select(*BACKFILL_COLUMNS)
