@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pasalista.functions.calendar import lookback_cutoff, weekday_monday0
-from pasalista.functions.rates import count_when
 from pasalista.operators.sessions import SESSION_KEY, timetable
 from pasalista.sources.schemas import MARK_TABLES
 

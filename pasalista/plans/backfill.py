@@ -105,7 +105,7 @@ def _chunks(days: list[dt.date], chunk_days: int) -> list[list[dt.date]]:
 
 
 def run_backfill(
-    t: Tables, out_root: str, start: dt.date, end: dt.date, chunk_days: int = 31,
+    t: Tables, out_root: str, start: dt.date, end: dt.date, chunk_days: int = 61,
     params: RiskParams = RiskParams(),
 ) -> DataFrame:
     """Compute the range in chunks of days written under ``out_root``.

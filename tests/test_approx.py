@@ -61,3 +61,23 @@ def test_frequent_reasons_thresholds(spark, medium_dir):
             assert abs(got[r.motivo_norm] - r["count"]) <= 0.001 * total
         if share < 0.005:
             assert r.motivo_norm not in got
+
+
+def test_slot_rate_quantile_ranks(spark, medium_dir):
+    from pasalista.operators.messages import slot_schools
+
+    t = Tables(spark, medium_dir)
+    stats = reports.term_slot_statistics(spark, medium_dir)
+    got = approx.approx_slot_rate_quantiles(stats, t.horario).collect()
+    rates = {}
+    rows = stats.where(F.col("porc_falta").isNotNull()).join(slot_schools(t.horario), "id_horario").where(
+        F.col("id_escuela").isNotNull()
+    )
+    for r in rows.select("id_escuela", "id_periodo", "porc_falta").collect():
+        rates.setdefault((r.id_escuela, r.id_periodo), []).append(r.porc_falta)
+    assert len(got) == len(rates)
+    for r in got:
+        values = rates[(r.id_escuela, r.id_periodo)]
+        assert r.n_slots == len(values)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _rank_ok(values, q, v)

@@ -123,3 +123,18 @@ def test_split_is_independent_of_partitioning(spark, medium_dir):
     n = split.count()
     share = split.where("is_test").count() / n
     assert n == rows.count() and 0.18 <= share <= 0.22
+
+
+def test_session_history_positions_newest_first(spark, small_dir):
+    from pasalista.plans import reports
+
+    rows = reports.teacher_session_history(spark, small_dir).collect()
+    by_pair = {}
+    for r in rows:
+        by_pair.setdefault((r.id_persona, r.id_horario), []).append(r)
+    for items in by_pair.values():
+        assert [r.pos for r in items] == list(range(1, len(items) + 1))
+        dates = [r.fecha_asistencia for r in items]
+        present = [d for d in dates if d is not None]
+        assert present == sorted(present, reverse=True)
+        assert dates[: len(present)] == present
