@@ -16,13 +16,18 @@ class VersionedTable:
     """A Parquet table whose every replacement is written as a new folder
     ``version=N`` under ``root``; readers see only the newest committed version.
 
-    A version is committed by a one-row entry in ``root/_manifest`` written after
-    its data job has succeeded, so an interrupted computation or write leaves the
-    previous version as the table. The entry also records the schema, so an empty
-    version reads back with its columns. Earlier versions are kept for audit and
-    roll-back; pruning them is an operations task.
+    A version holds one or more parts (``version=N/part=K``): a replacement writes
+    part 0 of a new version, an append writes the next part of the current one, so
+    an append touches no earlier rows. A part is committed by a one-row entry in
+    ``root/_manifest`` written after its data job has succeeded; readers read only
+    committed parts, so an interrupted computation or write leaves the table as it
+    was. The entry also records the schema, so an empty part reads back with its
+    columns. Earlier versions are kept for audit and roll-back; pruning them is an
+    operations task.
     """
 
+    _ENTRY = "version bigint, part bigint, schema string"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -30,48 +35,54 @@ class VersionedTable:
 
     def _entries(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version bigint, schema string").parquet(self._manifest)
+            return self.spark.read.schema(self._ENTRY).parquet(self._manifest)
         except AnalysisException:
             return None
 
-    def _latest(self):
+    def _latest_parts(self) -> list:
+        """Committed parts of the newest version (one manifest row per part)."""
         entries = self._entries()
         if entries is None:
-            return None
-        return entries.orderBy(F.col(VERSION).desc()).limit(1).first()
+            return []
+        newest = entries.agg(F.max(VERSION)).first()[0]
+        if newest is None:
+            return []
+        return entries.where(F.col(VERSION) == newest).orderBy("part").collect()
 
     def latest_version(self) -> int | None:
-        row = self._latest()
-        return None if row is None else int(row[VERSION])
+        parts = self._latest_parts()
+        return int(parts[0][VERSION]) if parts else None
 
     def read(self) -> DataFrame:
-        row = self._latest()
-        if row is None:
+        parts = self._latest_parts()
+        if not parts:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        schema = T.StructType.fromJson(json.loads(row["schema"]))
-        return self.spark.read.schema(schema).parquet(self._path(int(row[VERSION])))
+        schema = T.StructType.fromJson(json.loads(parts[0]["schema"]))
+        paths = [self._path(int(p[VERSION]), int(p["part"])) for p in parts]
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/{VERSION}={version}"
+    def _path(self, version: int, part: int) -> str:
+        return f"{self.root}/{VERSION}={version}/part={part}"
 
-    def _commit(self, version: int, schema: T.StructType) -> None:
-        entry = self.spark.createDataFrame([(version, schema.json())], "version bigint, schema string")
+    def _write(self, df: DataFrame, version: int, part: int) -> None:
+        df.write.mode("overwrite").parquet(self._path(version, part))
+        entry = self.spark.createDataFrame([(version, part, df.schema.json())], self._ENTRY)
         entry.coalesce(1).write.mode("append").parquet(self._manifest)
 
     def replace(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and commit it; returns its number."""
         version = (self.latest_version() or 0) + 1
-        df.write.mode("overwrite").parquet(self._path(version))
-        self._commit(version, df.schema)
+        self._write(df, version, 0)
         return version
 
     def append(self, df: DataFrame) -> int:
-        """Add ``df``'s rows as the next version: the current version's files are
-        read with the new rows and written as one new version, committed at once."""
-        current = self._latest()
-        if current is None:
+        """Add ``df``'s rows to the current version as a new committed part."""
+        parts = self._latest_parts()
+        if not parts:
             return self.replace(df)
-        return self.replace(self.read().unionByName(df))
+        version = int(parts[0][VERSION])
+        self._write(df, version, max(int(p["part"]) for p in parts) + 1)
+        return version
 
 
 def write_jdbc_replace(df: DataFrame, url: str, table: str, properties: dict[str, str],
