@@ -211,17 +211,31 @@ def teacher_absence_top10(sessions: DataFrame, contenedor: DataFrame, min_sessio
     )
 
 
-def school_absence_ranking(school_rates: DataFrame) -> DataFrame:
+def school_absence_ranking(school_rates: DataFrame, buckets: int = 1024) -> DataFrame:
     """Dense rank of schools within each term by absence rate, highest first.
 
-    One row per school reaches the window, and the term has a fixed small
-    number of values, so each ranking task sorts the schools of one term.
+    The rank is 1 + the number of distinct higher rates of the term. Rather than
+    sorting a whole term in one window partition, distinct rates are cut into
+    ``buckets`` + 1 rate buckets: a table of distinct-rate counts per (term, bucket)
+    — at most that many rows per term — gives each bucket its offset, and rates are
+    ranked inside their own bucket, so the work spreads over many partitions.
     """
     ranked = school_rates.where(F.col("id_escuela").isNotNull() & F.col("porc_falta").isNotNull())
-    w = Window.partitionBy("id_periodo").orderBy(F.col("porc_falta").desc())
-    return ranked.select(
-        "id_periodo", "id_escuela", "porc_falta", "total_clases",
-        F.dense_rank().over(w).cast("int").alias("dense_rank"),
+    bucket = F.least(F.floor(F.col("porc_falta") * buckets), F.lit(buckets)).cast("int")
+    rates = ranked.select("id_periodo", "porc_falta").distinct().withColumn("bucket", bucket)
+    per_bucket = rates.groupBy("id_periodo", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    higher = Window.partitionBy("id_periodo").orderBy(F.col("bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_bucket.select(
+        "id_periodo", "bucket", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("offset")
+    )
+    inside = Window.partitionBy("id_periodo", "bucket").orderBy(F.col("porc_falta").desc())
+    rank_of_rate = rates.withColumn("local", F.dense_rank().over(inside)).join(
+        F.broadcast(offsets), ["id_periodo", "bucket"]
+    ).select("id_periodo", "porc_falta", (F.col("offset") + F.col("local")).cast("int").alias("dense_rank"))
+    return ranked.join(rank_of_rate, ["id_periodo", "porc_falta"]).select(
+        "id_periodo", "id_escuela", "porc_falta", "total_clases", "dense_rank"
     )
 
 

@@ -138,3 +138,20 @@ def test_session_history_positions_newest_first(spark, small_dir):
         present = [d for d in dates if d is not None]
         assert present == sorted(present, reverse=True)
         assert dates[: len(present)] == present
+
+
+def test_bucketed_dense_rank_equals_brute_force(spark):
+    from pasalista.operators.history import school_absence_ranking
+
+    rates = [0.5, 0.5, 0.25, 1.0, 0.0, 0.2501, 0.25005, 0.7, 0.0, 1.0, 0.333333]
+    rows = [(school, term, rate, 10) for term in (1, 2) for school, rate in enumerate(rates[term - 1:])]
+    rows.append((99, 1, None, 0))
+    df = spark.createDataFrame(rows, "id_escuela bigint, id_periodo bigint, porc_falta double, total_clases bigint")
+    got = {(r.id_periodo, r.id_escuela): r.dense_rank for r in school_absence_ranking(df, buckets=4).collect()}
+    expected = {}
+    for term in (1, 2):
+        values = [r for r in rows if r[1] == term and r[2] is not None]
+        distinct = sorted({r[2] for r in values}, reverse=True)
+        for school, _, rate, _ in values:
+            expected[(term, school)] = 1 + distinct.index(rate)
+    assert got == expected
