@@ -3,10 +3,11 @@
 The stored table holds the per-(id_horario, fecha) tallies of all three mark
 tables (row counts and validated flags). Tallies add up, so merging the tallies of
 newly captured marks into the stored ones by key gives the same table as a build
-from scratch, however the captures are split into steps. Each merge writes the
-next version of the table together with its capture watermark, so the watermark
-only moves when the merged table is committed, and a repeated step finds nothing
-new to merge.
+from scratch, however the captures are split into steps. Each merge commits the
+increment's tallies, with their capture watermark, as a new part of the stored
+table: a merge writes only what was captured since the last one, the watermark
+only moves when that part is committed, and a repeated step finds nothing new.
+Reading folds the parts by key; :func:`compact` folds them into one part.
 """
 
 from __future__ import annotations
@@ -58,8 +59,7 @@ def stored_watermark(store: VersionedTable) -> tuple[bool, dt.datetime | None]:
     """(whether a table exists, its capture watermark; None means all captures)."""
     if store.latest_version() is None:
         return False, None
-    row = store.read().select(WATERMARK).limit(1).collect()
-    return True, (row[0][0] if row else None)
+    return True, store.read().agg(F.max(WATERMARK)).first()[0]
 
 
 def merge_captures(t: Tables, store: VersionedTable, upto: dt.datetime | None) -> None:
@@ -70,14 +70,29 @@ def merge_captures(t: Tables, store: VersionedTable, upto: dt.datetime | None) -
     exists, mark = stored_watermark(store)
     if exists and (mark is None or (upto is not None and upto <= mark)):
         return
-    new = increment_tallies(t, mark if exists else None, upto)
-    merged = new if not exists else fold_tallies(store.read().select(*SESSION_KEY, *TALLY_COLUMNS).unionByName(new))
-    store.replace(merged.withColumn(WATERMARK, F.lit(upto).cast("timestamp_ntz")))
+    new = increment_tallies(t, mark if exists else None, upto).withColumn(
+        WATERMARK, F.lit(upto).cast("timestamp_ntz")
+    )
+    if exists:
+        store.append(new)
+    else:
+        store.replace(new)
+
+
+def stored_tallies(store: VersionedTable) -> DataFrame:
+    """The stored parts folded into one tally per (id_horario, fecha)."""
+    return fold_tallies(store.read().select(*SESSION_KEY, *TALLY_COLUMNS))
+
+
+def compact(store: VersionedTable) -> None:
+    """Fold all committed parts into a single part of a new version."""
+    _, mark = stored_watermark(store)
+    store.replace(stored_tallies(store).withColumn(WATERMARK, F.lit(mark).cast("timestamp_ntz")))
 
 
 def session_table(t: Tables, store: VersionedTable) -> DataFrame:
     """The current session table built from the stored tallies."""
-    return sessions_from_tallies(store.read().select(*SESSION_KEY, *TALLY_COLUMNS), t.horario)
+    return sessions_from_tallies(stored_tallies(store), t.horario)
 
 
 def session_outcomes_merge(t: Tables, store: VersionedTable, watermark: dt.datetime) -> DataFrame:

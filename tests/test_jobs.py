@@ -100,6 +100,10 @@ def test_merge_in_steps_equals_full_history(spark, small_dir):
         merge.merge_captures(t, store, mark)
     expected = session_outcomes(t.horario, t.asistencia, t.retardo, t.falta)
     assert same_rows(merge.session_table(t, store), expected)
+    merge.compact(store)
+    assert same_rows(merge.session_table(t, store), expected)
+    merge.merge_captures(t, store, None)
+    assert same_rows(merge.session_table(t, store), expected)
 
 
 def test_snapshot_round_trip(spark, small_dir):
