@@ -4,15 +4,20 @@ The stored table holds the per-(id_horario, fecha) tallies of all three mark
 tables (row counts and validated flags). Tallies add up, so merging the tallies of
 newly captured marks into the stored ones by key gives the same table as a build
 from scratch, however the captures are split into steps. Each merge commits the
-increment's tallies, with their capture watermark, as a new part of the stored
-table: a merge writes only what was captured since the last one, the watermark
-only moves when that part is committed, and a repeated step finds nothing new.
-Reading folds the parts by key; :func:`compact` folds them into one part.
+increment's tallies as a new part of the stored table, and the capture watermark
+it reaches as that part's manifest note: a merge writes only what was captured
+since the last one, the watermark only moves when that part is committed (even
+when the increment is empty), and a repeated step finds nothing new. Reading
+folds the parts by key; :func:`compact` folds them into one part.
+
+Rows without a capture time are taken by the first build only; a stored
+watermark of None means no timestamped row has been merged yet.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,24 +29,25 @@ from pasalista.sources.tables import Tables
 WATERMARK = "watermark"
 
 
-def _captured(df: DataFrame, after: dt.datetime | None, upto: dt.datetime | None) -> DataFrame:
-    """Rows captured in (after, upto]. The first build (``after`` None) also takes
-    rows without a capture time; ``upto`` None means no upper bound."""
+def _captured(df: DataFrame, first: bool, after: dt.datetime | None, upto: dt.datetime | None) -> DataFrame:
+    """Rows captured in (after, upto]; ``after`` None means no lower bound and
+    ``upto`` None no upper bound. The first build also takes rows without a
+    capture time, later merges never do."""
     ts = F.col("hora_registro")
-    if after is None:
-        return df if upto is None else df.where((ts <= F.lit(upto)) | ts.isNull())
-    cond = ts > F.lit(after)
+    cond = F.lit(True) if after is None else ts > F.lit(after)
     if upto is not None:
         cond = cond & (ts <= F.lit(upto))
-    return df.where(cond)
+    if first:
+        return df if after is None and upto is None else df.where(cond | ts.isNull())
+    return df.where(cond & ts.isNotNull())
 
 
-def increment_tallies(t: Tables, after: dt.datetime | None, upto: dt.datetime | None) -> DataFrame:
-    """Tallies of the marks captured in (after, upto]; rows without a capture time
-    belong to the first build (``after`` is None)."""
+def increment_tallies(t: Tables, first: bool, after: dt.datetime | None, upto: dt.datetime | None) -> DataFrame:
+    """Tallies of the marks captured in (after, upto], plus those without a
+    capture time when ``first``."""
     return fold_tallies(
-        mark_rows(_captured(t.asistencia, after, upto), _captured(t.retardo, after, upto),
-                  _captured(t.falta, after, upto))
+        mark_rows(_captured(t.asistencia, first, after, upto), _captured(t.retardo, first, after, upto),
+                  _captured(t.falta, first, after, upto))
     )
 
 
@@ -55,28 +61,35 @@ def latest_capture(t: Tables) -> dt.datetime | None:
     return times.agg(F.max("hora_registro")).first()[0]
 
 
+def _note(mark: dt.datetime | None) -> str:
+    return json.dumps({WATERMARK: None if mark is None else mark.isoformat()})
+
+
 def stored_watermark(store: VersionedTable) -> tuple[bool, dt.datetime | None]:
-    """(whether a table exists, its capture watermark; None means all captures)."""
-    if store.latest_version() is None:
+    """(whether a table exists, its capture watermark), read from the manifest
+    notes of the committed parts; None means no timestamped row merged yet."""
+    notes = store.notes()
+    if not notes:
         return False, None
-    return True, store.read().agg(F.max(WATERMARK)).first()[0]
+    marks = [json.loads(n).get(WATERMARK) for n in notes if n]
+    marks = [dt.datetime.fromisoformat(m) for m in marks if m]
+    return True, max(marks) if marks else None
 
 
 def merge_captures(t: Tables, store: VersionedTable, upto: dt.datetime | None) -> None:
     """Merge marks captured after the stored watermark and up to ``upto`` (None: all
-    of them) into the stored tallies and commit the result with the new watermark."""
+    of them) into the stored tallies and commit them as a part whose note is the
+    new watermark."""
     if upto is None:
         upto = latest_capture(t)
     exists, mark = stored_watermark(store)
-    if exists and (mark is None or (upto is not None and upto <= mark)):
+    if exists and (upto is None or (mark is not None and upto <= mark)):
         return
-    new = increment_tallies(t, mark if exists else None, upto).withColumn(
-        WATERMARK, F.lit(upto).cast("timestamp_ntz")
-    )
+    new = increment_tallies(t, not exists, mark, upto)
     if exists:
-        store.append(new)
+        store.append(new, _note(upto))
     else:
-        store.replace(new)
+        store.replace(new, _note(upto))
 
 
 def stored_tallies(store: VersionedTable) -> DataFrame:
@@ -87,7 +100,7 @@ def stored_tallies(store: VersionedTable) -> DataFrame:
 def compact(store: VersionedTable) -> None:
     """Fold all committed parts into a single part of a new version."""
     _, mark = stored_watermark(store)
-    store.replace(stored_tallies(store).withColumn(WATERMARK, F.lit(mark).cast("timestamp_ntz")))
+    store.replace(stored_tallies(store), _note(mark))
 
 
 def session_table(t: Tables, store: VersionedTable) -> DataFrame:

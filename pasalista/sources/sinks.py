@@ -22,11 +22,12 @@ class VersionedTable:
     ``root/_manifest`` written after its data job has succeeded; readers read only
     committed parts, so an interrupted computation or write leaves the table as it
     was. The entry also records the schema, so an empty part reads back with its
-    columns. Earlier versions are kept for audit and roll-back; pruning them is an
+    columns, and an optional note (for instance the capture watermark the part
+    brings the table to), which is committed together with the part. Earlier versions are kept for audit and roll-back; pruning them is an
     operations task.
     """
 
-    _ENTRY = "version bigint, part bigint, schema string"
+    _ENTRY = "version bigint, part bigint, schema string, note string"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -53,6 +54,10 @@ class VersionedTable:
         parts = self._latest_parts()
         return int(parts[0][VERSION]) if parts else None
 
+    def notes(self) -> list[str | None]:
+        """The notes of the newest version's committed parts, in part order."""
+        return [p["note"] for p in self._latest_parts()]
+
     def read(self) -> DataFrame:
         parts = self._latest_parts()
         if not parts:
@@ -64,24 +69,24 @@ class VersionedTable:
     def _path(self, version: int, part: int) -> str:
         return f"{self.root}/{VERSION}={version}/part={part}"
 
-    def _write(self, df: DataFrame, version: int, part: int) -> None:
+    def _write(self, df: DataFrame, version: int, part: int, note: str | None) -> None:
         df.write.mode("overwrite").parquet(self._path(version, part))
-        entry = self.spark.createDataFrame([(version, part, df.schema.json())], self._ENTRY)
+        entry = self.spark.createDataFrame([(version, part, df.schema.json(), note)], self._ENTRY)
         entry.coalesce(1).write.mode("append").parquet(self._manifest)
 
-    def replace(self, df: DataFrame) -> int:
+    def replace(self, df: DataFrame, note: str | None = None) -> int:
         """Write ``df`` as the next version and commit it; returns its number."""
         version = (self.latest_version() or 0) + 1
-        self._write(df, version, 0)
+        self._write(df, version, 0, note)
         return version
 
-    def append(self, df: DataFrame) -> int:
+    def append(self, df: DataFrame, note: str | None = None) -> int:
         """Add ``df``'s rows to the current version as a new committed part."""
         parts = self._latest_parts()
         if not parts:
-            return self.replace(df)
+            return self.replace(df, note)
         version = int(parts[0][VERSION])
-        self._write(df, version, max(int(p["part"]) for p in parts) + 1)
+        self._write(df, version, max(int(p["part"]) for p in parts) + 1, note)
         return version
 
 

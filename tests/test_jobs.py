@@ -106,6 +106,20 @@ def test_merge_in_steps_equals_full_history(spark, small_dir):
     assert same_rows(merge.session_table(t, store), expected)
 
 
+def test_merge_after_an_empty_first_build(spark, small_dir):
+    t = Tables(spark, small_dir)
+    for name in ("asistencia", "retardo", "falta"):
+        t = t.with_table(name, getattr(t, name).where(F.col("hora_registro").isNotNull()))
+    store = fresh(spark, "tallies")
+    merge.merge_captures(t, store, dt.datetime(1990, 1, 1))
+    assert merge.stored_watermark(store) == (True, dt.datetime(1990, 1, 1))
+    assert merge.session_table(t, store).count() == 0
+    merge.merge_captures(t, store, dt.datetime(2025, 3, 1))
+    merge.merge_captures(t, store, None)
+    expected = session_outcomes(t.horario, t.asistencia, t.retardo, t.falta)
+    assert same_rows(merge.session_table(t, store), expected)
+
+
 def test_snapshot_round_trip(spark, small_dir):
     root = tempfile.mkdtemp(prefix="pasalista-snapshot-")
     counts = {r.table_name: r.n_rows for r in snapshot_tables(spark, small_dir, root).collect()}
