@@ -8,6 +8,10 @@ every absence date is expanded only over the cut-offs for which it is the first
 date of its run still inside the window. The expansion is bounded by the length of
 the range and by the seven-day gap rule, and joins the day-to-container table on
 an equality.
+
+``published_streaks`` gives the same days as they would have been published,
+from the marks recorded by each day only; it is what alert follow-ups are scored
+on, since an alert can only be judged on what was known when it was raised.
 """
 
 from __future__ import annotations
@@ -37,17 +41,21 @@ def day_containers(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     return days.join(term_ids, ["anio", "periodo"]).join(containers, "id_periodo").select("as_of", "id_contenedor")
 
 
-def backfill_streaks(t: Tables, start: dt.date, end: dt.date, params: RiskParams = RiskParams()) -> DataFrame:
-    """Rows of the daily streaks for every as_of in [start, end]."""
-    lookback = params.lookback_days
-    first_cut, last_cut = start - dt.timedelta(days=lookback), end - dt.timedelta(days=lookback)
-    days = day_containers(t, start, end)
+def _slot_absence_runs(
+    t: Tables, days: DataFrame, first_mark: dt.date, last_mark: dt.date | None, params: RiskParams
+) -> DataFrame:
+    """Absence dates of the analysed slots with marks dated from ``first_mark`` (up to
+    ``last_mark`` when given), one row per slot and date (``n0`` absence rows), each
+    numbered by its run. ``starts`` marks a run's first date, ``prev`` is the slot's
+    previous absence date."""
     slots = (
         t.horario.join(F.broadcast(days.select("id_contenedor").distinct()), "id_contenedor", "left_semi")
         .join(t.persona.select("id_persona"), "id_persona", "left_semi")
         .select("id_horario", "id_persona", "id_contenedor")
     )
-    marks = recent_marks(t.asistencia, t.retardo, t.falta, first_cut)
+    marks = recent_marks(t.asistencia, t.retardo, t.falta, first_mark)
+    if last_mark is not None:
+        marks = marks.where(F.col("fecha_asistencia") <= F.lit(last_mark))
     label = outcome_label("validacion_asistencia", "validacion_retardo", "validacion_falta")
     absent = (
         slots.join(marks, "id_horario")
@@ -55,15 +63,23 @@ def backfill_streaks(t: Tables, start: dt.date, end: dt.date, params: RiskParams
         .groupBy("id_persona", "id_horario", "id_contenedor", "fecha_asistencia")
         .agg(F.count(F.lit(1)).alias("n0"))
     )
-    key = ["id_persona", "id_horario"]
-    w = Window.partitionBy(*key).orderBy("fecha_asistencia")
+    w = Window.partitionBy("id_persona", "id_horario").orderBy("fecha_asistencia")
     prev = F.lag("fecha_asistencia").over(w)
     gaps = absent.withColumn("prev", prev).withColumn(
         "starts", F.coalesce(F.datediff("fecha_asistencia", "prev") > params.max_gap_days, F.lit(True))
     )
-    runs = gaps.withColumn(
+    return gaps.withColumn(
         "run_no", F.sum(F.col("starts").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
+
+
+def backfill_streaks(t: Tables, start: dt.date, end: dt.date, params: RiskParams = RiskParams()) -> DataFrame:
+    """Rows of the daily streaks for every as_of in [start, end]."""
+    lookback = params.lookback_days
+    first_cut, last_cut = start - dt.timedelta(days=lookback), end - dt.timedelta(days=lookback)
+    days = day_containers(t, start, end)
+    key = ["id_persona", "id_horario"]
+    runs = _slot_absence_runs(t, days, first_cut, None, params)
     wr = Window.partitionBy(*key, "run_no")
     suffix = wr.orderBy(F.col("fecha_asistencia").desc()).rowsBetween(Window.unboundedPreceding, 0)
     runs = runs.withColumns(
@@ -83,6 +99,34 @@ def backfill_streaks(t: Tables, start: dt.date, end: dt.date, params: RiskParams
     )
 
 
+def published_streaks(t: Tables, start: dt.date, end: dt.date, params: RiskParams = RiskParams()) -> DataFrame:
+    """The streaks each day of [start, end] would have published from the marks
+    dated up to that day: the window of ``as_of`` is [as_of - lookback, as_of].
+
+    A run cut to a window is still one run (its inner gaps are unchanged), so runs
+    are numbered once over the whole range and every absence date is expanded over
+    the at most ``lookback + 1`` days whose window holds it, then summed per run
+    and day.
+    """
+    lookback = params.lookback_days
+    days = day_containers(t, start, end)
+    key = ["id_persona", "id_horario"]
+    runs = _slot_absence_runs(t, days, start - dt.timedelta(days=lookback), end, params)
+    lo = F.greatest(F.col("fecha_asistencia"), F.lit(start))
+    hi = F.least(F.date_add("fecha_asistencia", lookback), F.lit(end))
+    expanded = runs.where(lo <= hi).select(
+        *key, "id_contenedor", "run_no", "fecha_asistencia", "n0", F.explode(F.sequence(lo, hi)).alias("as_of"),
+    )
+    per_day = (
+        expanded.groupBy(*key, "id_contenedor", "run_no", "as_of")
+        .agg(F.sum("n0").alias("num_faltas"), F.max("fecha_asistencia").alias("ultima_falta"))
+        .where(F.col("num_faltas") >= params.min_streak)
+    )
+    return per_day.join(F.broadcast(days), ["as_of", "id_contenedor"]).select(
+        "as_of", *key, F.col("num_faltas").cast("bigint"), "ultima_falta"
+    )
+
+
 _MANIFEST_SCHEMA = "chunk string, as_of date"
 
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pasalista.config import DEFAULT_AS_OF, RiskParams
-from pasalista.operators import activity, approx, history, model, quality, stats, streaks, terms
+from pasalista.operators import activity, approx, followup, history, model, quality, stats, streaks, terms
 from pasalista.operators import messages as msg_ops
 from pasalista.operators.facts import session_history_positions
 from pasalista.operators.sessions import mark_tallies, session_outcomes, sessions_from_tallies, write_sessions
@@ -92,6 +93,31 @@ def alert_backfill(spark: SparkSession, source_dir: str, start: dt.date = dt.dat
     return backfill_plan.run_backfill(t, new_run_dir(spark, "alert_backfill"), start, end, params=PARAMS)
 
 
+
+def _alert_followups(spark: SparkSession, source_dir: str, start: dt.date, end: dt.date,
+                     horizon_days: int) -> DataFrame:
+    t = _tables(spark, source_dir)
+    alerts = backfill_plan.published_streaks(t, start, end, PARAMS)
+    window = F.col("fecha").between(F.lit(start + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=horizon_days)))
+    return followup.alert_followups(alerts, _sessions(spark, source_dir).where(window), horizon_days)
+
+
+def alert_followups(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2025, 2, 3),
+                    end: dt.date = DEFAULT_AS_OF, horizon_days: int = 7) -> DataFrame:
+    """Every streak alert each day of the range would have published from the marks
+    recorded by then, with whether its slot was absent again within the horizon."""
+    return _alert_followups(spark, source_dir, start, end, horizon_days)
+
+
+def alert_precision(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2025, 2, 3),
+                    end: dt.date = DEFAULT_AS_OF, horizon_days: int = 7) -> DataFrame:
+    """Per alert date of the range, the share of streak alerts followed by an absence."""
+    t = _tables(spark, source_dir)
+    # One value: the last date with any attendance record.
+    observed = t.asistencia.agg(F.max("fecha_asistencia")).first()[0]
+    followups = _alert_followups(spark, source_dir, start, end, horizon_days)
+    return followup.alert_precision(followups, observed, horizon_days)
+
 def current_term(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, source_dir)
     return terms.current_term(t.periodos, t.contenedor, as_of)
