@@ -28,6 +28,11 @@ def weekday_monday0(d: Column) -> Column:
     return F.weekday(d)
 
 
+def week_start(d: Column) -> Column:
+    """Monday of the date's week."""
+    return F.trunc(d, "week")
+
+
 def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
 

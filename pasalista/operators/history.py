@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pasalista.config import ABSENT, LATE, PRESENT
-from pasalista.functions.calendar import month_start, weekday_monday0
+from pasalista.functions.calendar import month_start, week_start, weekday_monday0
 from pasalista.functions.rates import count_when, rate
 from pasalista.operators.streaks import date_runs
 
@@ -144,6 +144,18 @@ def daily_school_attendance(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_absence_days(absent: DataFrame, max_gap_days: int) -> DataFrame:
+    """One row per (teacher, absence date) with its absent sessions ``_n`` and the
+    teacher's episode number: a new episode starts after a gap of more than
+    ``max_gap_days`` days."""
+    per_day = absent.groupBy("id_persona", "fecha").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("id_persona").orderBy("fecha")
+    gap = F.datediff(F.col("fecha"), F.lag("fecha").over(w))
+    return per_day.withColumn("_new", F.coalesce((gap > max_gap_days).cast("int"), F.lit(0))).withColumn(
+        "episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+
 def teacher_absence_episodes(sessions: DataFrame, max_gap_days: int = 7, min_days: int = 3) -> DataFrame:
     """Runs of a teacher's absence dates across all slots.
 
@@ -153,12 +165,7 @@ def teacher_absence_episodes(sessions: DataFrame, max_gap_days: int = 7, min_day
     (teacher, date), which keeps the heavy teacher's rows spread over many keys.
     """
     absent = sessions.where(_label() == ABSENT).select("id_persona", "id_horario", "fecha")
-    per_day = absent.groupBy("id_persona", "fecha").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("id_persona").orderBy("fecha")
-    gap = F.datediff(F.col("fecha"), F.lag("fecha").over(w))
-    numbered = per_day.withColumn("_new", F.coalesce((gap > max_gap_days).cast("int"), F.lit(0))).withColumn(
-        "episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    numbered = _numbered_absence_days(absent, max_gap_days)
     episodes = numbered.groupBy("id_persona", "episode").agg(
         F.min("fecha").alias("episode_start"),
         F.max("fecha").alias("episode_end"),
@@ -175,6 +182,38 @@ def teacher_absence_episodes(sessions: DataFrame, max_gap_days: int = 7, min_day
     )
 
 
+def teacher_leave_calendar(sessions: DataFrame, max_gap_days: int = 7, min_days: int = 3) -> DataFrame:
+    """Week-by-week view of each teacher's absence episodes, for substitute planning.
+
+    Episodes are those of :func:`teacher_absence_episodes` (absence dates of a
+    teacher at most ``max_gap_days`` apart, at least ``min_days`` dates). For every
+    episode, week (starting Monday) and school where the teacher missed sessions:
+    the absence dates, absent sessions and distinct slots to cover. The window runs
+    over one row per (teacher, date); session rows meet their episode through an
+    equi-join on (teacher, date), so a teacher holding many slots spreads over many
+    keys, and the final counts are partial aggregates.
+    """
+    absent = sessions.where(_label() == ABSENT).select("id_persona", "id_horario", "id_escuela", "fecha")
+    numbered = _numbered_absence_days(absent.select("id_persona", "id_horario", "fecha"), max_gap_days)
+    kept = (
+        numbered.groupBy("id_persona", "episode")
+        .agg(F.min("fecha").alias("episode_start"), F.count(F.lit(1)).alias("_days"))
+        .where(F.col("_days") >= min_days)
+        .drop("_days")
+    )
+    dated = numbered.select("id_persona", "fecha", "episode").join(kept, ["id_persona", "episode"])
+    return (
+        absent.join(dated, ["id_persona", "fecha"])
+        .withColumn("week_start", week_start(F.col("fecha")))
+        .groupBy("id_persona", "episode_start", "week_start", "id_escuela")
+        .agg(
+            F.countDistinct("fecha").alias("absence_days"),
+            F.count(F.lit(1)).alias("absent_sessions"),
+            F.countDistinct("id_horario").alias("slots"),
+        )
+    )
+
+
 def slot_rolling_absence_rate(sessions: DataFrame, window_days: int = 28) -> DataFrame:
     """Per labelled session, the slot's labelled sessions and absences over the
     trailing ``window_days`` days including the session's own date."""

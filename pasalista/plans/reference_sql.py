@@ -268,6 +268,23 @@ FROM e JOIN s USING (id_persona, ep)
 GROUP BY e.id_persona, e.ep HAVING count(*) >= 3
 """
 
+TEACHER_LEAVE_CALENDAR = _SESSIONS + """
+, d AS (SELECT id_persona, fecha FROM sessions WHERE tipo_asistencia = 0 GROUP BY 1, 2),
+g AS (SELECT *, CASE WHEN fecha - lag(fecha) OVER (PARTITION BY id_persona ORDER BY fecha) > 7 THEN 1 ELSE 0 END AS nw
+      FROM d),
+e AS (SELECT *, sum(nw) OVER (PARTITION BY id_persona ORDER BY fecha
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep FROM g),
+k AS (SELECT id_persona, ep, min(fecha) AS episode_start FROM e GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT x.id_persona, k.episode_start, CAST(date_trunc('week', x.fecha) AS DATE) AS week_start, x.id_escuela,
+       count(DISTINCT x.fecha) AS absence_days, count(*) AS absent_sessions,
+       count(DISTINCT x.id_horario) AS slots
+FROM sessions x
+JOIN e ON e.id_persona = x.id_persona AND e.fecha = x.fecha
+JOIN k ON k.id_persona = e.id_persona AND k.ep = e.ep
+WHERE x.tipo_asistencia = 0
+GROUP BY 1, 2, 3, 4
+"""
+
 SLOT_ROLLING_ABSENCE_RATE = _SESSIONS + """
 , l AS (SELECT id_horario, fecha, tipo_asistencia FROM sessions WHERE tipo_asistencia IS NOT NULL)
 SELECT a.id_horario, a.fecha, count(*) AS sessions_28d,
@@ -557,6 +574,7 @@ REFERENCE_SQL = {
     "absence_streaks_history": ABSENCE_STREAKS_HISTORY,
     "longest_absence_streak": LONGEST_ABSENCE_STREAK,
     "teacher_absence_episodes": TEACHER_ABSENCE_EPISODES,
+    "teacher_leave_calendar": TEACHER_LEAVE_CALENDAR,
     "slot_rolling_absence_rate": SLOT_ROLLING_ABSENCE_RATE,
     "teacher_absence_top10": TEACHER_ABSENCE_TOP10,
     "school_absence_ranking": SCHOOL_ABSENCE_RANKING,

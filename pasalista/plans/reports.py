@@ -250,6 +250,10 @@ def teacher_absence_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.teacher_absence_episodes(_sessions(spark, source_dir))
 
 
+def teacher_leave_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.teacher_leave_calendar(_sessions(spark, source_dir))
+
+
 def slot_rolling_absence_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.slot_rolling_absence_rate(_sessions(spark, source_dir))
 

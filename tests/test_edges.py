@@ -3,13 +3,14 @@ text rules."""
 
 import datetime as dt
 import unicodedata
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from pasalista.config import HIGH_ABSENCE_MESSAGE, LATE_RISK_MESSAGE, MEDIUM_ABSENCE_MESSAGE
 from pasalista.functions.text import normalize_reason, weekday_number
-from pasalista.operators import model, stats, streaks, terms
+from pasalista.operators import history, model, stats, streaks, terms
 from pasalista.operators.facts import outcome_label
 
 D = dt.date
@@ -155,3 +156,40 @@ def test_bucketed_dense_rank_equals_brute_force(spark):
         for school, _, rate, _ in values:
             expected[(term, school)] = 1 + distinct.index(rate)
     assert got == expected
+
+
+def test_leave_calendar_splits_episodes_by_week_and_school(spark):
+    def s(persona, slot, school, day, label=0):
+        return (slot, day, persona, school, 1, label)
+
+    rows = [
+        # Teacher 1: Sunday 2025-06-08 starts an episode; it belongs to the week of Monday 2025-06-02.
+        s(1, 10, 100, D(2025, 6, 8)),
+        s(1, 10, 100, D(2025, 6, 9)),
+        s(1, 11, 100, D(2025, 6, 9)),
+        s(1, 12, None, D(2025, 6, 10)),    # slot without a school keeps its own row
+        s(1, 10, 100, D(2025, 6, 17)),     # 7 days after the 10th: same episode
+        s(1, 10, 100, D(2025, 6, 11), 2),  # present sessions are not leave
+        # Teacher 1 again 8 days later: a new episode of two dates, too short to list.
+        s(1, 10, 100, D(2025, 6, 25)),
+        s(1, 10, 100, D(2025, 6, 26)),
+        # Teacher 2: three dates in one week at two schools.
+        s(2, 20, 200, D(2025, 6, 2)),
+        s(2, 21, 201, D(2025, 6, 3)),
+        s(2, 20, 200, D(2025, 6, 4)),
+    ]
+    sessions = spark.createDataFrame(
+        rows,
+        "id_horario bigint, fecha date, id_persona bigint, id_escuela bigint, id_contenedor bigint, "
+        "tipo_asistencia int",
+    )
+    got = Counter(tuple(r) for r in history.teacher_leave_calendar(sessions).collect())
+    # (teacher, episode start, week start, school, absence dates, absent sessions, slots)
+    assert got == Counter([
+        (1, D(2025, 6, 8), D(2025, 6, 2), 100, 1, 1, 1),
+        (1, D(2025, 6, 8), D(2025, 6, 9), 100, 1, 2, 2),
+        (1, D(2025, 6, 8), D(2025, 6, 9), None, 1, 1, 1),
+        (1, D(2025, 6, 8), D(2025, 6, 16), 100, 1, 1, 1),
+        (2, D(2025, 6, 2), D(2025, 6, 2), 200, 2, 2, 1),
+        (2, D(2025, 6, 2), D(2025, 6, 2), 201, 1, 1, 1),
+    ])
