@@ -31,7 +31,28 @@ def read_mark_stream(spark: SparkSession, landing_dir: str, name: str,
     return reader.parquet(landing_dir)
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a store.
+
+    The session tallies carry no watermark, so their state holds one row per
+    session ever seen and grows with the history. The default store keeps all of
+    it on the executor heap; RocksDB keeps it off-heap and on local disk, and with
+    changelog checkpointing each batch uploads only its changes to the checkpoint.
+    A query's checkpoint records the store it started with, so restarts keep it.
+    """
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB_STORE)
+        if spark.conf.get(_STATE_CHANGELOG, None) is None:
+            spark.conf.set(_STATE_CHANGELOG, "true")
+
+
 def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool, mode: str = "update") -> StreamingQuery:
+    use_disk_backed_state(stream.sparkSession)
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -67,3 +67,21 @@ def test_slot_counts_stream(spark, small_dir):
         F.min("fecha_asistencia").alias("first_fecha"), F.max("fecha_asistencia").alias("last_fecha"),
     )
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_state_store_defaults_to_rocksdb_and_keeps_an_explicit_choice(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        marks.use_disk_backed_state(spark)
+        assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
+        hdfs = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        spark.conf.set(key, hdfs)
+        marks.use_disk_backed_state(spark)
+        assert spark.conf.get(key) == hdfs
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
