@@ -33,9 +33,15 @@ class Changelog:
         except AnalysisException:
             return self.spark.createDataFrame([], full)
 
-    def current(self) -> DataFrame:
+    def current(self, only: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key; with ``only`` (a frame of key columns), of
+        those keys alone. The keys are applied before the aggregation, so a batch
+        that touches few keys shuffles only their rows."""
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = self.history().groupBy(*self.keys).agg(
+        hist = self.history()
+        if only is not None:
+            hist = hist.join(only, list(only.columns), "left_semi")
+        latest = hist.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
         )
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
