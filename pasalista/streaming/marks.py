@@ -31,6 +31,9 @@ def read_mark_stream(spark: SparkSession, landing_dir: str, name: str,
     return reader.parquet(landing_dir)
 
 
+# Micro-batches between compactions of a changelog sink.
+COMPACT_EVERY = 50
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
@@ -65,7 +68,7 @@ def _mark_streams(spark: SparkSession, landing: dict[str, str], max_files: int |
 # --- session table -------------------------------------------------------------------
 
 def tally_changelog(spark: SparkSession, root: str) -> Changelog:
-    return Changelog(spark, root, SESSION_KEY, TALLY_SCHEMA)
+    return Changelog(spark, root, SESSION_KEY, TALLY_SCHEMA, compact_every=COMPACT_EVERY)
 
 
 def start_session_ingest(spark: SparkSession, landing: dict[str, str], changelog_root: str, checkpoint: str,
@@ -107,7 +110,7 @@ def start_slot_counts(spark: SparkSession, landing_dir: str, changelog_root: str
         F.min("fecha_asistencia").alias("first_fecha"),
         F.max("fecha_asistencia").alias("last_fecha"),
     )
-    log = Changelog(spark, changelog_root, ["id_horario"], SLOT_COUNT_SCHEMA)
+    log = Changelog(spark, changelog_root, ["id_horario"], SLOT_COUNT_SCHEMA, compact_every=COMPACT_EVERY)
     return _start(counts, lambda df, bid: log.write(df, bid), checkpoint, available_now)
 
 
@@ -139,7 +142,8 @@ def start_streak_alerts(spark: SparkSession, landing: dict[str, str], horario: D
     s = _mark_streams(spark, landing, max_files_per_trigger)
     tallies = fold_tallies(mark_rows(s["asistencia"], s["retardo"], s["falta"]))
     tally_log = tally_changelog(spark, f"{work_root}/tallies")
-    runs_log = Changelog(spark, f"{work_root}/runs", ["id_horario"], RUN_SCHEMA)
+    runs_log = Changelog(spark, f"{work_root}/runs", ["id_horario"], RUN_SCHEMA, group_keys=["id_horario"],
+                         compact_every=COMPACT_EVERY)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         tally_log.write(df, batch_id)
@@ -157,8 +161,8 @@ def start_streak_alerts(spark: SparkSession, landing: dict[str, str], horario: D
 
 
 def streamed_streaks(spark: SparkSession, work_root: str) -> DataFrame:
-    runs_log = Changelog(spark, f"{work_root}/runs", ["id_horario"], RUN_SCHEMA)
-    return runs_log.latest_groups(["id_horario"]).where(F.col("num_faltas").isNotNull()).select(
+    runs_log = Changelog(spark, f"{work_root}/runs", ["id_horario"], RUN_SCHEMA, group_keys=["id_horario"])
+    return runs_log.latest_groups().where(F.col("num_faltas").isNotNull()).select(
         "id_persona", "id_horario", "num_faltas", "primera_falta", "ultima_falta"
     )
 
@@ -185,7 +189,8 @@ def start_daily_school_counts(spark: SparkSession, landing_dir: str, horario: Da
     counts = rows.groupBy("id_escuela", "fecha_asistencia", "id_horario").agg(
         F.count(F.lit(1)).alias("n_rows"), count_when(is_one("validacion_asistencia")).alias("n_present")
     )
-    log = Changelog(spark, changelog_root, ["id_escuela", "fecha_asistencia", "id_horario"], SCHOOL_DAY_SCHEMA)
+    log = Changelog(spark, changelog_root, ["id_escuela", "fecha_asistencia", "id_horario"], SCHOOL_DAY_SCHEMA,
+                    compact_every=COMPACT_EVERY)
     return _start(counts, lambda df, bid: log.write(df, bid), checkpoint, available_now)
 
 
@@ -223,7 +228,7 @@ def start_capture_lag_monitor(spark: SparkSession, landing: dict[str, str], chan
         .agg(F.count(F.lit(1)).alias("n_rows"), count_when(late).alias("n_late"))
         .select("table_name", F.col("w.start").alias("window_start"), "n_rows", "n_late")
     )
-    log = Changelog(spark, changelog_root, ["table_name", "window_start"], LAG_SCHEMA)
+    log = Changelog(spark, changelog_root, ["table_name", "window_start"], LAG_SCHEMA, compact_every=COMPACT_EVERY)
     return _start(counts, lambda df, bid: log.write(df, bid), checkpoint, available_now)
 
 

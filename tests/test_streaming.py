@@ -10,6 +10,7 @@ from pasalista.operators.history import absence_streaks_history
 from pasalista.operators.sessions import session_outcomes
 from pasalista.sources.tables import read_table
 from pasalista.streaming import marks
+from pasalista.streaming.changelog import Changelog
 
 NAMES = ("asistencia", "retardo", "falta")
 
@@ -54,6 +55,57 @@ def test_streak_stream_matches_history_after_restart(spark, small_dir):
     assert rows(got) == rows(want.select(*got.columns))
 
 
+def test_streak_stream_with_compaction_after_every_batch(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(marks, "COMPACT_EVERY", 1)
+    root = tempfile.mkdtemp(prefix="pasalista-stream-")
+    horario = read_table(spark, small_dir, "horario")
+    landing = land_part(spark, small_dir, root, 0)
+    marks.start_streak_alerts(spark, landing, horario, f"{root}/state", f"{root}/cp",
+                              max_files_per_trigger=1).awaitTermination()
+    land_part(spark, small_dir, root, 1)
+    marks.start_streak_alerts(spark, landing, horario, f"{root}/state", f"{root}/cp",
+                              max_files_per_trigger=1).awaitTermination()
+    got = marks.streamed_streaks(spark, f"{root}/state")
+    t = {n: read_table(spark, small_dir, n) for n in NAMES}
+    want = absence_streaks_history(session_outcomes(horario, t["asistencia"], t["retardo"], t["falta"]))
+    assert rows(got) == rows(want.select(*got.columns))
+    assert rows(marks.ingested_sessions(spark, f"{root}/state/tallies", horario)) == rows(
+        session_outcomes(horario, t["asistencia"], t["retardo"], t["falta"]).select(
+            *marks.ingested_sessions(spark, f"{root}/state/tallies", horario).columns
+        )
+    )
+
+
+def test_compacted_changelog_reads_like_the_full_one(spark):
+    schema = "k bigint, g bigint, v string"
+    batches = [
+        [(1, 10, "a"), (2, 10, "b"), (3, 20, "c")],
+        [(1, 10, "a2"), (4, 30, "d")],
+        [(2, 10, "b3"), (5, 20, "e")],   # group 10 shrinks to one row, group 20 changes
+        [(6, 40, "f")],
+        [(1, 10, "a5"), (3, 20, "c5")],  # keys rewritten after a compaction
+    ]
+    struct = spark.createDataFrame([], schema).schema
+    roots = {name: tempfile.mkdtemp(prefix=f"pasalista-log-{name}-") for name in ("plain", "compacted")}
+    for name, root in roots.items():
+        for group_keys in (None, ["g"]):
+            sub = f"{root}/{'groups' if group_keys else 'keys'}"
+            log = Changelog(spark, sub, ["k"], struct, group_keys=group_keys,
+                            compact_every=2 if name == "compacted" else None)
+            for bid, data in enumerate(batches):
+                log.write(spark.createDataFrame(data, schema), bid)
+    def read(name, kind):
+        if kind == "keys":
+            return rows(Changelog(spark, f"{roots[name]}/keys", ["k"], struct).current())
+        return rows(Changelog(spark, f"{roots[name]}/groups", ["k"], struct, group_keys=["g"]).latest_groups())
+    for kind in ("keys", "groups"):
+        assert read("compacted", kind) == read("plain", kind)
+    assert read("plain", "keys") == rows(spark.createDataFrame(
+        [(1, 10, "a5"), (2, 10, "b3"), (3, 20, "c5"), (4, 30, "d"), (5, 20, "e"), (6, 40, "f")], schema))
+    assert read("plain", "groups") == rows(spark.createDataFrame(
+        [(1, 10, "a5"), (3, 20, "c5"), (4, 30, "d"), (6, 40, "f")], schema))
+
+
 def test_slot_counts_stream(spark, small_dir):
     root = tempfile.mkdtemp(prefix="pasalista-stream-")
     landing = land_part(spark, small_dir, root, 0)
