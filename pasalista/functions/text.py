@@ -40,7 +40,13 @@ def weekday_name(day_number: Column) -> Column:
 
 @pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+    # Stated reasons repeat a lot, so each distinct text of the batch is
+    # normalised once and the results are mapped back; NULL stays NULL.
+    present = s.notna()
+    table = {v: unicodedata.normalize("NFC", v) for v in s[present].unique()}
+    out = pd.Series([None] * len(s), index=s.index, dtype=object)
+    out[present] = s[present].map(table)
+    return out
 
 
 def normalize_reason(text: Column) -> Column:
