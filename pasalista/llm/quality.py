@@ -3,16 +3,15 @@ forest that finds texts whose counts are unlike those of texts people rated good
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pasalista.llm import isolation
-from pasalista.llm.text import ASCII_SPACE, raw_texts
+from pasalista.llm.text import ASCII_SPACE, raw_text
 from pasalista.sources.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -51,30 +50,21 @@ def text_counts(raw: bytes) -> tuple[int, ...]:
     )
 
 
-def rule_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(key, the COUNTS) of every row; a null text counts as empty."""
+def counts_frame(texts: pd.Series) -> pd.DataFrame:
+    """The COUNTS of each text, and ``base_failed``: fewer than MIN_WORDS words, or over
+    MAX_REPEATED_PERCENT percent of them repeated."""
+    found = pd.DataFrame([text_counts(raw) for raw in texts], columns=COUNTS, dtype="int64")
+    return found.assign(base_failed=(found.n_words < MIN_WORDS)
+                        | (100 * found.n_repeat_words > MAX_REPEATED_PERCENT * found.n_words))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [text_counts(raw.as_py()) for raw in batch.column(1)]
-            columns = zip(*found) if found else [[] for _ in COUNTS]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns)], ["key", *COUNTS])
 
-    rows = raw_texts(docs, id_col, text_col)
-    return rows.mapInArrow(count, f"key {rows.schema['key'].dataType.simpleString()}, "
-                           + ", ".join(f"{name} long" for name in COUNTS))
-
-
-def with_shares(stats: DataFrame) -> DataFrame:
-    """Add the SHARES, which do not grow with the length of a text. Square roots spread out
-    the small rates, where ordinary and odd texts part."""
-    per = lambda name, of: F.sqrt(F.col(name) / F.greatest(F.col(of), F.lit(1)))
-    return stats.withColumns({
-        "chars_per_word": per("word_chars", "n_words"), "symbols_per_word": per("n_symbols", "n_words"),
-        "repeated_lines": per("n_dup_lines", "n_lines"), "repeated_words": per("n_repeat_words", "n_words"),
-        "upper_letters": per("n_upper", "word_chars"), "marks_per_word": per("n_marks", "n_words"),
-    })
+def shares(counts: pd.DataFrame) -> np.ndarray:
+    """The SHARES, which do not grow with the length of a text. Square roots spread out the
+    small rates, where ordinary and odd texts part."""
+    of = {"chars_per_word": ("word_chars", "n_words"), "symbols_per_word": ("n_symbols", "n_words"),
+          "repeated_lines": ("n_dup_lines", "n_lines"), "repeated_words": ("n_repeat_words", "n_words"),
+          "upper_letters": ("n_upper", "word_chars"), "marks_per_word": ("n_marks", "n_words")}
+    return np.stack([np.sqrt(counts[a] / np.maximum(counts[b], 1)) for a, b in map(of.get, SHARES)], 1)
 
 
 def threshold_from(histogram: list[tuple[int, int, int]], max_good_lost: float) -> float:
@@ -94,42 +84,61 @@ def threshold_from(histogram: list[tuple[int, int, int]], max_good_lost: float)
     return best
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", trees: int = 100, rows_per_tree: int = 256,
-                  max_good_lost: float = 0.002) -> DataFrame:
-    """Judge every document: (id, the COUNTS, base_failed, anomaly, kept), one row per row.
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                label_col: str = "quality", trees: int = 100, rows_per_tree: int = 256,
+                max_good_lost: float = 0.002) -> Callable[[Column], Column]:
+    """Learn from rated documents and return the judge: a function from a text column to a
+    struct of the COUNTS, ``base_failed``, ``anomaly`` (the forest's score) and ``kept``.
 
-    ``base_failed``: fewer than MIN_WORDS words, or over MAX_REPEATED_PERCENT percent of the
-    words repeated. ``anomaly`` is the forest's score. The forest grows on ``trees *
-    rows_per_tree`` rated documents at most, those with the lowest id hashes: the good ones
-    are its rows, all together span the box it splits. The limit on its score comes from all rated documents that pass the base rules and
-    loses at most ``max_good_lost`` of the good ones. Labels that are null or of unknown
-    documents count for nothing; without good labels only the base rules reject. Rows with
-    a null id are judged, but cannot be labelled.
+    The forest grows on ``trees * rows_per_tree`` rated documents at most, those with the
+    lowest id hashes: the good ones are its rows, all together span the box it splits. The
+    limit on its score comes from all rated documents that pass the base rules and loses at
+    most ``max_good_lost`` of the good ones. Labels that are null or of unknown documents
+    count for nothing; without good labels only the base rules reject.
     """
-    stats = materialize(with_shares(rule_statistics(docs, id_col, text_col)).withColumn(
-        "base_failed", (F.col("n_words") < MIN_WORDS)
-        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))), docs.sparkSession)
-    rated = labels.select(labels[id_col].alias("key"), labels[label_col].cast("int").alias("good")).where(
+    spark, kind = docs.sparkSession, ", ".join(f"{name} long" for name in COUNTS)
+
+    @F.pandas_udf(f"{kind}, base_failed boolean, shares array<double>")
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        counts = counts_frame(texts)
+        return counts.assign(shares=list(shares(counts)))
+
+    good = labels.select(labels[id_col].alias("key"), labels[label_col].cast("int").alias("good")).where(
         "good in (0, 1)").groupBy("key").agg(F.min("good").alias("good"))
-    rated = stats.where(~F.col("base_failed")).join(rated, "key")
-    sample = np.array(rated.orderBy(F.xxhash64("key"), "key").limit(trees * rows_per_tree)
-                      .select("good", *SHARES).collect(), float).reshape(-1, 1 + len(SHARES))
-    good = sample[sample[:, 0] == 1, 1:]
-    if not len(good):
-        judged = stats.withColumn("anomaly", F.lit(None).cast("double"))
-        limit = float("inf")
-    else:
-        low, high = np.quantile(sample[:, 1:], [0.005, 0.995], axis=0)
-        forest = docs.sparkSession.sparkContext.broadcast(isolation.grow(good, low, high, trees, rows_per_tree))
+    texts = docs.select(docs[id_col].alias("key"), raw_text(docs[text_col]).alias("raw"))
+    rated = texts.join(good, "key").select("key", "good", measure("raw").alias("found"))
+    rated = materialize(rated.select("key", "good", "found.base_failed", "found.shares").where("not base_failed"), spark)
+    sample = rated.orderBy(F.xxhash64("key"), "key").limit(trees * rows_per_tree).select("good", "shares").collect()
+    rows = np.array([row.shares for row in sample], float).reshape(-1, len(SHARES))
+    good_rows = rows[np.array([row.good for row in sample], int) == 1]
+    forest, limit = None, float("inf")
+    if len(good_rows):
+        low, high = np.quantile(rows, [0.005, 0.995], axis=0)
+        forest = isolation.grow(good_rows, low, high, trees, rows_per_tree)
 
         @F.pandas_udf("double")
-        def anomaly(shares: pd.DataFrame) -> pd.Series:
-            return pd.Series(forest.value.score(shares.to_numpy(float)))
-
-        judged = stats.withColumn("anomaly", anomaly(F.struct(*SHARES)))
-        scored = rated.withColumn("bin", F.floor(anomaly(F.struct(*SHARES)) * SCORE_BINS))
-        histogram = scored.groupBy("bin").agg(F.sum("good"), F.sum(1 - F.col("good"))).collect()
-        limit = threshold_from([tuple(row) for row in histogram], max_good_lost)
-    kept = ~F.col("base_failed") & ~F.coalesce(F.col("anomaly") >= F.lit(limit), F.lit(False))
-    return judged.select(F.col("key").alias(id_col), *COUNTS, "base_failed", "anomaly", kept.alias("kept"))
+        def anomaly(found: pd.Series) -> pd.Series:
+            return pd.Series(forest.score(np.stack(found)) if len(found) else np.empty(0))
+
+        bins = rated.groupBy(F.floor(anomaly("shares") * SCORE_BINS).alias("bin")).agg(F.sum("good"), F.sum(1 - F.col("good")))
+        limit = threshold_from([tuple(row) for row in bins.collect()], max_good_lost)
+
+    @F.pandas_udf(f"{kind}, base_failed boolean, anomaly double, kept boolean")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        counts = counts_frame(texts)
+        score = forest.score(shares(counts)) if forest is not None else np.full(len(counts), np.nan)
+        return counts.assign(anomaly=score, kept=~counts.base_failed & ~(score >= limit))
+
+    return lambda text: judge(raw_text(text))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  **options) -> DataFrame:
+    """Judge every document: (id, the COUNTS, base_failed, anomaly, kept), one row per row.
+
+    A null text counts as empty. Rows with a null id are judged, but cannot be labelled.
+    ``options`` are those of ``fit_quality``.
+    """
+    judge = fit_quality(docs, labels, id_col, text_col, **options)
+    return docs.select(docs[id_col].alias("key"), judge(docs[text_col]).alias("found")).select(
+        F.col("key").alias(id_col), "found.*")
