@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pasalista.llm import (chats, class_lm, decontaminate, licenses, mixing, quality, simhash, token_files,
+from pasalista.llm import (chats, class_lm, decontaminate, licenses, mixing, quality, repeats, simhash, token_files,
                            url_rules)
 from pasalista.sources.workspace import new_run_dir
 
