@@ -39,7 +39,7 @@ WORDINGS = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
 }
 MAX_DRIFT = 2
-MIN_FOUND = 0.8
+MIN_FOUND = 0.85
 
 
 def phrase_grams(spark: SparkSession) -> DataFrame:

@@ -86,10 +86,11 @@ class WordEncoder:
         return (core.lower() if core.isascii() and core.isalpha() else core), mark
 
     def _learn_letters(self, words: list[str]) -> None:
-        """Words of letters alone are one unit of the tokenizer each: encode them as one text."""
+        """Words of letters alone never merge across a space: encode them as one text."""
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids, owner = np.array(found.ids, self.dtype), np.array(found.word_ids, np.int64)
-        ends = np.searchsorted(owner, np.arange(len(words) + 1)).tolist()
+        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        ids, at = np.array(found.ids, self.dtype), np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+        ends = np.searchsorted(at, starts).tolist()
         for i, word in enumerate(words):
             self.known[word] = ids[ends[i]:ends[i + 1]].tobytes()
 
