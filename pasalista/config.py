@@ -27,6 +27,7 @@ class RiskParams:
     max_gap_days: a gap larger than this between two absences starts a new run.
     min_streak: runs with at least this many absences raise an alert.
     min_rate: slots with an absence or lateness rate strictly above this are scored.
+    fit_min_partitions / fit_rows_per_partition: how training rows are dealt out.
     high_absence / medium_absence / late_risk: probability cut-offs of the tiers.
     """
 
@@ -43,4 +44,6 @@ class RiskParams:
     class_weights: dict = field(
         default_factory=lambda: {ABSENT: 2.0, LATE: 1.5, PRESENT: 1.0}
     )
+    fit_min_partitions: int = 8
+    fit_rows_per_partition: int = 200_000
     seed: int = 42

@@ -50,7 +50,7 @@ def _nfc(s: pd.Series) -> pd.Series:
 
 
 def normalize_reason(text: Column) -> Column:
-    """Unicode NFC, lower case, trimmed, inner white space runs collapsed to one
+    """Unicode NFC, lower case, trimmed, inner runs of any Unicode white space collapsed to one
     space; NULL when nothing is left."""
-    collapsed = F.trim(F.regexp_replace(F.lower(_nfc(text)), r"\s+", " "))
+    collapsed = F.trim(F.regexp_replace(F.lower(_nfc(text)), r"(?U)\s+", " "))
     return F.when(collapsed == "", F.lit(None).cast("string")).otherwise(collapsed)

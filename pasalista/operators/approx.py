@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pasalista.operators.activity import signer_rows, validated_absence_reasons
+from pasalista.sources.workspace import materialize
 
 # Relative standard deviation of the HyperLogLog++ sketch: 1% keeps each school
 # within 5% of the exact count with a wide margin.
@@ -74,7 +75,7 @@ def approx_frequent_absence_reasons(falta: DataFrame, horario: DataFrame, min_sh
         .select("motivo_norm", "id_horario", "fecha_falta")
         .distinct()
     )
-    per_reason = days.groupBy("motivo_norm").agg(F.count(F.lit(1)).alias("n"))
+    per_reason = materialize(days.groupBy("motivo_norm").agg(F.count(F.lit(1)).alias("n")), falta.sparkSession)
     # The total is one scalar; fetching it keeps the cut a plain literal filter.
     total = per_reason.agg(F.sum("n")).first()[0] or 0
     return per_reason.where(F.col("n") >= F.lit(total * min_share)).select(

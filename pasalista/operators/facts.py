@@ -56,7 +56,8 @@ def attendance_facts(
     A slot with no recent attendance row yields one row with NULL date and label.
     Columns: id_persona, id_horario, dia_horario, fecha_asistencia, tipo_asistencia.
     """
-    marks = recent_marks(asistencia, retardo, falta, lookback_cutoff(as_of, lookback_days))
+    analysed = asistencia.join(slots.select("id_horario").distinct(), "id_horario", "left_semi")
+    marks = recent_marks(analysed, retardo, falta, lookback_cutoff(as_of, lookback_days))
     return slots.join(marks, "id_horario", "left").select(
         "id_persona",
         "id_horario",

@@ -47,13 +47,23 @@ def alert_followups(alerts: DataFrame, sessions: DataFrame, horizon_days: int =
     )
 
 
+def end_of_records(asistencia: DataFrame, busy_share: float = 0.1) -> dt.date | None:
+    """The last date with at least ``busy_share`` of the busiest date's attendance rows, so
+    that a few mistyped dates after the records' end do not count."""
+    days = asistencia.where(F.col("fecha_asistencia").isNotNull()).groupBy("fecha_asistencia").count()
+    busiest = days.agg(F.max("count")).first()[0]
+    if busiest is None:
+        return None
+    return days.where(F.col("count") >= busy_share * busiest).agg(F.max("fecha_asistencia")).first()[0]
+
+
 def alert_precision(
     followups: DataFrame, observed_through: dt.date | None, horizon_days: int = 7
 ) -> DataFrame:
     """Per alert date: alerts, alerts followed by an absence and their share.
 
     ``window_complete`` says whether the records reach the end of the horizon
-    (``observed_through`` is the last date with an attendance record); a day whose
+    (``observed_through`` is the last date they cover); a day whose
     window runs past the records can only gain follow-ups later.
     """
     end = F.date_add("as_of", horizon_days)

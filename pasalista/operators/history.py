@@ -83,6 +83,13 @@ def longest_absence_streak(sessions: DataFrame, max_gap_days: int = 7) -> DataFr
     )
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys, a NULL key being equal to NULL; the keys are those of ``left``."""
+    other = right.withColumnsRenamed({key: f"{key}_right" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"{key}_right")) for key in keys]
+    return left.join(other, same, how).drop(*(f"{key}_right" for key in keys))
+
+
 def teacher_term_scorecard(sessions: DataFrame, contenedor: DataFrame, max_gap_days: int = 7,
                            min_streak: int = 3) -> DataFrame:
     """One line per teacher (the slot's teacher) and term."""
@@ -99,7 +106,7 @@ def teacher_term_scorecard(sessions: DataFrame, contenedor: DataFrame, max_gap_d
         .groupBy("id_persona", "id_periodo")
         .agg(F.max("num_faltas").alias("longest_run"))
     )
-    return card.join(longest, ["id_persona", "id_periodo"], "left").select(
+    return join_null_safe(card, longest, ["id_persona", "id_periodo"], "left").select(
         "id_persona", "id_periodo", "slots", "total_clases", "faltas", "retardos",
         "porc_falta", "porc_retardo",
         F.coalesce("longest_run", F.lit(0)).cast("bigint").alias("longest_run"),
@@ -270,10 +277,9 @@ def school_absence_ranking(school_rates: DataFrame, buckets: int = 1024) -> Data
         "id_periodo", "bucket", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("offset")
     )
     inside = Window.partitionBy("id_periodo", "bucket").orderBy(F.col("porc_falta").desc())
-    rank_of_rate = rates.withColumn("local", F.dense_rank().over(inside)).join(
-        F.broadcast(offsets), ["id_periodo", "bucket"]
-    ).select("id_periodo", "porc_falta", (F.col("offset") + F.col("local")).cast("int").alias("dense_rank"))
-    return ranked.join(rank_of_rate, ["id_periodo", "porc_falta"]).select(
+    rank_of_rate = rates.withColumn("local", F.dense_rank().over(inside))
+    rank_of_rate = join_null_safe(rank_of_rate, F.broadcast(offsets), ["id_periodo", "bucket"]).select("id_periodo", "porc_falta", (F.col("offset") + F.col("local")).cast("int").alias("dense_rank"))
+    return join_null_safe(ranked, rank_of_rate, ["id_periodo", "porc_falta"]).select(
         "id_periodo", "id_escuela", "porc_falta", "total_clases", "dense_rank"
     )
 

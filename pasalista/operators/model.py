@@ -73,11 +73,11 @@ def _label_with_classes(col: str = "label"):
 def fit_forest(train: DataFrame, params: RiskParams = RiskParams()) -> PipelineModel:
     """Fit the weighted three-class random forest on the training rows."""
     data = train.select(*FEATURES, _label_with_classes(), F.col("weight").cast("double"))
-    # Tree learning makes many passes over the rows; spread them over at least
-    # one partition per core so every pass runs in parallel.
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
+    # Samples are drawn per partition, so rows are placed by their values and number alone:
+    # the same rows give the same forest on any cluster.
+    parts = max(params.fit_min_partitions, -(-data.count() // params.fit_rows_per_partition))
+    columns = [*FEATURES, "label", "weight"]
+    data = data.repartition(parts, *columns).sortWithinPartitions(*columns)
     forest = RandomForestClassifier(
         featuresCol="features",
         labelCol="label",

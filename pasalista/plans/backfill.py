@@ -10,7 +10,7 @@ the range and by the seven-day gap rule, and joins the day-to-container table on
 an equality.
 
 ``published_streaks`` gives the same days as they would have been published,
-from the marks recorded by each day only; it is what alert follow-ups are scored
+from the marks captured by each day only; it is what alert follow-ups are scored
 on, since an alert can only be judged on what was known when it was raised.
 """
 
@@ -41,12 +41,9 @@ def day_containers(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     return days.join(term_ids, ["anio", "periodo"]).join(containers, "id_periodo").select("as_of", "id_contenedor")
 
 
-def _slot_absence_runs(
-    t: Tables, days: DataFrame, first_mark: dt.date, last_mark: dt.date | None, params: RiskParams
-) -> DataFrame:
-    """Absence dates of the analysed slots with marks dated from ``first_mark`` (up to
-    ``last_mark`` when given), one row per slot and date (``n0`` absence rows), each
-    numbered by its run. ``starts`` marks a run's first date, ``prev`` is the slot's
+def _slot_absence_runs(t: Tables, days: DataFrame, first_mark: dt.date, params: RiskParams) -> DataFrame:
+    """Absence dates of the analysed slots with marks dated from ``first_mark``, one row
+    per slot and date (``n0`` absence rows), each numbered by its run. ``starts`` marks a run's first date, ``prev`` is the slot's
     previous absence date."""
     slots = (
         t.horario.join(F.broadcast(days.select("id_contenedor").distinct()), "id_contenedor", "left_semi")
@@ -54,8 +51,6 @@ def _slot_absence_runs(
         .select("id_horario", "id_persona", "id_contenedor")
     )
     marks = recent_marks(t.asistencia, t.retardo, t.falta, first_mark)
-    if last_mark is not None:
-        marks = marks.where(F.col("fecha_asistencia") <= F.lit(last_mark))
     label = outcome_label("validacion_asistencia", "validacion_retardo", "validacion_falta")
     absent = (
         slots.join(marks, "id_horario")
@@ -79,7 +74,7 @@ def backfill_streaks(t: Tables, start: dt.date, end: dt.date, params: RiskParams
     first_cut, last_cut = start - dt.timedelta(days=lookback), end - dt.timedelta(days=lookback)
     days = day_containers(t, start, end)
     key = ["id_persona", "id_horario"]
-    runs = _slot_absence_runs(t, days, first_cut, None, params)
+    runs = _slot_absence_runs(t, days, first_cut, params)
     wr = Window.partitionBy(*key, "run_no")
     suffix = wr.orderBy(F.col("fecha_asistencia").desc()).rowsBetween(Window.unboundedPreceding, 0)
     runs = runs.withColumns(
@@ -99,32 +94,42 @@ def backfill_streaks(t: Tables, start: dt.date, end: dt.date, params: RiskParams
     )
 
 
+def _known_marks(marks: DataFrame, date_col: str, flag: str, start: dt.date, end: dt.date, lookback: int) -> DataFrame:
+    """Each mark once for every day of the range on which it was recorded and recent. A mark
+    without a capture time counts as recorded on its date."""
+    recorded = F.greatest(F.col(date_col), F.coalesce(F.to_date("hora_registro"), F.col(date_col)))
+    lo = F.greatest(recorded, F.lit(start))
+    hi = F.least(F.date_add(date_col, lookback), F.lit(end))
+    return marks.where(lo <= hi).select(
+        "id_horario", F.col(date_col).alias("fecha_asistencia"), flag, F.explode(F.sequence(lo, hi)).alias("as_of"))
+
+
 def published_streaks(t: Tables, start: dt.date, end: dt.date, params: RiskParams = RiskParams()) -> DataFrame:
-    """The streaks each day of [start, end] would have published from the marks
-    dated up to that day: the window of ``as_of`` is [as_of - lookback, as_of].
+    """The streaks each day of [start, end] would have published from the marks captured
+    by then and dated up to that day: the window of ``as_of`` is [as_of - lookback, as_of].
 
-    A run cut to a window is still one run (its inner gaps are unchanged), so runs
-    are numbered once over the whole range and every absence date is expanded over
-    the at most ``lookback + 1`` days whose window holds it, then summed per run
-    and day.
+    A mark stands for at most ``lookback + 1`` days, so the rows grow with the marks.
     """
-    lookback = params.lookback_days
-    days = day_containers(t, start, end)
-    key = ["id_persona", "id_horario"]
-    runs = _slot_absence_runs(t, days, start - dt.timedelta(days=lookback), end, params)
-    lo = F.greatest(F.col("fecha_asistencia"), F.lit(start))
-    hi = F.least(F.date_add("fecha_asistencia", lookback), F.lit(end))
-    expanded = runs.where(lo <= hi).select(
-        *key, "id_contenedor", "run_no", "fecha_asistencia", "n0", F.explode(F.sequence(lo, hi)).alias("as_of"),
-    )
-    per_day = (
-        expanded.groupBy(*key, "id_contenedor", "run_no", "as_of")
-        .agg(F.sum("n0").alias("num_faltas"), F.max("fecha_asistencia").alias("ultima_falta"))
-        .where(F.col("num_faltas") >= params.min_streak)
-    )
-    return per_day.join(F.broadcast(days), ["as_of", "id_contenedor"]).select(
-        "as_of", *key, F.col("num_faltas").cast("bigint"), "ultima_falta"
-    )
+    days, keys = day_containers(t, start, end), ["id_horario", "as_of"]
+    slots = t.horario.join(t.persona.select("id_persona"), "id_persona", "left_semi").select(
+        "id_persona", "id_horario", "id_contenedor")
+    known = [_known_marks(*mark, start, end, params.lookback_days) for mark in (
+        (t.asistencia, "fecha_asistencia", "validacion_asistencia"), (t.retardo, "fecha_retardo", "validacion_retardo"),
+        (t.falta, "fecha_falta", "validacion_falta"))]
+    att, late, absent = known
+    analysed = att.join(slots, "id_horario").join(F.broadcast(days), ["as_of", "id_contenedor"])
+    marks = analysed.join(late, [*keys, "fecha_asistencia"], "left").join(
+        absent, [*keys, "fecha_asistencia"], "left")
+    label = outcome_label("validacion_asistencia", "validacion_retardo", "validacion_falta")
+    dates = marks.where(label == ABSENT).groupBy("id_persona", *keys, "fecha_asistencia").agg(F.count(F.lit(1)).alias("n0"))
+    w = Window.partitionBy("id_persona", *keys).orderBy("fecha_asistencia")
+    gap = F.datediff("fecha_asistencia", F.lag("fecha_asistencia").over(w))
+    runs = dates.withColumn("starts", F.coalesce(gap > params.max_gap_days, F.lit(True)).cast("int")).withColumn(
+        "run_no", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("id_persona", *keys, "run_no").agg(
+        F.sum("n0").alias("num_faltas"), F.max("fecha_asistencia").alias("ultima_falta")
+    ).where(F.col("num_faltas") >= params.min_streak).select(
+        "as_of", "id_persona", "id_horario", F.col("num_faltas").cast("bigint"), "ultima_falta")
 
 
 _MANIFEST_SCHEMA = "chunk string, as_of date"

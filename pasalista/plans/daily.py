@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pasalista.config import DEFAULT_AS_OF, RiskParams
 from pasalista.operators import facts as facts_ops
 from pasalista.operators import messages, model, stats, streaks, terms
-from pasalista.sources.sinks import VersionedTable
+from pasalista.sources.sinks import PublishedTable, VersionedTable
 from pasalista.sources.tables import Tables
-from pasalista.sources.workspace import materialize
+from pasalista.sources.workspace import materialize, new_run_dir
 
 PREDICTION_COLUMNS = ["id_persona", "id_horario", "id_escuela", "fecha_prediccion", "resultado_prediccion"]
 
@@ -48,8 +48,8 @@ def recent_state(t: Tables, as_of: dt.date, params: RiskParams = RiskParams(), p
     facts = facts_ops.attendance_facts(slots, t.asistencia, t.retardo, t.falta, as_of, params.lookback_days)
     if persist:
         facts = materialize(facts, t.spark)
-    # Statistics are one cheap aggregation over the materialised facts.
-    return RecentState(term, slots, facts, stats.slot_statistics(facts))
+    found = stats.slot_statistics(facts)
+    return RecentState(term, slots, facts, materialize(found, t.spark) if persist else found)
 
 
 def checks_of(t: Tables, state: RecentState, as_of: dt.date) -> DataFrame:
@@ -82,8 +82,11 @@ def publishable_alerts(t: Tables, state: RecentState, as_of: dt.date, params: Ri
 
 @dataclass
 class ForestRun:
+    """The training split, the fitted model and the folder it is kept in."""
+
     split: DataFrame
     model: PipelineModel | None
+    path: str | None = None
 
 
 def train_forest(state: RecentState, params: RiskParams = RiskParams(), persist_spark: SparkSession | None = None) -> ForestRun:
@@ -92,8 +95,11 @@ def train_forest(state: RecentState, params: RiskParams = RiskParams(), persist_
     if persist_spark is not None:
         split = materialize(split, persist_spark)
     train = split.where(~F.col("is_test"))
-    fitted = None if train.isEmpty() else model.fit_forest(train, params)
-    return ForestRun(split, fitted)
+    if train.isEmpty():
+        return ForestRun(split, None)
+    path = f"{new_run_dir(rows.sparkSession, 'forest')}/model"
+    model.fit_forest(train, params).save(path)
+    return ForestRun(split, PipelineModel.load(path), path)
 
 
 def tier_messages(spark: SparkSession, state: RecentState, forest: ForestRun, as_of: dt.date,
@@ -107,7 +113,7 @@ def tier_messages(spark: SparkSession, state: RecentState, forest: ForestRun, as
 
 def daily_predictions(
     t: Tables,
-    store: VersionedTable,
+    store: PublishedTable,
     rejects: VersionedTable | None = None,
     as_of: dt.date = DEFAULT_AS_OF,
     params: RiskParams = RiskParams(),
@@ -134,7 +140,7 @@ def daily_predictions(
 
 
 def recent_streak_alerts(
-    t: Tables, store: VersionedTable, as_of: dt.date = DEFAULT_AS_OF, params: RiskParams = RiskParams()
+    t: Tables, store: PublishedTable, as_of: dt.date = DEFAULT_AS_OF, params: RiskParams = RiskParams()
 ) -> DataFrame:
     """Replace the predictions table with this run's publishable streak alerts."""
     state = recent_state(t, as_of, params, persist=True)
@@ -144,7 +150,7 @@ def recent_streak_alerts(
 
 
 def predictions_append(
-    t: Tables, store: VersionedTable, as_of: dt.date = DEFAULT_AS_OF, params: RiskParams = RiskParams()
+    t: Tables, store: PublishedTable, as_of: dt.date = DEFAULT_AS_OF, params: RiskParams = RiskParams()
 ) -> DataFrame:
     """Append this run's publishable streak alerts to the predictions table."""
     state = recent_state(t, as_of, params, persist=True)

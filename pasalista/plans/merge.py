@@ -3,15 +3,13 @@
 The stored table holds the per-(id_horario, fecha) tallies of all three mark
 tables (row counts and validated flags). Tallies add up, so merging the tallies of
 newly captured marks into the stored ones by key gives the same table as a build
-from scratch, however the captures are split into steps. Each merge commits the
-increment's tallies as a new part of the stored table, and the capture watermark
-it reaches as that part's manifest note: a merge writes only what was captured
-since the last one, the watermark only moves when that part is committed (even
-when the increment is empty), and a repeated step finds nothing new. Reading
-folds the parts by key; :func:`compact` folds them into one part.
-
-Rows without a capture time are taken by the first build only; a stored
-watermark of None means no timestamped row has been merged yet.
+from scratch, however the captures are split into steps.
+
+Each merge takes the run's clock and stores only marks captured up to it, as a new
+part whose manifest note is the clock; a repeated step finds nothing new. Marks
+without a capture time or captured after the stored clock, such as those with a
+mistyped year, are never stored: reading folds them in from the source, so the table
+is whole at any time. :func:`compact` folds the parts into one.
 """
 
 from __future__ import annotations
@@ -19,77 +17,39 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pasalista.operators.sessions import SESSION_KEY, TALLY_COLUMNS, fold_tallies, mark_rows, sessions_from_tallies
 from pasalista.sources.sinks import VersionedTable
 from pasalista.sources.tables import Tables
 
-WATERMARK = "watermark"
-
-
-def _captured(df: DataFrame, first: bool, after: dt.datetime | None, upto: dt.datetime | None) -> DataFrame:
-    """Rows captured in (after, upto]; ``after`` None means no lower bound and
-    ``upto`` None no upper bound. The first build also takes rows without a
-    capture time, later merges never do."""
-    ts = F.col("hora_registro")
-    cond = F.lit(True) if after is None else ts > F.lit(after)
-    if upto is not None:
-        cond = cond & (ts <= F.lit(upto))
-    if first:
-        return df if after is None and upto is None else df.where(cond | ts.isNull())
-    return df.where(cond & ts.isNotNull())
-
-
-def increment_tallies(t: Tables, first: bool, after: dt.datetime | None, upto: dt.datetime | None) -> DataFrame:
-    """Tallies of the marks captured in (after, upto], plus those without a
-    capture time when ``first``."""
-    return fold_tallies(
-        mark_rows(_captured(t.asistencia, first, after, upto), _captured(t.retardo, first, after, upto),
-                  _captured(t.falta, first, after, upto))
-    )
-
-
-def latest_capture(t: Tables) -> dt.datetime | None:
-    """The latest capture time over the three mark tables (one scalar)."""
-    times = (
-        t.asistencia.select("hora_registro")
-        .unionByName(t.retardo.select("hora_registro"))
-        .unionByName(t.falta.select("hora_registro"))
-    )
-    return times.agg(F.max("hora_registro")).first()[0]
-
-
-def _note(mark: dt.datetime | None) -> str:
-    return json.dumps({WATERMARK: None if mark is None else mark.isoformat()})
-
-
-def stored_watermark(store: VersionedTable) -> tuple[bool, dt.datetime | None]:
-    """(whether a table exists, its capture watermark), read from the manifest
-    notes of the committed parts; None means no timestamped row merged yet."""
-    notes = store.notes()
-    if not notes:
-        return False, None
-    marks = [json.loads(n).get(WATERMARK) for n in notes if n]
-    marks = [dt.datetime.fromisoformat(m) for m in marks if m]
-    return True, max(marks) if marks else None
-
-
-def merge_captures(t: Tables, store: VersionedTable, upto: dt.datetime | None) -> None:
-    """Merge marks captured after the stored watermark and up to ``upto`` (None: all
-    of them) into the stored tallies and commit them as a part whose note is the
-    new watermark."""
-    if upto is None:
-        upto = latest_capture(t)
-    exists, mark = stored_watermark(store)
-    if exists and (upto is None or (mark is not None and upto <= mark)):
+CLOCK = "clock"
+
+
+def _moment(clock: dt.datetime) -> Column:
+    """A wall-clock literal; a datetime would be shifted between time zones."""
+    return F.lit(clock.isoformat(" ")).cast("timestamp_ntz")
+
+
+def _tallies(t: Tables, condition: Column) -> DataFrame:
+    return fold_tallies(mark_rows(*(table.where(condition) for table in (t.asistencia, t.retardo, t.falta))))
+
+
+def stored_clock(store: VersionedTable) -> dt.datetime | None:
+    """The clock of the last merge, or None before the first."""
+    clocks = [json.loads(note)[CLOCK] for note in store.notes() if note]
+    return max(map(dt.datetime.fromisoformat, clocks), default=None)
+
+
+def merge_captures(t: Tables, store: VersionedTable, clock: dt.datetime) -> None:
+    """Store the tallies of marks captured after the stored clock and up to ``clock``."""
+    before, captured = stored_clock(store), F.col("hora_registro")
+    if before is not None and clock <= before:
         return
-    new = increment_tallies(t, not exists, mark, upto)
-    if exists:
-        store.append(new, _note(upto))
-    else:
-        store.replace(new, _note(upto))
+    new = captured <= _moment(clock)
+    store.append(_tallies(t, new if before is None else new & (captured > _moment(before))),
+                 json.dumps({CLOCK: clock.isoformat()}))
 
 
 def stored_tallies(store: VersionedTable) -> DataFrame:
@@ -99,18 +59,18 @@ def stored_tallies(store: VersionedTable) -> DataFrame:
 
 def compact(store: VersionedTable) -> None:
     """Fold all committed parts into a single part of a new version."""
-    _, mark = stored_watermark(store)
-    store.replace(stored_tallies(store), _note(mark))
+    store.replace(stored_tallies(store), json.dumps({CLOCK: stored_clock(store).isoformat()}))
 
 
 def session_table(t: Tables, store: VersionedTable) -> DataFrame:
-    """The current session table built from the stored tallies."""
-    return sessions_from_tallies(stored_tallies(store), t.horario)
+    """The current session table, from the stored tallies and the marks not stored."""
+    captured = F.col("hora_registro")
+    pending = _tallies(t, captured.isNull() | (captured > _moment(stored_clock(store))))
+    return sessions_from_tallies(fold_tallies(stored_tallies(store).unionByName(pending)), t.horario)
 
 
-def session_outcomes_merge(t: Tables, store: VersionedTable, watermark: dt.datetime) -> DataFrame:
-    """Build the table from captures up to ``watermark`` (and those without a
-    capture time), then merge in everything captured later."""
-    merge_captures(t, store, watermark)
-    merge_captures(t, store, None)
+def session_outcomes_merge(t: Tables, store: VersionedTable, *clocks: dt.datetime) -> DataFrame:
+    """Merge once at each clock, then return the session table."""
+    for clock in clocks:
+        merge_captures(t, store, clock)
     return session_table(t, store)

@@ -113,8 +113,7 @@ def alert_precision(spark: SparkSession, source_dir: str, start: dt.date = dt.da
                     end: dt.date = DEFAULT_AS_OF, horizon_days: int = 7) -> DataFrame:
     """Per alert date of the range, the share of streak alerts followed by an absence."""
     t = _tables(spark, source_dir)
-    # One value: the last date with any attendance record.
-    observed = t.asistencia.agg(F.max("fecha_asistencia")).first()[0]
+    observed = followup.end_of_records(t.asistencia)
     followups = _alert_followups(spark, source_dir, start, end, horizon_days)
     return followup.alert_precision(followups, observed, horizon_days)
 
@@ -211,8 +210,9 @@ def _sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def session_outcomes_history(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'sessions')}/sessions"
-    write_sessions(_sessions(spark, source_dir), path)
-    return spark.read.parquet(path).select(
+    sessions = _sessions(spark, source_dir)
+    write_sessions(sessions, path)
+    return spark.read.schema(sessions.schema).parquet(path).select(
         "id_horario", "fecha", "id_persona", "id_escuela", "id_contenedor", "tipo_asistencia", "n_rows"
     )
 
@@ -378,10 +378,11 @@ def slots_without_recent_records(spark: SparkSession, source_dir: str, as_of: dt
 # --- incremental upkeep --------------------------------------------------------------
 
 def session_outcomes_merge(spark: SparkSession, source_dir: str,
-                           watermark: dt.datetime = dt.datetime(2025, 6, 1)) -> DataFrame:
+                           first: dt.datetime = dt.datetime(2025, 6, 1),
+                           second: dt.datetime = dt.datetime(2025, 6, 27)) -> DataFrame:
     t = _tables(spark, source_dir)
     store = VersionedTable(spark, f"{new_run_dir(spark, 'session_merge')}/tallies")
-    return merge_plan.session_outcomes_merge(t, store, watermark)
+    return merge_plan.session_outcomes_merge(t, store, first, second)
 
 
 # --- approximate summaries -----------------------------------------------------------

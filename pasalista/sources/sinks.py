@@ -3,15 +3,49 @@
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pasalista.sources.workspace import materialize
+
 VERSION = "version"
 
 
+class PublishedTable(Protocol):
+    """Where a job publishes its rows, and reads back what is there."""
+
+    def replace(self, df: DataFrame) -> object: ...
+
+    def append(self, df: DataFrame) -> object: ...
+
+    def read(self) -> DataFrame: ...
+
+
+@dataclass(frozen=True)
+class JdbcTable:
+    """A database table. Rows are written to the shared folder first, so that a failing
+    computation leaves the table as it was."""
+
+    spark: SparkSession
+    url: str
+    table: str
+    properties: dict[str, str]
+
+    def replace(self, df: DataFrame) -> None:
+        write_jdbc_replace(materialize(df, self.spark), self.url, self.table, self.properties)
+
+    def append(self, df: DataFrame) -> None:
+        write_jdbc_append(materialize(df, self.spark), self.url, self.table, self.properties)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.jdbc(self.url, self.table, properties=self.properties)
+
+
 class VersionedTable:
     """A Parquet table whose every replacement is written as a new folder
     ``version=N`` under ``root``; readers see only the newest committed version.

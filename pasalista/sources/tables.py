@@ -12,9 +12,15 @@ from pasalista.sources.schemas import SCHEMAS
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one table stored as ``{source_dir}/{name}.parquet`` with its declared schema.
 
-    A stored column whose type cannot be read as the declared type fails the scan.
+    A declared column that is not stored raises an error, and a stored column whose type
+    cannot be read as the declared type fails the scan.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    stored = spark.read.parquet(path).columns
+    missing = [column for column in SCHEMAS[name].names if column not in stored]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_jdbc_table(

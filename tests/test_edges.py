@@ -193,3 +193,22 @@ def test_leave_calendar_splits_episodes_by_week_and_school(spark):
         (2, D(2025, 6, 2), D(2025, 6, 2), 200, 2, 2, 1),
         (2, D(2025, 6, 2), D(2025, 6, 2), 201, 1, 1, 1),
     ])
+
+
+def test_schools_and_teachers_of_an_unknown_term_are_kept(spark):
+    rates = spark.createDataFrame(
+        [(1, None, 0.5, 10), (2, None, 0.25, 10), (3, None, 0.5, 9), (1, 7, 0.1, 10)],
+        "id_escuela long, id_periodo long, porc_falta double, total_clases long")
+    ranks = {(r.id_periodo, r.id_escuela): r.dense_rank for r in history.school_absence_ranking(rates).collect()}
+    assert ranks == {(None, 1): 1, (None, 2): 2, (None, 3): 1, (7, 1): 1}
+    days = [(5, dt.date(2025, 3, d), 1, 1, 99, 0, 1) for d in (3, 4, 5)]
+    sessions = spark.createDataFrame(days, "id_horario long, fecha date, id_persona long, id_escuela long, "
+                                     "id_contenedor long, tipo_asistencia int, n_rows long")
+    containers = spark.createDataFrame([(1, 1)], "id_contenedor long, id_periodo long")
+    card = history.teacher_term_scorecard(sessions, containers).collect()
+    assert [(r.id_periodo, r.longest_run) for r in card] == [(None, 3)]
+
+
+def test_reasons_differ_by_no_kind_of_white_space(spark):
+    rows = spark.createDataFrame([("cita\u00a0 médica\u00a0",), ("Cita médica",)], "m string")
+    assert {r[0] for r in rows.select(normalize_reason(F.col("m"))).collect()} == {"cita médica"}

@@ -27,7 +27,11 @@ def test_published_streaks_equal_day_by_day_runs_up_to_each_day(spark, folder, r
     fast = backfill.published_streaks(t, days[0], days[-1]).where(F.col("as_of").isin(days))
     slow = None
     for day in days:
-        facts = daily.recent_state(t, day).facts.where(F.col("fecha_asistencia") <= F.lit(day))
+        known = t
+        for name in ("asistencia", "retardo", "falta"):
+            captured = F.to_date("hora_registro")
+            known = known.with_table(name, getattr(t, name).where(captured.isNull() | (captured <= F.lit(day))))
+        facts = daily.recent_state(known, day).facts.where(F.col("fecha_asistencia") <= F.lit(day))
         part = streaks.absence_streaks(facts).select(F.lit(day).alias("as_of"), "*")
         slow = part if slow is None else slow.unionByName(part)
     assert rows(fast, slow.columns) == rows(slow)
@@ -103,3 +107,9 @@ def test_alert_precision_equals_brute_force(spark, small_dir):
         totals[day] += n
         hits[day] += n * hit
     assert {d: (r["alerts"], r["followed"]) for d, r in per_day.items()} == {d: (totals[d], hits[d]) for d in totals}
+
+
+def test_mistyped_dates_do_not_extend_the_records(spark, small_dir):
+    assert followup.end_of_records(Tables(spark, small_dir).asistencia) <= D(2025, 6, 30)
+    complete = {r["as_of"]: r["window_complete"] for r in reports.alert_precision(spark, small_dir).collect()}
+    assert not complete[max(complete)] and complete[min(complete)]

@@ -3,11 +3,13 @@ day-by-day recomputation, incremental merge and snapshot round trips."""
 
 import datetime as dt
 import tempfile
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from pasalista.__main__ import main
 from pasalista.config import DEFAULT_AS_OF
 from pasalista.operators import quality, streaks
 from pasalista.operators.sessions import session_outcomes
@@ -96,28 +98,54 @@ def test_backfill_resumes_without_redoing_chunks(spark, small_dir):
 def test_merge_in_steps_equals_full_history(spark, small_dir):
     t = Tables(spark, small_dir)
     store = fresh(spark, "tallies")
-    for mark in (dt.datetime(2025, 1, 1), dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 1), None):
-        merge.merge_captures(t, store, mark)
     expected = session_outcomes(t.horario, t.asistencia, t.retardo, t.falta)
-    assert same_rows(merge.session_table(t, store), expected)
+    clocks = (dt.datetime(1990, 1, 1), dt.datetime(2025, 1, 1), dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 1))
+    assert same_rows(merge.session_outcomes_merge(t, store, *clocks), expected)
+    assert merge.stored_clock(store) == clocks[-1]
     merge.compact(store)
-    assert same_rows(merge.session_table(t, store), expected)
-    merge.merge_captures(t, store, None)
-    assert same_rows(merge.session_table(t, store), expected)
+    assert same_rows(merge.session_outcomes_merge(t, store, dt.datetime(2025, 6, 27)), expected)
 
 
-def test_merge_after_an_empty_first_build(spark, small_dir):
+def test_merge_finds_marks_with_odd_capture_times(spark, small_dir):
     t = Tables(spark, small_dir)
-    for name in ("asistencia", "retardo", "falta"):
-        t = t.with_table(name, getattr(t, name).where(F.col("hora_registro").isNotNull()))
+    captured, early = F.col("hora_registro"), dt.datetime(2025, 6, 20)
+    known = captured < F.lit("2025-06-20").cast("timestamp_ntz")
+    mistyped = captured > F.lit("2025-07-15").cast("timestamp_ntz")
+    first = t
+    for name in ("asistencia", "retardo", "falta"):  # marks without a capture time arrive after the first merge
+        first = first.with_table(name, getattr(t, name).where(known | mistyped))
     store = fresh(spark, "tallies")
-    merge.merge_captures(t, store, dt.datetime(1990, 1, 1))
-    assert merge.stored_watermark(store) == (True, dt.datetime(1990, 1, 1))
-    assert merge.session_table(t, store).count() == 0
-    merge.merge_captures(t, store, dt.datetime(2025, 3, 1))
-    merge.merge_captures(t, store, None)
-    expected = session_outcomes(t.horario, t.asistencia, t.retardo, t.falta)
-    assert same_rows(merge.session_table(t, store), expected)
+    seen = merge.session_outcomes_merge(first, store, early)
+    assert same_rows(seen, session_outcomes(t.horario, first.asistencia, first.retardo, first.falta))
+    whole = merge.session_outcomes_merge(t, store, dt.datetime(2025, 6, 30))
+    assert same_rows(whole, session_outcomes(t.horario, t.asistencia, t.retardo, t.falta))
+
+
+def test_merge_clock_does_not_depend_on_the_time_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        shown = spark.range(1).select(merge._moment(dt.datetime(2025, 6, 1)).cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert shown == "2025-06-01 00:00:00"
+
+
+def test_command_runs_the_daily_job(spark, small_dir, tmp_path):
+    assert main([small_dir, str(tmp_path / "predictions"), "--date", "2025-06-27"]) == VersionedTable(
+        spark, str(tmp_path / "predictions")).read().count() > 0
+
+
+def test_missing_columns_fail_and_empty_marks_give_no_sessions(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    for name in ("horario", "asistencia", "retardo", "falta"):
+        table = getattr(t, name)
+        (table if name == "horario" else table.limit(0)).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert reports.session_outcomes_history(spark, str(tmp_path)).collect() == []
+    t.falta.withColumnRenamed("validacion_falta", "validada").write.parquet(f"{tmp_path}/renamed/falta.parquet")
+    with pytest.raises(ValueError, match="validacion_falta"):
+        read_table(spark, f"{tmp_path}/renamed", "falta")
 
 
 def test_snapshot_round_trip(spark, small_dir):
@@ -137,7 +165,7 @@ def test_quarantine_and_clean_marks_cover_every_row(spark, odd_dir):
         table = getattr(t, name)
         clean = quality.clean_marks(table, name, t.horario, DEFAULT_AS_OF).count()
         date_col = {"asistencia": "fecha_asistencia", "retardo": "fecha_retardo", "falta": "fecha_falta"}[name]
-        flagged_rows = q.where(F.col("table_name") == name).select("id_horario", "fecha", "hora_registro").distinct()
-        assert clean <= table.count()
-        assert table.count() - clean >= flagged_rows.count() > 0 or table.count() == clean
-        assert table.select("id_horario", F.col(date_col).alias("fecha")).count() == table.count()
+        key = ["id_horario", date_col, "hora_registro"]
+        flagged = q.where(F.col("table_name") == name).select("id_horario", F.col("fecha").alias(date_col), "hora_registro").distinct()
+        bad = table.join(flagged, [table[c].eqNullSafe(flagged[c]) for c in key], "left_semi").count()
+        assert bad > 0 and clean < table.count() <= clean + bad

@@ -60,3 +60,10 @@ def test_missing_class_keeps_three_probabilities(spark):
     cand = spark.createDataFrame([(1, 1, 0.2, 0.3)], "id_persona bigint, id_horario bigint, porc_falta double, porc_retardo double")
     row = model.risk_scores(fitted, cand, DEFAULT_AS_OF).first()
     assert row.p_absent == 0.0 and row.p_late + row.p_present == pytest.approx(1.0)
+
+
+def test_forest_does_not_depend_on_input_partitions(spark, small_dir):
+    state = daily.recent_state(Tables(spark, small_dir), DEFAULT_AS_OF, persist=True)
+    train = model.training_set(state.facts, state.stats)
+    trees = [model.fit_forest(train.repartition(n)).stages[-1].toDebugString.split("\n", 1)[1] for n in (4, 8)]
+    assert trees[0] == trees[1]
