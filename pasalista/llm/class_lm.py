@@ -7,6 +7,7 @@ clustered one by one and all others by their endings, so a word never seen has a
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -89,24 +90,28 @@ class Slots:
 
 
 class SlotReader(WordNumbers):
-    """Numbers words, with the slot and the hash of each number."""
+    """Numbers words and keeps the slot and, where given, the count of each.
 
-    def __init__(self, slots: Slots):
+    ``common`` has the sorted hashes of common words and their counts; others count 0.
+    """
+
+    def __init__(self, slots: Slots, common: tuple[np.ndarray, np.ndarray] | None = None):
         super().__init__()
-        self.slots, self.found = slots, []
-        self.slot_of, self.hash_of = np.empty(0, np.int64), np.empty(0, np.uint64)
+        self.slots, self.common = slots, common
+        self.slot_of, self.count_of = array("q"), array("q")
 
     def __missing__(self, word: bytes) -> int:
         number = super().__missing__(word)
-        self.found.append(self.slots.of(word, self.hashes[-1]))
+        self.slot_of.append(self.slots.of(word, self.hashes[-1]))
         return number
 
     def read(self, raw: bytes) -> np.ndarray:
         """The numbers of a text's tokens."""
-        numbers, known = self.of(tokens_of(raw)), len(self.slot_of)
-        if len(self) > known:
-            self.slot_of = np.concatenate([self.slot_of, np.array(self.found[known:], np.int64)])
-            self.hash_of = np.concatenate([self.hash_of, np.array(self.hashes[known:], np.uint64)])
+        numbers = self.of(tokens_of(raw))
+        if self.common is not None and len(self) > len(self.count_of):
+            new, (hashes, counts) = np.array(self.hashes[len(self.count_of):], np.uint64), self.common
+            at = np.searchsorted(hashes[:-1], new)
+            self.count_of.frombytes(np.where(hashes[at] == new, counts[at], 0).astype(np.int64).tobytes())
         return numbers
 
 
@@ -122,7 +127,7 @@ def slot_pairs(texts: DataFrame, slots: Slots) -> np.ndarray:
                 if len(reader) > KNOWN_WORDS:
                     reader = SlotReader(shared.value)
                 numbers = reader.read(raw.as_py())
-                found = reader.slot_of[numbers]
+                found = np.asarray(reader.slot_of)[numbers]
                 waiting.append(np.concatenate([[0], found[:-1]]) * size + found)
                 held += len(found)
                 if held > 2**20:
@@ -194,22 +199,18 @@ def _score_rows(texts: DataFrame, model) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, of, step, hashes, counts = model.value
-        reader, count_of = SlotReader(slots), np.empty(0, np.int64)
+        reader = SlotReader(slots, (hashes, counts))
         for batch in batches:
             rows, rare = [], []
             for raw in batch.column(1):
                 if len(reader) > KNOWN_WORDS:
-                    reader, count_of = SlotReader(slots), np.empty(0, np.int64)
+                    reader = SlotReader(slots, (hashes, counts))
                 numbers = reader.read(raw.as_py())
-                if len(reader) > len(count_of):
-                    new = reader.hash_of[len(count_of):]
-                    at = np.searchsorted(hashes[:-1], new)
-                    count_of = np.concatenate([count_of, np.where(hashes[at] == new, counts[at], 0)])
-                known, classes = count_of[numbers], of[reader.slot_of[numbers]]
+                known, classes = np.asarray(reader.count_of)[numbers], of[np.asarray(reader.slot_of)[numbers]]
                 common = known > 0
                 rows.append((len(numbers), int(common.sum()), float(np.log10(known[common] + ADDED).sum()),
                              float(step[np.concatenate([[0], classes[:-1]]), classes].sum())))
-                rare.append(reader.hash_of[numbers[~common]].view(np.int64))
+                rare.append(np.asarray(reader.hashes)[numbers[~common]].view(np.int64))
             n_tokens, common_known, common_log, class_log = zip(*rows) if rows else ([], [], [], [])
             ends = np.cumsum([0, *map(len, rare)])
             yield pa.RecordBatch.from_arrays([

@@ -54,16 +54,14 @@ def seed_rows(texts: DataFrame, allowed: np.ndarray | None = None) -> DataFrame:
     table = texts.sparkSession.sparkContext.broadcast(allowed) if allowed is not None else None
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, hashes = WordNumbers(), np.empty(0, np.uint64)
+        known = WordNumbers()
         for batch in batches:
             keys, seeds, places, arounds = [], [], [], []
             for row, raw in enumerate(batch.column(1)):
                 if len(known) > KNOWN_WORDS:
-                    known, hashes = WordNumbers(), np.empty(0, np.uint64)
+                    known = WordNumbers()
                 numbers = known.of(raw.as_py().translate(LETTERS_AND_DIGITS).split())
-                if len(known) > len(hashes):
-                    hashes = np.concatenate([hashes, np.array(known.hashes[len(hashes):], np.uint64)])
-                words = hashes[numbers]
+                words = np.asarray(known.hashes)[numbers]
                 padded = np.concatenate([np.zeros(_MARGIN, np.uint64), words, np.zeros(_AROUND, np.uint64)])
                 for found in seed_hashes(words):
                     at = np.arange(len(found)) if table is None else np.flatnonzero(_is_set(table.value, found))

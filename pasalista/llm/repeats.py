@@ -70,21 +70,39 @@ def _segment_hashes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(find, "hash long, id long")
 
 
-def _shared_segments(docs: DataFrame) -> DataFrame:
-    """(hash, segment, id) of the segments whose hash is in ``wanted``, of (id, raw, wanted)."""
+def _name(segment: bytes) -> int:
+    """A segment's own hash, as a signed long."""
+    name = xxh64_intdigest(segment)
+    return name - 2**64 if name >> 63 else name
+
+
+def _cut_segments(docs: DataFrame, with_text: bool) -> DataFrame:
+    """(hash, name, id) of the segments whose hash is in ``wanted``, of (id, raw, wanted); or
+    (hash, segment, id) of those whose name is."""
+    kind = "segment binary" if with_text else "name long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found, owner, values = [np.empty(0, np.int64)], [], []
             for row in range(batch.num_rows):
                 raw, wanted = batch.column(1)[row].as_py(), batch.column(2)[row].values.to_numpy()
                 hashes, starts, ends = segments(raw)
-                kept = np.flatnonzero(np.isin(hashes, wanted))
-                texts = [raw[a:b] for a, b in zip(starts[kept].tolist(), (ends[kept] + WINDOW - 1).tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[kept]), pa.array(texts, pa.binary()), batch.column(0).take(pa.array(np.full(len(kept), row)))],
-                    ["hash", "segment", "id"])
+                at = np.arange(len(hashes)) if with_text else np.flatnonzero(np.isin(hashes, wanted))
+                texts = [raw[a:b] for a, b in zip(starts[at].tolist(), (ends[at] + WINDOW - 1).tolist())]
+                names = np.array([_name(text) for text in texts], np.int64)
+                if with_text:
+                    at = np.flatnonzero(np.isin(names, wanted))
+                    values += [texts[i] for i in at.tolist()]
+                else:
+                    values.append(names)
+                found.append(hashes[at])
+                owner += [row] * len(at)
+            column = pa.array(values, pa.binary()) if with_text else pa.array(np.concatenate([found[0], *values]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(found)), column, batch.column(0).take(pa.array(owner, pa.int64()))],
+                ["hash", kind.split()[0], "id"])
 
-    return docs.mapInArrow(cut, "hash long, segment binary, id long")
+    return docs.mapInArrow(cut, f"hash long, {kind}, id long")
 
 
 def earlier_windows(strings: list[bytes], ids: np.ndarray) -> np.ndarray:
@@ -104,21 +122,17 @@ def earlier_windows(strings: list[bytes], ids: np.ndarray) -> np.ndarray:
     return found.view(np.int64)
 
 
-def _first_segments(distinct: DataFrame) -> DataFrame:
-    """(id, segment, windows): for each distinct segment, named by its hash, the first document
-    that has it and the windows it has from still earlier ones, of (hash, segment, id)."""
+def _repeated_windows(distinct: DataFrame) -> DataFrame:
+    """(id, name, windows): the windows that each segment of (hash, segment, id) shares with
+    segments of smaller ids."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, strings, ids = np.empty(0, np.int64), [], np.empty(0, np.int64)
 
         def result(end: int) -> pa.RecordBatch:
-            new = np.flatnonzero(np.diff(hashes[:end], prepend=hashes[0] - 1 if hashes[0] > NO_ID else 0))
-            alone = np.repeat(np.diff(np.append(new, end)) == 1, np.diff(np.append(new, end)))
-            found, several = np.zeros(end, np.int64), np.flatnonzero(~alone)
-            if len(several):
-                found[several] = earlier_windows([strings[i] for i in several], ids[several])
-            names = np.array([xxh64_intdigest(s) for s in strings[:end]], np.uint64).view(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(ids[:end]), pa.array(names), pa.array(found)], ["id", "segment", "windows"])
+            found = earlier_windows(strings[:end], ids[:end])
+            names = np.array([_name(text) for text in strings[:end]], np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(ids[:end]), pa.array(names), pa.array(found)], ["id", "name", "windows"])
 
         for batch in batches:
             hashes = np.concatenate([hashes, batch.column(0).to_numpy()])
@@ -132,7 +146,7 @@ def _first_segments(distinct: DataFrame) -> DataFrame:
             yield result(len(hashes))
 
     grouped = distinct.repartition("hash").sortWithinPartitions("hash")
-    return grouped.mapInArrow(compare, "id long, segment long, windows long")
+    return grouped.mapInArrow(compare, "id long, name long, windows long")
 
 
 def covered(raw: bytes, wanted: np.ndarray, first: dict[int, int]) -> np.ndarray:
@@ -141,8 +155,7 @@ def covered(raw: bytes, wanted: np.ndarray, first: dict[int, int]) -> np.ndarray
     hashes, starts, ends = segments(raw)
     for i in np.flatnonzero(np.isin(hashes, wanted)).tolist():
         start, end = int(starts[i]), int(ends[i])
-        name = xxh64_intdigest(raw[start:end + WINDOW - 1])
-        windows = first.get(name - 2**64 if name >> 63 else name)
+        windows = first.get(_name(raw[start:end + WINDOW - 1]))
         if windows is None:  # an earlier document has the whole segment
             edges[start] += 1
             edges[end + WINDOW - 1] -= 1
@@ -167,8 +180,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     same = Window.partitionBy("hash")
     shared = _segment_hashes(texts).withColumns({"low": F.min("id").over(same), "high": F.max("id").over(same)}).where("low < high")
     wanted = materialize(shared.groupBy("id").agg(F.collect_set("hash").alias("wanted")), spark)
-    distinct = _shared_segments(texts.join(wanted, "id")).groupBy("hash", "segment").agg(F.min("id").alias("id"))
-    first = _first_segments(distinct).groupBy("id").agg(F.collect_set(F.struct("segment", "windows")).alias("first"))
+    # The first document of each segment; where a hash has one segment only, it has nothing earlier.
+    named = _cut_segments(texts.join(wanted, "id"), False).groupBy("hash", "name").agg(F.min("id").alias("id"))
+    named = materialize(named.withColumn("several", F.count("*").over(same) > 1), spark)
+    compared = named.where("several").groupBy("id").agg(F.collect_set("name").alias("wanted"))
+    distinct = _cut_segments(texts.join(compared, "id"), True).groupBy("hash", "segment").agg(F.min("id").alias("id"))
+    first = _repeated_windows(distinct).union(named.where("not several").select("id", "name", F.lit(0).cast("long")))
+    first = materialize(first.groupBy("id").agg(F.collect_set(F.struct("name", "windows")).alias("first")), spark)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,7 +194,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for row in batch.to_pylist():
                 raw = row["raw"]
                 gone = np.zeros(len(raw), bool) if row["wanted"] is None else covered(
-                    raw, np.array(row["wanted"], np.int64), {f["segment"]: f["windows"] for f in row["first"] or ()})
+                    raw, np.array(row["wanted"], np.int64), {f["name"]: f["windows"] for f in row["first"] or ()})
                 kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 rows.append((row["id"], len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))

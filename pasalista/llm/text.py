@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ class WordNumbers(dict):
 
     def __init__(self):
         super().__init__()
-        self.hashes: list[int] = []
+        self.hashes = array("Q")
 
     def __missing__(self, word: bytes) -> int:
         self.hashes.append(xxh64_intdigest(word))
