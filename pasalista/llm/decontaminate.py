@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from pasalista.llm.text import LETTERS_AND_DIGITS, WordNumbers, raw_texts
 from pasalista.sources.workspace import materialize
 
-#: Positions that count are 1. Each seed fits into SPAN words.
+#: Positions that count are 1.
 SEEDS = ("1111111", "110101101", "1011001101", "1101000111", "1110010101")
-SPAN = 10
 WINDOW = 13
 SAME_SHARE = 0.8
 FILTER_BITS = 27
 KNOWN_WORDS = 500_000
 
 _SEED_POSITIONS = [np.flatnonzero(np.frombuffer(seed.encode(), np.uint8) == ord("1")) for seed in SEEDS]
+_FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 2**64) for i in range(max(map(len, _SEED_POSITIONS)))], np.uint64)
 _MARGIN = WINDOW - min(map(len, SEEDS))
 _AROUND = 2 * _MARGIN + min(map(len, SEEDS))
 
@@ -37,12 +37,13 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 def seed_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
     """Per seed, the hash at each place where it fits into the word hashes."""
+    by_rank = words * _FACTORS[:, None]  # a word counts differently at each place of a seed
     for number, (seed, positions) in enumerate(zip(SEEDS, _SEED_POSITIONS)):
         places = max(0, len(words) - len(seed) + 1)
         found = np.full(places, number + 1, np.uint64)
-        for position in positions:
-            found = _mixed(found + words[position:position + places])
-        yield found
+        for scaled, position in zip(by_rank, positions):
+            found += scaled[position:position + places]
+        yield _mixed(found)
 
 
 def seed_rows(texts: DataFrame, allowed: np.ndarray | None = None) -> DataFrame:
