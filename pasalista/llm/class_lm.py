@@ -1,16 +1,16 @@
 """A class-based bigram language model in the manner of Brown, trained on the corpus it scores.
 
 The probability of a word is that of its class after the class of the word before, times that
-of the word within its class. Classes come from exchange clustering. Frequent words are
-clustered one by one and all others by their endings, so a word never seen has a class too.
+of the word within its class. Every word seen in training has a class of its own choice, which exchange
+clustering finds: a first clustering of the most frequent words and of endings gives all words a
+class to start from, then all words move in parallel to the class that suits their neighbours
+best. A word never seen gets the class that most words with its ending have.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,15 @@ from pasalista.llm.text import WordNumbers, raw_texts
 from pasalista.sources.workspace import materialize
 
 END = b"\n"  # no word holds white space
-OWN_SLOT_SHARE = 2**-10  # words at least this frequent are clustered alone: 1,024 at most
+OWN_SLOT_SHARE = 2**-10  # words at least this frequent start from a class of their own choice: 1,024 at most
 ENDINGS = 1024
+DEALT = 8
+ROUNDS = 4  # in which all words may move
+LEAST_GAIN = 1e-3  # of the likelihood, for another round
 COMMON_SHARE = 2**-20  # words at least this frequent are held by every task: a million at most
 ADDED = 0.1
 KNOWN_WORDS = 400_000
+PAIRS_AT_ONCE = 2**22
 
 
 def in_training(id_col: str | Column) -> Column:
@@ -45,103 +49,174 @@ def ending(word: bytes) -> int:
     return (int.from_bytes(end, "big") * 2654435761 >> 7) % ENDINGS
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, count, ending, is_end): how often each word, by its 64-bit hash, stands in (key, raw)."""
+class Words(WordNumbers):
+    """Numbers words, the end being 0, and keeps the ending of each, -1 for the end.
 
-    def rows(counts: Counter) -> pa.RecordBatch:
-        numbers = WordNumbers()
-        numbers.of(list(counts))
-        return pa.RecordBatch.from_pydict({
-            "word": pa.array(np.array(numbers.hashes, np.uint64).view(np.int64)),
-            "count": pa.array(counts.values(), pa.int64()),
-            "ending": pa.array(map(ending, counts), pa.int32()),
-            "is_end": pa.array([word == END for word in counts], pa.bool_())})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for raw in batch.column(1):
-                counts.update(tokens_of(raw.as_py()))
-                if len(counts) > KNOWN_WORDS:
-                    yield rows(counts)
-                    counts = Counter()
-        if counts:
-            yield rows(counts)
-
-    counted = texts.mapInArrow(count, "word long, count long, ending int, is_end boolean")
-    return counted.groupBy("word").agg(
-        F.sum("count").alias("count"), F.min("ending").alias("ending"), F.bool_or("is_end").alias("is_end"))
-
-
-@dataclass(frozen=True)
-class Slots:
-    """What is clustered: slot 0 is the end, then come frequent words, then endings."""
-
-    own: dict[int, int]
-
-    @property
-    def size(self) -> int:
-        return 1 + len(self.own) + ENDINGS
-
-    def of(self, word: bytes, hashed: int) -> int:
-        if word == END:
-            return 0
-        return self.own.get(hashed) or 1 + len(self.own) + ending(word)
-
-
-class SlotReader(WordNumbers):
-    """Numbers words and keeps the slot and, where given, the count of each.
-
-    ``common`` has the sorted hashes of common words and their counts; others count 0.
+    ``common`` has the sorted hashes of common words, with their counts and classes, and
+    ``of_ending`` the class of each ending. With these, it keeps the count and class of each word
+    too; words that are not common count 0 and have the class of their ending.
     """
 
-    def __init__(self, slots: Slots, common: tuple[np.ndarray, np.ndarray] | None = None):
+    def __init__(self, common: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None, of_ending: np.ndarray | None = None):
         super().__init__()
-        self.slots, self.common = slots, common
-        self.slot_of, self.count_of = array("q"), array("q")
+        self.endings, self.count_of, self.class_of = array("q"), array("q"), array("q")
+        self.common, self.of_ending = common, of_ending
+        self.read(b"")
 
     def __missing__(self, word: bytes) -> int:
-        number = super().__missing__(word)
-        self.slot_of.append(self.slots.of(word, self.hashes[-1]))
-        return number
+        self.endings.append(-1 if word == END else ending(word))
+        return super().__missing__(word)
 
     def read(self, raw: bytes) -> np.ndarray:
         """The numbers of a text's tokens."""
-        numbers = self.of(tokens_of(raw))
-        if self.common is not None and len(self) > len(self.count_of):
-            new, (hashes, counts) = np.array(self.hashes[len(self.count_of):], np.uint64), self.common
+        numbers, old = self.of(tokens_of(raw)), len(self.count_of)
+        if self.common is not None and len(self) > old:
+            new, (hashes, counts, classes) = np.array(self.hashes[old:], np.uint64), self.common
             at = np.searchsorted(hashes[:-1], new)
-            self.count_of.frombytes(np.where(hashes[at] == new, counts[at], 0).astype(np.int64).tobytes())
+            found, ends = hashes[at] == new, np.array(self.endings[old:])
+            self.count_of.frombytes(np.where(found, counts[at], 0).astype(np.int64).tobytes())
+            of = np.where(ends < 0, 0, np.where(found, classes[at], self.of_ending[ends]))
+            self.class_of.frombytes(of.astype(np.int64).tobytes())
         return numbers
 
 
-def slot_pairs(texts: DataFrame, slots: Slots) -> np.ndarray:
-    """How often each slot comes before each other one; every text follows an end."""
-    size = slots.size
-    shared = texts.sparkSession.sparkContext.broadcast(slots)
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """(before, before_ending, word, ending, count): how often each word follows each other one
+    in (key, raw), by their 64-bit hashes. Every text follows an end."""
+
+    def rows(words: Words, pairs: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        before, word = found >> 32, found & (2**32 - 1)
+        hashes, endings = np.array(words.hashes, np.uint64).view(np.int64), np.array(words.endings, np.int32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column) for column in (hashes[before], endings[before], hashes[word], endings[word], counts)],
+            ["before", "before_ending", "word", "ending", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, total, waiting, held = SlotReader(shared.value), np.zeros(size * size, np.int64), [], 0
+        words, waiting, held = Words(), [], 0
         for batch in batches:
             for raw in batch.column(1):
-                if len(reader) > KNOWN_WORDS:
-                    reader = SlotReader(shared.value)
-                numbers = reader.read(raw.as_py())
-                found = np.asarray(reader.slot_of)[numbers]
-                waiting.append(np.concatenate([[0], found[:-1]]) * size + found)
-                held += len(found)
-                if held > 2**20:
-                    total += np.bincount(np.concatenate(waiting), minlength=size * size)
+                numbers = words.read(raw.as_py())
+                waiting.append(np.concatenate([[0], numbers[:-1]]) << 32 | numbers)
+                held += len(numbers)
+                if held > PAIRS_AT_ONCE or len(words) > KNOWN_WORDS:
+                    yield rows(words, waiting)
                     waiting, held = [], 0
-        total += np.bincount(np.concatenate([np.empty(0, np.int64), *waiting]), minlength=size * size)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "count"])
+                    words = Words() if len(words) > KNOWN_WORDS else words
+        if waiting:
+            yield rows(words, waiting)
+
+    counted = texts.mapInArrow(count, "before long, before_ending int, word long, ending int, count long")
+    return counted.groupBy("before", "before_ending", "word", "ending").agg(F.sum("count").alias("count"))
+
+
+def first_classes(pairs: DataFrame, counts: DataFrame, total: int, classes: int) -> DataFrame:
+    """(word, ending, count, class): ``counts`` with a class for each word to start from, which the
+    most frequent words choose one by one and the others by their endings. One in DEALT of those
+    gets any class instead: words that start as one class would all move as one."""
+    spark = pairs.sparkSession
+    own = counts.where((F.col("count") >= total * OWN_SLOT_SHARE) & (F.col("ending") >= 0)).orderBy("word").collect()
+    slots = spark.createDataFrame([(row.word, i + 1) for i, row in enumerate(own)], "word long, own int")
+
+    def with_slot(frame: DataFrame, word: str, end: str, slot: str) -> DataFrame:
+        found = frame.join(F.broadcast(slots.withColumnsRenamed({"word": word})), word, "left")
+        return found.withColumn(slot, F.when(F.col(end) < 0, 0).otherwise(F.coalesce("own", 1 + len(own) + F.col(end)))).drop("own")
+
+    size = 1 + len(own) + ENDINGS
+    both = with_slot(with_slot(pairs, "before", "before_ending", "first"), "word", "ending", "second")
+    found = both.groupBy("first", "second").agg(F.sum("count").alias("count")).toArrow()
+    table = np.zeros((size, size))
+    table[found["first"].to_numpy(), found["second"].to_numpy()] = found["count"].to_numpy()
+    of = spark.createDataFrame(list(enumerate(exchange.cluster(table, classes).tolist())), "slot int, class int")
+    dealt = (F.col("slot") > len(own)) & (F.pmod(F.xxhash64("word"), F.lit(DEALT)) == 0)
+    any_class = (1 + F.pmod(F.xxhash64("word", F.lit(1)), F.lit(classes - 1))).cast("int")
+    return with_slot(counts, "word", "ending", "slot").join(F.broadcast(of), "slot").select(
+        "word", "ending", "count", F.when(dealt, any_class).otherwise(F.col("class")).alias("class"))
+
+
+def neighbour_classes(pairs: DataFrame, words: DataFrame, total: int, classes: int) -> DataFrame:
+    """(word, ending, count, class, near): ``words`` with how often each class stands next to each.
+
+    ``near`` has (place, count), the place being a class before the word, or ``classes`` more
+    than a class after it. The classes of common words go to every task and those of the
+    others are joined, so no task gets all neighbours of a common word.
+    """
+    both = pairs.select("word", F.col("before").alias("other"), F.lit(0).alias("side"), "count").union(
+        pairs.select("before", "word", F.lit(classes), "count"))
+    is_common = F.col("count") >= total * COMMON_SHARE
+    others = words.select(F.col("word").alias("other"), F.col("class").alias("of"), is_common.alias("common"))
+    common = F.broadcast(others.where("common").drop("common"))
+    seen = both.join(common, "other").union(
+        both.join(common, "other", "left_anti").join(others.where("not common").drop("common"), "other"))
+    summed = seen.groupBy("word", (F.col("side") + F.col("of")).alias("place")).agg(F.sum("count").alias("count"))
+    return summed.groupBy("word").agg(F.collect_list(F.struct("place", "count")).alias("near")).join(words, "word").select(
+        "word", "ending", "count", "class", "near")
+
+
+def _near_table(batch: pa.RecordBatch, classes: int) -> np.ndarray:
+    """A row for each word of a batch of ``neighbour_classes`` and a column for each place."""
+    near = batch.column(4)
+    place, count = near.flatten().flatten()
+    table = np.zeros((batch.num_rows, 2 * classes))
+    table[np.repeat(np.arange(batch.num_rows), near.value_lengths().to_numpy()), place.to_numpy()] = count.to_numpy()
+    return table
+
+
+def class_pairs(near: DataFrame, classes: int) -> np.ndarray:
+    """How often each class comes before each other one."""
 
-    counted = texts.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-    found = counted.toArrow()
-    pairs = np.zeros(size * size)
-    pairs[found["pair"].to_numpy()] = found["count"].to_numpy()
-    return pairs.reshape(size, size)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((classes, classes))
+        for batch in batches:
+            np.add.at(total, batch.column(3).to_numpy(), _near_table(batch, classes)[:, :classes])
+        second, first = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(first), pa.array(second), pa.array(total[second, first].astype(np.int64))], ["first", "second", "count"])
+
+    found = near.mapInArrow(count, "first long, second long, count long").groupBy("first", "second").agg(
+        F.sum("count").alias("count")).toArrow()
+    table = np.zeros((classes, classes))
+    table[found["first"].to_numpy(), found["second"].to_numpy()] = found["count"].to_numpy()
+    return table
+
+
+def move_words(near: DataFrame, table: np.ndarray) -> DataFrame:
+    """(word, ending, count, class): each word in the class that its neighbours make likeliest."""
+    classes = len(table)
+    likely = np.log2(table + ADDED)
+    gains = np.concatenate([likely - np.log2(table.sum(0) + ADDED), likely.T - np.log2(table.sum(1) + ADDED)])
+    gains[:, 0] = -np.inf  # the end's own class
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = 1 + (_near_table(batch, classes) @ gains[:, 1:]).argmax(1)
+            best[batch.column(1).to_numpy() < 0] = 0
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(best.astype(np.int32))], ["word", "ending", "count", "class"])
+
+    return near.mapInArrow(move, "word long, ending int, count long, class int")
+
+
+def cluster_words(pairs: DataFrame, counts: DataFrame, total: int, classes: int) -> tuple[DataFrame, np.ndarray]:
+    """(word, ending, count, class) of every word, and how often each class follows each other one.
+
+    All words move at once, so a round may make things worse; then the one before it holds.
+    """
+    spark = pairs.sparkSession
+    words = materialize(first_classes(pairs, counts, total, classes), spark)
+    best = None
+    for left in range(ROUNDS, -1, -1):
+        near = materialize(neighbour_classes(pairs, words, total, classes), spark)
+        table = class_pairs(near, classes)
+        fit = exchange.class_fit(table)
+        if best is not None and fit <= best[0]:
+            break
+        small = best is not None and fit - best[0] <= LEAST_GAIN * abs(best[0])
+        best = fit, words, table
+        if small or not left:
+            break
+        words = materialize(move_words(near, table), spark)
+    return best[1:]
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", classes: int = 64) -> DataFrame:
@@ -150,75 +225,97 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     The model learns from the rows that ``in_training`` picks and scores all. ``score`` is the
     log10 probability of a text with its end, ``base_score`` that of a unigram model with the
     same counts, ``n_known`` the tokens seen in training. A null or empty text is an end alone.
-    Repeated rows are all scored. Counts of frequent words go to every task; those of the
-    others are joined, so the vocabulary may be of any size.
+    Repeated rows are all scored. Counts and classes of frequent words go to every task; those
+    of the others are joined, so the vocabulary may be of any size. At most 256 classes.
     """
     spark = docs.sparkSession
     texts = raw_texts(docs, id_col, text_col)
-    training = texts.where(in_training("key"))
-    counts = materialize(word_counts(training), spark)
+    pairs = materialize(word_pairs(texts.where(in_training("key"))), spark)
+    counts = materialize(pairs.groupBy("word", "ending").agg(F.sum("count").alias("count")), spark)
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = counts.where(F.col("count") >= total * COMMON_SHARE).select("word", "count").toArrow()
-    own = counts.where((F.col("count") >= total * OWN_SLOT_SHARE) & ~F.col("is_end")).orderBy("word").collect()
-    slots = Slots({row.word % 2**64: i + 1 for i, row in enumerate(own)})
-    pairs = slot_pairs(training, slots)
-    of = exchange.cluster(pairs, classes)
+    words, table = cluster_words(pairs, counts, total, classes)
 
     # Words and distinct words of each class, for the share of a word in its class.
-    slot = F.when(F.col("is_end"), 0).otherwise(1 + len(own) + F.col("ending"))
-    by_slot = counts.where((F.col("count") < total * OWN_SLOT_SHARE) | F.col("is_end")).groupBy(slot.alias("slot")).agg(
-        F.sum("count").alias("words"), F.count("*").alias("distinct")).collect()
-    by_slot = [(row.slot, row.words, row["distinct"]) for row in by_slot] + [
-        (slots.own[row.word % 2**64], row["count"], 1) for row in own]
-    sizes, kinds = np.zeros(classes), np.zeros(classes)
-    for at, words, different in by_slot:
-        sizes[of[at]] += words
-        kinds[of[at]] += different
-    after = exchange.class_bigrams(pairs, of, classes) + ADDED
+    sizes, kinds, by_ending = np.zeros(classes), np.zeros(classes), np.zeros((ENDINGS, classes))
+    by_ending[:, -1] = 0.5  # the class of endings never seen
+    for row in words.groupBy("ending", "class").agg(F.sum("count").alias("words"), F.count("*").alias("distinct")).collect():
+        sizes[row["class"]] += row.words
+        kinds[row["class"]] += row["distinct"]
+        if row.ending >= 0:
+            by_ending[row.ending, row["class"]] += row["distinct"]
+    after = table + ADDED
     step = np.log10(after / after.sum(1, keepdims=True)) - np.log10(sizes + ADDED * (kinds + 1))
 
     # The last entry, which matches no word but one without a count, keeps the table from being empty.
+    common = words.where(F.col("count") >= total * COMMON_SHARE).select("word", "count", "class").toArrow()
     hashes = np.append(common["word"].to_numpy().view(np.uint64), np.uint64(2**64 - 1))
     order = np.argsort(hashes, kind="stable")
-    model = spark.sparkContext.broadcast((slots, of, step, hashes[order], np.append(common["count"].to_numpy(), 0)[order]))
-    scored = materialize(_score_rows(texts, model).withColumn("row", F.monotonically_increasing_id()), spark)
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("count", F.lit(0)) + ADDED)).alias("rare_log"), F.count("count").alias("rare_known"))
-    words = F.col("common_log") + F.coalesce("rare_log", F.lit(0.0))
-    score = F.col("class_log") + words
-    return scored.join(rare, "row", "left").select(
-        F.col("key").alias(id_col), (~in_training("key")).alias("held_out"), "n_tokens",
+    held = (hashes[order], *(np.append(common[name].to_numpy(), 0)[order] for name in ("count", "class")))
+    model = spark.sparkContext.broadcast((held, by_ending.argmax(1)))
+    read = materialize(_read_rows(texts, model).withColumn("row", F.monotonically_increasing_id()), spark)
+    rare = read.select("row", F.explode(F.arrays_zip("rare", "at")).alias("rare")).select("row", "rare.*").join(
+        words.withColumnRenamed("word", "rare"), "rare").groupBy("row").agg(
+        F.sum(F.log10(F.col("count") + ADDED)).alias("rare_log"), F.count("*").alias("rare_known"),
+        F.collect_list(F.struct("at", "class")).alias("found"))
+    scored = _class_logs(read.join(rare, "row", "left").select(
+        "key", "classes", F.coalesce("found", F.array().cast("array<struct<at:int,class:int>>")).alias("found"),
         (F.col("common_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0))
+         + (F.size("rare") - F.coalesce("rare_known", F.lit(0))) * float(np.log10(ADDED))).alias("words")), step)
+    score = F.col("class_log") + F.col("words")
+    return scored.select(
+        F.col("key").alias(id_col), (~in_training("key")).alias("held_out"), "n_tokens", "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (words - F.col("n_tokens") * float(np.log10(total + ADDED * (distinct + 1)))).alias("base_score"),
+        (F.col("words") - F.col("n_tokens") * float(np.log10(total + ADDED * (distinct + 1)))).alias("base_score"),
         score.alias("score"), F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"))
 
 
-def _score_rows(texts: DataFrame, model) -> DataFrame:
-    """Per text its tokens, the logarithms that need no rare word's count, and the rare words."""
+def _read_rows(texts: DataFrame, model) -> DataFrame:
+    """Per text the class of each token, a byte each, what common words add, and the other words
+    with their places, whose classes are only those of their endings."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, of, step, hashes, counts = model.value
-        reader = SlotReader(slots, (hashes, counts))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Words(*model.value)
         for batch in batches:
-            rows, rare = [], []
+            rows, rare, places = [], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
             for raw in batch.column(1):
-                if len(reader) > KNOWN_WORDS:
-                    reader = SlotReader(slots, (hashes, counts))
-                numbers = reader.read(raw.as_py())
-                known, classes = np.asarray(reader.count_of)[numbers], of[np.asarray(reader.slot_of)[numbers]]
+                if len(words) > KNOWN_WORDS:
+                    words = Words(*model.value)
+                numbers = words.read(raw.as_py())
+                known = np.asarray(words.count_of)[numbers]
                 common = known > 0
-                rows.append((len(numbers), int(common.sum()), float(np.log10(known[common] + ADDED).sum()),
-                             float(step[np.concatenate([[0], classes[:-1]]), classes].sum())))
-                rare.append(np.asarray(reader.hashes)[numbers[~common]].view(np.int64))
-            n_tokens, common_known, common_log, class_log = zip(*rows) if rows else ([], [], [], [])
-            ends = np.cumsum([0, *map(len, rare)])
+                rows.append((np.asarray(words.class_of)[numbers].astype(np.uint8).tobytes(), int(common.sum()),
+                             float(np.log10(known[common] + ADDED).sum())))
+                places.append(np.flatnonzero(~common).astype(np.int32))
+                rare.append(np.asarray(words.hashes)[numbers[places[-1]]].view(np.int64))
+            classes, common_known, common_log = zip(*rows) if rows else ([], [], [])
+            ends = pa.array(np.cumsum([len(found) for found in rare]), pa.int32())
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(n_tokens, pa.int64()), pa.array(common_known, pa.int64()),
-                pa.array(common_log, pa.float64()), pa.array(class_log, pa.float64()),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *rare]))),
-            ], ["key", "n_tokens", "common_known", "common_log", "class_log", "rare"])
+                batch.column(0), pa.array(classes, pa.binary()), pa.array(common_known, pa.int64()), pa.array(common_log, pa.float64()),
+                *(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(column))) for column in (rare, places)),
+            ], ["key", "classes", "common_known", "common_log", "rare", "at"])
 
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(score, f"key {kind}, n_tokens long, common_known long, common_log double, "
-                            "class_log double, rare array<long>")
+    return texts.mapInArrow(read, f"key {kind}, classes binary, common_known long, common_log double, rare array<long>, at array<int>")
+
+
+def _class_logs(rows: DataFrame, step: np.ndarray) -> DataFrame:
+    """(key, n_tokens, n_known, words, class_log): the logarithms of all steps from class to
+    class, once the classes in ``found`` are put in their places."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, logs, found = [], [], batch.column(2)
+            at, of = (column.to_numpy() for column in found.flatten().flatten())
+            ends = np.cumsum([0, *found.value_lengths().to_pylist()])
+            for raw, start, end in zip(batch.column(1), ends[:-1], ends[1:]):
+                classes = np.frombuffer(b"\0" + raw.as_py(), np.uint8).copy()
+                classes[1 + at[start:end]] = of[start:end]
+                sizes.append(len(classes) - 1)
+                logs.append(float(step[classes[:-1], classes[1:]].sum()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), *batch.columns[3:], pa.array(logs, pa.float64())],
+                ["key", "n_tokens", "n_known", "words", "class_log"])
+
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(walk, f"key {kind}, n_tokens long, n_known long, words double, class_log double")

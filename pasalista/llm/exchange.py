@@ -20,6 +20,11 @@ def class_bigrams(pairs: np.ndarray, of: np.ndarray, classes: int) -> np.ndarray
     return member @ pairs @ member.T
 
 
+def class_fit(table: np.ndarray) -> float:
+    """What class pair counts add to the log2 likelihood of the words, over that of words alone."""
+    return float(_bits(table).sum() - _bits(table.sum(0)).sum() - _bits(table.sum(1)).sum() + _bits(table.sum()))
+
+
 def cluster(pairs: np.ndarray, classes: int, rounds: int = 12) -> np.ndarray:
     """The class of each item, given how often item i comes before item j.
 

@@ -7,6 +7,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from pasalista.llm import class_lm, exchange
 
@@ -53,3 +55,17 @@ def test_exchange_separates_two_languages():
     assert of[0] == 0 and len(set(of[1:21])) == len(set(of[21:])) == 1 and of[1] != of[21]
     before = exchange.class_bigrams(pairs, of, 3)
     assert before.sum() == pairs.sum()
+
+
+def test_rare_words_choose_their_classes(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(class_lm, "COMMON_SHARE", 2**-8)
+    rng = np.random.default_rng(4)
+    # Made-up nouns and verbs, each rare and all with the same ending: only their neighbours tell them apart.
+    kinds = {"the": [f"n{i}same" for i in range(700)], "to": [f"v{i}same" for i in range(700)]}
+    rows = [(i, " ".join(f"{first} {kinds[first][rng.integers(700)]}" for first in rng.choice(["the", "to"], 100))) for i in range(150)]
+    pairs = class_lm.word_pairs(class_lm.raw_texts(make_docs(rows), "doc_id", "text")).cache()
+    counts = pairs.groupBy("word", "ending").agg(F.sum("count").alias("count"))
+    words, table = class_lm.cluster_words(pairs, counts, 150 * 201, 5)
+    of = {row.word % 2**64: row["class"] for row in words.collect()}
+    nouns, verbs = ({of[n] for word in kind if (n := xxh64_intdigest(word.encode())) in of} for kind in kinds.values())
+    assert len(of) > 1300 and table.sum() == 150 * 201 and nouns and verbs and not nouns & verbs
