@@ -4,7 +4,8 @@ Every window of WINDOW bytes is assigned to the least hash of the short grams in
 equal windows always have equal hashes. Neighbouring windows with the same hash form a
 segment. Hashes found in one document alone cannot repeat and are dropped at once. For the
 others, distinct segments meet at their hash; where they differ, their suffixes are merged as
-Burrows-Wheeler transforms, whose repeated intervals tell which windows they share.
+Burrows-Wheeler transforms, whose repeated intervals tell which windows they share. A hash with
+more segments than one task should hold has them compared window by window instead.
 """
 
 from __future__ import annotations
@@ -58,16 +59,17 @@ def segments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _segment_hashes(docs: DataFrame) -> DataFrame:
-    """(hash, id): the segment hashes of every document, each once."""
+    """(hash, id, row): the segment hashes of every (id, raw, row), each once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(segments(raw.as_py())[0]) for raw in batch.column(1)]
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.empty(0, np.int64), *found])), batch.column(0).take(pa.array(owner))], ["hash", "id"])
+                [pa.array(np.concatenate([np.empty(0, np.int64), *found])),
+                 *(batch.column(i).take(pa.array(owner)) for i in (0, 2))], ["hash", "id", "row"])
 
-    return docs.mapInArrow(find, "hash long, id long")
+    return docs.mapInArrow(find, "hash long, id long, row long")
 
 
 def _name(segment: bytes) -> int:
@@ -77,8 +79,8 @@ def _name(segment: bytes) -> int:
 
 
 def _cut_segments(docs: DataFrame, with_text: bool) -> DataFrame:
-    """(hash, name, id) of the segments whose hash is in ``wanted``, of (id, raw, wanted); or
-    (hash, segment, id) of those whose name is."""
+    """(hash, name, id, row) of the segments whose hash is in ``wanted``, of (id, raw, wanted, row);
+    or (hash, segment, id, row) of those whose name is."""
     kind = "segment binary" if with_text else "name long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,10 +101,10 @@ def _cut_segments(docs: DataFrame, with_text: bool) -> DataFrame:
                 owner += [row] * len(at)
             column = pa.array(values, pa.binary()) if with_text else pa.array(np.concatenate([found[0], *values]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found)), column, batch.column(0).take(pa.array(owner, pa.int64()))],
-                ["hash", kind.split()[0], "id"])
+                [pa.array(np.concatenate(found)), column, *(batch.column(i).take(pa.array(owner, pa.int64())) for i in (0, 3))],
+                ["hash", kind.split()[0], "id", "row"])
 
-    return docs.mapInArrow(cut, f"hash long, {kind}, id long")
+    return docs.mapInArrow(cut, f"hash long, {kind}, id long, row long")
 
 
 def earlier_windows(strings: list[bytes], ids: np.ndarray) -> np.ndarray:
@@ -149,6 +151,25 @@ def _repeated_windows(distinct: DataFrame) -> DataFrame:
     return grouped.mapInArrow(compare, "id long, name long, windows long")
 
 
+def _repeated_single_windows(distinct: DataFrame) -> DataFrame:
+    """What ``_repeated_windows`` finds, by the hash of each whole window, however many segments
+    share a hash."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for segment, key in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                windows = [_name(segment[i:i + WINDOW]) for i in range(len(segment) - WINDOW + 1)]
+                yield pa.RecordBatch.from_pydict({
+                    "window": pa.array(windows, pa.int64()), "id": pa.array([key] * len(windows), pa.int64()),
+                    "name": pa.array([_name(segment)] * len(windows), pa.int64()), "place": pa.array(range(len(windows)), pa.int32())})
+
+    windows = distinct.mapInArrow(cut, "window long, id long, name long, place int")
+    earliest = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    again = windows.join(earliest, "window", "left").withColumn(
+        "bit", F.when(F.col("low") < F.col("id"), F.expr("shiftleft(1L, place)")).otherwise(F.lit(0).cast("long")))
+    return again.groupBy("id", "name").agg(F.bit_or("bit").alias("windows"))
+
+
 def covered(raw: bytes, wanted: np.ndarray, first: dict[int, int]) -> np.ndarray:
     """Which bytes of a text lie in windows that earlier documents have."""
     edges = np.zeros(len(raw) + 1, np.int64)
@@ -177,16 +198,27 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)).alias("id"), raw_text(docs[text_col]).alias("raw"))
+    # Any number of rows may share an id, so what belongs to a row is kept by its text's hash too.
+    row, hashed = ["id", "row"], F.xxhash64("raw").alias("row")
     same = Window.partitionBy("hash")
-    shared = _segment_hashes(texts).withColumns({"low": F.min("id").over(same), "high": F.max("id").over(same)}).where("low < high")
-    wanted = materialize(shared.groupBy("id").agg(F.collect_set("hash").alias("wanted")), spark)
-    # The first document of each segment; where a hash has one segment only, it has nothing earlier.
-    named = _cut_segments(texts.join(wanted, "id"), False).groupBy("hash", "name").agg(F.min("id").alias("id"))
-    named = materialize(named.withColumn("several", F.count("*").over(same) > 1), spark)
-    compared = named.where("several").groupBy("id").agg(F.collect_set("name").alias("wanted"))
-    distinct = _cut_segments(texts.join(compared, "id"), True).groupBy("hash", "segment").agg(F.min("id").alias("id"))
-    first = _repeated_windows(distinct).union(named.where("not several").select("id", "name", F.lit(0).cast("long")))
-    first = materialize(first.groupBy("id").agg(F.collect_set(F.struct("name", "windows")).alias("first")), spark)
+    shared = _segment_hashes(texts.select("id", "raw", hashed)).withColumns({"low": F.min("id").over(same), "high": F.max("id").over(same)}).where("low < high")
+    wanted = materialize(shared.groupBy(*row).agg(F.collect_set("hash").alias("wanted")), spark)
+    texts = texts.select("id", "raw", hashed)
+    with_wanted = lambda names: texts.join(names, row).select("id", "raw", "wanted", "row")
+    # The rows with the first id of each segment; where a hash has one segment only, it has nothing earlier.
+    named = _cut_segments(with_wanted(wanted), False).distinct().withColumn(
+        "low", F.min("id").over(Window.partitionBy("hash", "name"))).where("id = low").drop("low")
+    named = materialize(named, spark)
+    sizes = named.groupBy("hash", "name").agg(F.lit(1)).groupBy("hash").agg(F.count("*").alias("segments")).where("segments > 1")
+    several = materialize(named.join(sizes, "hash"), spark)
+    compared = several.groupBy(*row).agg(F.collect_set("name").alias("wanted"))
+    distinct = _cut_segments(with_wanted(compared), True).groupBy("hash", "segment").agg(F.min("id").alias("id"))
+    large = sizes.where(F.col("segments") > GROUP_STRINGS).select("hash")
+    distinct = materialize(distinct, spark)
+    found = _repeated_windows(distinct.join(large, "hash", "left_anti")).union(
+        _repeated_single_windows(distinct.join(large, "hash", "left_semi")).select("id", "name", "windows"))
+    first = named.join(found, ["id", "name"], "left").select(*row, "name", F.coalesce("windows", F.lit(0).cast("long")).alias("windows"))
+    first = materialize(first.groupBy(*row).agg(F.collect_set(F.struct("name", "windows")).alias("first")), spark)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,6 +235,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    whole = texts.join(wanted, "id", "left").join(first, "id", "left").select("id", "raw", "wanted", "first")
+    whole = texts.join(wanted, row, "left").join(first, row, "left").select("id", "raw", "wanted", "first")
     stripped = whole.mapInArrow(strip, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return stripped.select(F.nullif("id", F.lit(NO_ID)).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -63,6 +63,22 @@ def test_built_rows(make_docs):
     assert found(make_docs(rows)) == plain(rows)
 
 
+def test_common_phrase_in_changing_surroundings(make_docs, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_STRINGS", 20)
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    phrase, passage = text(40), text(30)
+    rows = [(i if i % 3 else None, text(60) + (passage if i % 4 == 0 else "") + phrase + text(60)) for i in range(150)]
+    docs = make_docs(rows)
+    assert found(docs) == plain(rows)
+    # Both ways to compare segments agree.
+    distinct = docs.sparkSession.createDataFrame(
+        [(1, row[1][60:].encode()[:90], i) for i, row in enumerate(rows)], "hash long, segment binary, id long")
+    one, other = (sorted(map(tuple, f(distinct).select("id", "name", "windows").collect()))
+                  for f in (repeats._repeated_windows, repeats._repeated_single_windows))
+    assert one == other and any(windows for _, _, windows in one)
+
+
 def test_odd_table_equals_brute_force(odd_docs):
     assert found(odd_docs) == plain([(r.doc_id, r.text) for r in odd_docs.collect()])
 
