@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URLS_AT_ONCE = 5_000
 
-#: Words that mark gambling, adult, drug, spam and advertising hosts.
-BLOCKED_HOST_WORDS = ("adult", "ads-", "bets", "casino", "pills", "porn", "spam", "xxx")
-BLOCKED_GLOBS = tuple(f".*{word}**" for word in BLOCKED_HOST_WORDS)
+#: Words that mark gambling, adult, drug, spam and advertising hosts. They count only whole, between
+#: full stops, hyphens and the ends of the host, so that alphabets.example.org is not taken for bets.
+BLOCKED_HOST_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "xxx")
+BLOCKED_GLOBS = tuple(
+    f"*{start}{word}{end}" for word in BLOCKED_HOST_WORDS for start in ".-" for end in (".**", "-**", ":**", "/**", ""))
 
 
 @dataclass(frozen=True)

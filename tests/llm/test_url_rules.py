@@ -48,6 +48,10 @@ ODD_URLS = [
     "x://example.com?/de/", "http://example.com#/de/", "http://example.net/EN/", "http://ÄÖ.net/\n", "http://casino.org/fr/1",
     "http://casino.org/en/1", "http://a.com/casino", "http://x.net:80/en/", "http://" + "a/" * 9000, "http://b.example.com//de/",
 ]
+CLEAN_URLS = [f"http://{host}/en/1" for host in (
+    "alphabets.example.org", "downloads-eu.example.org", "threads-x.example.org", "spills.example.org", "spamalot.org")]
+BLOCKED_URLS = [f"http://{host}" for host in (
+    "bets.example.org/", "best-bets.example.org/a", "ads-3.example.org/", "www.pills-now.org/", "a.xxx", "a.xxx/b", "a.xxx:80/")]
 
 
 def test_site_rules(spark, odd_dir):
@@ -57,9 +61,15 @@ def test_site_rules(spark, odd_dir):
     for row in url_rules.judge_urls(pages, SITE_RULES).collect():
         host, path, rule, verdict = plain_verdict(urls[row.page_id])
         assert (row.host, row.path, row.rule) == (host, path, rule), urls[row.page_id]
-        by_word = "block" if any(word in host for word in url_rules.BLOCKED_HOST_WORDS) else "allow"
+        by_word = "block" if set(re.split("[.:-]", host)) & set(url_rules.BLOCKED_HOST_WORDS) else "allow"
         assert row.verdict == (verdict or by_word), urls[row.page_id]
 
 
+def test_blocked_words_count_only_whole(spark):
+    pages = spark.createDataFrame([(url,) for url in CLEAN_URLS + BLOCKED_URLS], "url string")
+    found = {r.url: r.verdict for r in url_rules.judge_urls(pages, [], id_col="url").collect()}
+    assert found == dict.fromkeys(CLEAN_URLS, "allow") | dict.fromkeys(BLOCKED_URLS, "block")
+
+
 def test_empty_table(spark):
     assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string"), SITE_RULES).collect() == []
