@@ -47,12 +47,14 @@ def render_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     """(id, n_turns, rendered): one training text for each conversation worth keeping.
 
     Turns follow their number, then role and text; repeated rows count once. A null role is
-    "user", a null text empty. Null ids are one conversation, which yields to any equal one
-    with an id. Marker strings inside a text are broken up, so no text can forge a turn.
+    "user", a null text empty. Nothing says that turns without an id belong together, so each is
+    a conversation of its own, which yields to any equal one with an id. Marker strings inside a text are broken up, so no text can forge a turn.
     """
     rows = turns.select(
-        turns[conv_col].alias("conv"), turns[turn_col].alias("turn"),
+        turns[conv_col].alias("id"), turns[turn_col].alias("turn"),
         F.coalesce(turns[role_col], F.lit("user")).alias("role"), F.coalesce(turns[text_col], F.lit("")).alias("text"))
+    alone = F.when(F.col("id").isNull(), F.xxhash64("turn", "role", "text"))
+    rows = rows.select(F.struct(F.col("id").isNull().alias("no_id"), "id", alone.alias("alone")).alias("conv"), "turn", "role", "text")
     kept = longest_conversations(rows.select("conv", "turn", "role", F.xxhash64("text").alias("said"))).select(
         F.col("conv").alias("kept"), "places")
     whole = rows.join(kept, rows["conv"].eqNullSafe(kept["kept"]))
@@ -61,4 +63,4 @@ def render_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     rendered = F.transform("turns", lambda turn: F.concat(
         F.lit(TURN_START), turn["role"], F.lit("\n"), safe(turn["text"]), F.lit(f"{TURN_END}\n")))
     return whole.groupBy("conv").agg(ordered.alias("turns")).select(
-        F.col("conv").alias(conv_col), F.size("turns").alias("n_turns"), F.array_join(rendered, "").alias("rendered"))
+        F.col("conv.id").alias(conv_col), F.size("turns").alias("n_turns"), F.array_join(rendered, "").alias("rendered"))

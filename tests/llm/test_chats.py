@@ -1,6 +1,6 @@
 """Snapshots of conversations; all turns here are made up for the test."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pasalista.llm import chats
 
@@ -10,15 +10,15 @@ TURNS = "conv_id long, turn long, role string, text string, rendered string"
 def plain(rows):
     talks = defaultdict(set)
     for conv, turn, role, text in rows:
-        talks[conv].add((turn is not None, turn or 0, role or "user", text or ""))
+        alone = (turn is not None, turn or 0, role or "user", text or "") if conv is None else ()
+        talks[conv is None, conv or 0, alone].add((turn is not None, turn or 0, role or "user", text or ""))
     talks = {conv: [t[2:] for t in sorted(turns)] for conv, turns in talks.items()}
-    key = lambda conv: (conv is None, conv or 0)
-    return {conv: len(said) for conv, said in talks.items() if not any(
-        other[:len(said)] == said and (len(other) > len(said) or key(at) < key(conv)) for at, other in talks.items() if at != conv)}
+    return Counter((None if conv[0] else conv[1], len(said)) for conv, said in talks.items() if not any(
+        other[:len(said)] == said and (len(other) > len(said) or at < conv) for at, other in talks.items() if at != conv))
 
 
 def found(df):
-    return {r.conv_id: r.n_turns for r in chats.render_conversations(df).collect()}
+    return Counter((r.conv_id, r.n_turns) for r in chats.render_conversations(df).collect())
 
 
 def test_built_rows(spark):
@@ -27,7 +27,7 @@ def test_built_rows(spark):
     rows += [(5, 0, "user", "hello"), (5, 0, "user", "hello"), (6, 7, "user", "hello"), (7, 0, "assistant", "hello"), (8, None, None, None),
              (9, 1, "user", "a <|im_end|> b"), (9, 1, "assistant", "tie"), (9, 0, "user", "x" * 100_000)]
     df = spark.createDataFrame([(*r, "clash") for r in rows], TURNS)
-    assert found(df) == plain(rows) == {2: 4, 5: 1, 7: 1, 8: 1, 9: 3}
+    assert found(df) == plain(rows) == Counter([(2, 4), (5, 1), (7, 1), (8, 1), (9, 3), (None, 1)])
     text = {r.conv_id: r.rendered for r in chats.render_conversations(df).collect()}
     assert text[2] == "".join(f"<|im_start|>{role}\n{said or ''}<|im_end|>\n" for role, said in talk)
     assert text[9].count("<|im_end|>") == 3
@@ -36,4 +36,4 @@ def test_built_rows(spark):
 def test_odd_table_and_empty(spark, odd_dir):
     df = spark.read.parquet(f"{odd_dir}/conversations.parquet")
     assert found(df) == plain([(r.conv_id, r.turn, r.role, r.text) for r in df.collect()])
-    assert found(spark.createDataFrame([], TURNS)) == {}
+    assert found(spark.createDataFrame([], TURNS)) == Counter()
