@@ -3,7 +3,8 @@
 Every pair of neighbouring words is joined to the places where it stands in the license
 phrases. A hit lies on a diagonal, the place in the text less the place in the phrase, so a
 phrase that was copied as it is puts all its hits on one diagonal, and one with a word more
-or less on neighbouring ones.
+or less on neighbouring ones. A span of such diagonals is verified by the places of the phrase
+that it holds, however often each was found.
 """
 
 from __future__ import annotations
@@ -38,22 +39,27 @@ WORDINGS = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
 }
+#: Words that tell one license from another. They must follow the same word as in the wording.
+TELLING = {"nc", "sa", "nd", "affero", "lesser", "0", "2", "3"}
 MAX_DRIFT = 2
 MIN_FOUND = 0.85
 
 
 def phrase_grams(spark: SparkSession) -> DataFrame:
-    """(gram, phrase, label, exact, offset, grams): every pair of words of every phrase."""
+    """(gram, phrase, label, exact, offset, grams, telling): every pair of words of every phrase.
+
+    ``telling`` has a bit for each pair of the phrase that ends in a telling word."""
     rows = []
     for exact, phrases in ((True, PHRASES), (False, WORDINGS)):
         for phrase, label in phrases.items():
             words = phrase.split()
-            rows += [(*words[i:i + GRAM], phrase, label, exact, i, len(words) - GRAM + 1)
+            telling = sum(1 << i for i, word in enumerate(words[GRAM - 1:]) if word in TELLING)
+            rows += [(*words[i:i + GRAM], phrase, label, exact, i, len(words) - GRAM + 1, telling)
                      for i in range(len(words) - GRAM + 1)]
     names = [f"word_{i}" for i in range(GRAM)]
     table = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)
-                                  + ", phrase string, label string, exact boolean, offset int, grams int")
-    return table.select(F.xxhash64(*names).alias("gram"), "phrase", "label", "exact", "offset", "grams")
+                                  + ", phrase string, label string, exact boolean, offset int, grams int, telling long")
+    return table.select(F.xxhash64(*names).alias("gram"), "phrase", "label", "exact", "offset", "grams", "telling")
 
 
 def words_of(text: Column) -> Column:
@@ -61,18 +67,18 @@ def words_of(text: Column) -> Column:
 
 
 def diagonal_hits(texts: DataFrame) -> DataFrame:
-    """(doc, text_hash, phrase, label, exact, grams, diagonal, votes) of (doc, text_hash, text).
+    """(doc, text_hash, phrase, label, exact, grams, telling, diagonal, places) of (doc, text_hash, text).
 
-    A vote is a distinct place of the phrase, which has fewer than 64 words, so repeated rows
-    vote once."""
+    ``places`` has a bit for each place of the phrase, which has fewer than 64 words, so
+    repeated rows vote once."""
     words = texts.select("doc", "text_hash", words_of(F.col("text")).alias("words"))
     later = [F.slice("words", i + 1, F.greatest(F.size("words") - i, F.lit(0))) for i in range(1, GRAM)]
     grams = words.select("doc", "text_hash", F.posexplode(F.arrays_zip("words", *later)).alias("place", "gram"))
     hashed = grams.select("doc", "text_hash", "place", F.xxhash64("gram.*").alias("gram"))
     hits = hashed.join(F.broadcast(phrase_grams(texts.sparkSession)), "gram")
-    return hits.groupBy("doc", "text_hash", "phrase", "label", "exact", "grams",
+    return hits.groupBy("doc", "text_hash", "phrase", "label", "exact", "grams", "telling",
                         (F.col("place") - F.col("offset")).cast("long").alias("diagonal")).agg(
-        F.bit_count(F.bit_or(F.expr("shiftleft(1L, offset)"))).cast("long").alias("votes"))
+        F.bit_or(F.expr("shiftleft(1L, offset)")).alias("places"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -80,28 +86,30 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Words are runs of letters, digits and non-ASCII characters, in lower case. ``n_base`` counts
     the places of all PHRASES, ``first_word`` and ``last_word`` are the smallest and largest
-    start among them, from 0. ``labels`` adds those of WORDINGS of which MIN_FOUND of the word
-    pairs stand on diagonals at most MAX_DRIFT apart. Labels are distinct, sorted and joined by
-    commas, empty if there are none. ``score`` is the largest share of a phrase's word pairs
-    found together. Null and empty texts have no words; repeated rows are all returned.
+    start among them, from 0. ``labels`` adds those of WORDINGS of which MIN_FOUND of the words
+    are in pairs on diagonals at most MAX_DRIFT apart, with every telling word. Labels are distinct, sorted and joined by
+    commas, empty if there are none. ``score`` is the largest share of a phrase's words found
+    together. Null and empty texts have no words; repeated rows are all returned.
     """
     texts = docs.select(docs[id_col].alias("doc"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    group = ["doc", "text_hash", "phrase", "label", "exact", "grams"]
+    group = ["doc", "text_hash", "phrase", "label", "exact", "grams", "telling"]
 
     # Hits of a wording that drifted by a few words form one span; exact phrases stay on one diagonal.
     in_order = Window.partitionBy(*group).orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -10**9).over(in_order) > MAX_DRIFT)
     spans = diagonal_hits(texts).withColumn("span", F.sum(apart.cast("int")).over(in_order)).groupBy(*group, "span").agg(
-        F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-    share = F.least(F.col("votes") / F.col("grams"), F.lit(1.0))
-    base = F.col("exact") & (F.col("votes") == F.col("grams"))
+        F.bit_or("places").alias("places"), F.min("diagonal").alias("start"))
+    # A pair found means both its words. Pairs out of order are on diagonals further apart.
+    share = F.bit_count(F.col("places").bitwiseOR(F.shiftleft("places", 1))) / (F.col("grams") + GRAM - 1)
+    base = F.col("exact") & (F.bit_count("places") == F.col("grams"))
+    verified = (share >= MIN_FOUND) & (F.col("places").bitwiseAND(F.col("telling")) == F.col("telling"))
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     found = spans.groupBy("doc", "text_hash").agg(
         F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("start"))).alias("first_word"),
         F.max(F.when(base, F.col("start"))).alias("last_word"),
         joined(F.collect_set(F.when(base, F.col("label")))).alias("base_labels"),
-        joined(F.collect_set(F.when(base | ~F.col("exact") & (share >= MIN_FOUND), F.col("label")))).alias("labels"),
+        joined(F.collect_set(F.when(base | ~F.col("exact") & verified, F.col("label")))).alias("labels"),
         F.max(share).alias("score"))
     found = found.withColumnsRenamed({"doc": "found_doc", "text_hash": "found_hash"})
     counted = texts.select("doc", "text_hash", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))

@@ -40,5 +40,15 @@ def test_built_rows(make_docs):
     assert found[5] == "cc-by,cc-by-nc" and found[8] == "gpl,gpl-3.0" and found[13] == "mit" and found[7] == ""
 
 
+def test_spans_are_verified(make_docs):
+    bsd = "redistribution and use in source and binary forms with or without modification are permitted"
+    texts = {"CC BY CC BY": "cc-by", "public license public license": "", bsd: "bsd", bsd.replace("binary", "object"): "bsd",
+             "cc by nc": "cc-by,cc-by-nc", "apache license version 1 0": "apache", "apache license version 1 2 0": "apache",
+             "cc by cc by sa": "cc-by,cc-by-sa", "gnu general public license version 3": "gpl,gpl-3.0"}
+    found = {r.doc_id: r for r in licenses.scan_licenses(make_docs(list(enumerate(texts)))).collect()}
+    assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+    assert found[1].score < 1
+
+
 def test_empty_table(make_docs):
     assert licenses.scan_licenses(make_docs([])).collect() == []
