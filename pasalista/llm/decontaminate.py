@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from pasalista.llm.text import LETTERS_AND_DIGITS, WordNumbers, raw_texts
 from pasalista.sources.workspace import materialize
 
-#: Positions that count are 1.
-SEEDS = ("1111111", "110101101", "1011001101", "1101000111", "1110010101")
+#: Positions that count are 1. Whichever words of a window may differ, one of the seeds misses them all.
+SEEDS = ("1111111", "110101101", "1011001101", "1101000111", "1110010101", "1111101")
+SHORT_SEEDS = ("1111", "11011")  # for items of fewer words than a window
 WINDOW = 13
+LEAST_WORDS = 7  # of an item
 SAME_SHARE = 0.8
 FILTER_BITS = 27
 KNOWN_WORDS = 500_000
 
-_SEED_POSITIONS = [np.flatnonzero(np.frombuffer(seed.encode(), np.uint8) == ord("1")) for seed in SEEDS]
-_FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 2**64) for i in range(max(map(len, _SEED_POSITIONS)))], np.uint64)
-_MARGIN = WINDOW - min(map(len, SEEDS))
-_AROUND = 2 * _MARGIN + min(map(len, SEEDS))
+_SEED_POSITIONS = {seed: np.flatnonzero(np.frombuffer(seed.encode(), np.uint8) == ord("1")) for seed in SEEDS + SHORT_SEEDS}
+_FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 2**64) for i in range(max(map(len, _SEED_POSITIONS.values())))], np.uint64)
+_MARGIN = WINDOW - min(map(len, _SEED_POSITIONS))
+_AROUND = 2 * _MARGIN + min(map(len, _SEED_POSITIONS))
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -35,10 +37,16 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def seed_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
+def seeds_of_item(n_words: int) -> tuple[str, ...]:
+    return SEEDS if n_words >= WINDOW else SHORT_SEEDS if n_words >= LEAST_WORDS else ()
+
+
+def seed_hashes(words: np.ndarray, seeds: tuple[str, ...]) -> Iterator[np.ndarray]:
     """Per seed, the hash at each place where it fits into the word hashes."""
     by_rank = words * _FACTORS[:, None]  # a word counts differently at each place of a seed
-    for number, (seed, positions) in enumerate(zip(SEEDS, _SEED_POSITIONS)):
+    for number, (seed, positions) in enumerate(_SEED_POSITIONS.items()):
+        if seed not in seeds:
+            continue
         places = max(0, len(words) - len(seed) + 1)
         found = np.full(places, number + 1, np.uint64)
         for scaled, position in zip(by_rank, positions):
@@ -46,36 +54,37 @@ def seed_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
         yield _mixed(found)
 
 
-def seed_rows(texts: DataFrame, allowed: np.ndarray | None = None) -> DataFrame:
+def seed_rows(texts: DataFrame, allowed: np.ndarray | None = None, seeds: tuple[str, ...] | None = None) -> DataFrame:
     """(key, seed, place, before, around): the seed hashes of (key, raw) rows.
 
     ``around`` has the hashes of the WINDOW words or so on both sides of the place, zero
     beyond the ends of the text. ``allowed`` is a bit table of hashes; others are left out.
+    Without ``seeds``, each text has those of an item of its length.
     """
     table = texts.sparkSession.sparkContext.broadcast(allowed) if allowed is not None else None
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordNumbers()
         for batch in batches:
-            keys, seeds, places, arounds = [], [], [], []
+            keys, hashes, places, arounds = [], [], [], []
             for row, raw in enumerate(batch.column(1)):
                 if len(known) > KNOWN_WORDS:
                     known = WordNumbers()
                 numbers = known.of(raw.as_py().translate(LETTERS_AND_DIGITS).split())
                 words = np.asarray(known.hashes)[numbers]
                 padded = np.concatenate([np.zeros(_MARGIN, np.uint64), words, np.zeros(_AROUND, np.uint64)])
-                for found in seed_hashes(words):
+                for found in seed_hashes(words, seeds_of_item(len(words)) if seeds is None else seeds):
                     at = np.arange(len(found)) if table is None else np.flatnonzero(_is_set(table.value, found))
                     if len(at):
                         keys.append(np.full(len(at), row))
-                        seeds.append(found[at])
+                        hashes.append(found[at])
                         places.append(at)
                         arounds.append(padded[at[:, None] + np.arange(_AROUND)])
             if keys:
                 around = pa.array(np.concatenate(arounds).reshape(-1).view(np.int64))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(np.concatenate(keys))),
-                    pa.array(np.concatenate(seeds).view(np.int64)), pa.array(np.concatenate(places)),
+                    pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(places)),
                     pa.ListArray.from_arrays(pa.array(np.arange(0, len(around) + 1, _AROUND), pa.int32()), around),
                 ], ["key", "seed", "place", "around"])
 
@@ -106,12 +115,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower case. A passage
     counts when, of WINDOW words in a row, at least SAME_SHARE stand at the same places in
     document and item; of shorter items, all words are the window. ``same_words`` is the most
-    equal words in one window. Items shorter than the shortest seed say too little and match
+    equal words in one window. Items of fewer than LEAST_WORDS words say too little and match
     nothing, nor do null or empty texts. One row for each pair of ids; rows that share an id
     count as one document, and null ids as one id.
     """
     items = materialize(seed_rows(raw_texts(benchmark, item_id_col, item_text_col)), docs.sparkSession)
-    hits = seed_rows(raw_texts(docs, id_col, text_col), bit_table(items))
+    any_short = not items.where(F.size(F.array_remove("around", F.lit(0).cast("long"))) < WINDOW).isEmpty()
+    hits = seed_rows(raw_texts(docs, id_col, text_col), bit_table(items), SEEDS + SHORT_SEEDS if any_short else SEEDS)
     tests = items.select("seed", F.col("key").alias("item"), F.col("around").alias("expected"))
     kinds = [f"`{name}` {frame.schema['key'].dataType.simpleString()}" for name, frame in (("key", hits), ("item", items))]
 

@@ -1,8 +1,9 @@
 """Benchmark passages in documents, planted into built rows."""
 
 import random
+from itertools import combinations
 
-from pasalista.llm.decontaminate import benchmark_overlaps
+from pasalista.llm.decontaminate import SAME_SHARE, benchmark_overlaps, seeds_of_item
 
 
 def sentence(rng, n):
@@ -38,6 +39,22 @@ def test_exact_and_edited_passages(spark, make_docs):
         (1, 0), (2, 0), (3, 1), (4, 2), (5, 3), (None, 1), (11, 0), (11, 1)}
 
 
+def test_any_allowed_replacement_leaves_a_seed_whole():
+    for n in range(7, 14):
+        placed = [{at + i for i, c in enumerate(seed) if c == "1"} for seed in seeds_of_item(n) for at in range(n - len(seed) + 1)]
+        allowed = max(k for k in range(n) if n - k >= SAME_SHARE * n)
+        assert all(any(not seed & set(gone) for seed in placed) for gone in combinations(range(n), allowed)), n
+
+
+def test_short_items_with_replaced_words(spark, make_docs):
+    rng = random.Random(6)
+    items = [sentence(rng, n) for n in (7, 8, 9, 10)]
+    rows = [(100 * i + at, " ".join(sentence(rng, 20) + item[:at] + ["changed"] + item[at + 1:] + sentence(rng, 20)))
+            for i, item in enumerate(items) for at in range(len(item))]
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    assert found(make_docs(rows), table) == {(key, key // 100) for key, _ in rows}
+
+
 def test_empty_tables(spark, make_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert found(make_docs([(1, "some words")]), none) == set()
