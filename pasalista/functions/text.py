@@ -19,9 +19,9 @@ _LOOSE = "UNICODE_CI_AI"
 
 
 def weekday_number(day_text: Column) -> Column:
-    """0 for Lunes to 6 for Domingo, whatever the case, padding, accents or Unicode
-    form of the stored name; NULL for anything else."""
-    loose = F.collate(F.trim(day_text), _LOOSE)
+    """0 for Lunes to 6 for Domingo, whatever the case, padding (any Unicode white space),
+    accents or Unicode form of the stored name; NULL for anything else."""
+    loose = F.collate(F.regexp_replace(day_text, r"(?U)^\s+|\s+$", ""), _LOOSE)
     expr = None
     for num, name in enumerate(WEEKDAY_NAMES):
         cond = loose == F.lit(name)

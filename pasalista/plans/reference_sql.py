@@ -547,7 +547,18 @@ SELECT as_of, id_persona, id_horario, CAST(sum(n) AS BIGINT) AS num_faltas, max(
 FROM r GROUP BY as_of, id_persona, id_horario, run HAVING sum(n) >= 3
 """
 
+TIMETABLE_CONFLICTS = f"""
+WITH h AS (SELECT DISTINCT id_horario, id_persona, id_contenedor, dia_horario, hora_inicio, hora_fin FROM horario),
+c AS (SELECT h.id_horario, h.id_persona, k.id_periodo, {_DAY_NUM} AS dia, hora_inicio, hora_fin
+      FROM h JOIN contenedor k ON k.id_contenedor = h.id_contenedor)
+SELECT a.id_horario, a.id_persona, a.id_periodo, count(*) AS overlaps
+FROM c a JOIN c b ON a.id_persona = b.id_persona AND a.id_periodo = b.id_periodo AND a.dia = b.dia
+  AND a.id_horario <> b.id_horario AND a.hora_inicio < b.hora_fin AND b.hora_inicio < a.hora_fin
+GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "timetable_conflicts": TIMETABLE_CONFLICTS,
     "current_term": CURRENT_TERM,
     "term_slots": TERM_SLOTS,
     "attendance_facts": ATTENDANCE_FACTS,

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pasalista.config import DEFAULT_AS_OF, RiskParams
-from pasalista.operators import activity, approx, followup, history, model, quality, stats, streaks, terms
+from pasalista.operators import activity, approx, followup, history, model, quality, stats, streaks, terms, timetable
 from pasalista.operators import messages as msg_ops
 from pasalista.operators.facts import session_history_positions
 from pasalista.operators.sessions import mark_tallies, session_outcomes, sessions_from_tallies, write_sessions
 from pasalista.plans import backfill as backfill_plan
-from pasalista.plans import daily
+from pasalista.plans import daily, substitutes
 from pasalista.plans import merge as merge_plan
 from pasalista.sources.sinks import VersionedTable
 from pasalista.sources.snapshot import snapshot_tables
@@ -93,6 +93,15 @@ def alert_backfill(spark: SparkSession, source_dir: str, start: dt.date = dt.dat
     return backfill_plan.run_backfill(t, new_run_dir(spark, "alert_backfill"), start, end, params=PARAMS)
 
 
+def substitute_assignment(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """A free teacher of the same school for the class of every published streak alert."""
+    t = _tables(spark, source_dir)
+    state = daily.recent_state(t, as_of, PARAMS, persist=True)
+    daily.require_checks(t, state, as_of)
+    alerts = daily.publishable_alerts(t, state, as_of, PARAMS).select("id_horario", "id_persona", "id_escuela").distinct()
+    containers = t.contenedor.join(state.term.select("id_periodo"), "id_periodo", "left_semi").select("id_contenedor")
+    return substitutes.assign_substitutes(alerts, t.horario, t.persona, containers)
+
 
 def _alert_followups(spark: SparkSession, source_dir: str, start: dt.date, end: dt.date,
                      horizon_days: int) -> DataFrame:
@@ -303,6 +312,12 @@ def absence_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame
     return history.absence_transition_counts(_sessions(spark, source_dir))
 
 
+def timetable_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Slots whose teacher is booked for another class at the same time."""
+    t = _tables(spark, source_dir)
+    return timetable.timetable_conflicts(t.horario, t.contenedor)
+
+
 # --- data quality --------------------------------------------------------------------
 
 def schedule_day_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
