@@ -23,24 +23,16 @@ def outcome_label(present: str, late: str, absent: str):
 
 def recent_marks(
     asistencia: DataFrame, retardo: DataFrame, falta: DataFrame, cutoff: dt.date
-) -> DataFrame:
-    """Attendance rows dated on or after ``cutoff`` (no upper bound), each combined
-    with every late and absence row of the same slot and date (bag semantics).
-
-    Late and absence marks only match an attendance date, so the same cutoff can
-    prune all three scans.
-    """
-    keys = ["id_horario", "fecha_asistencia"]
-    att = asistencia.where(F.col("fecha_asistencia") >= F.lit(cutoff)).select(
-        "id_horario", "fecha_asistencia", "validacion_asistencia"
-    )
-    late = retardo.where(F.col("fecha_retardo") >= F.lit(cutoff)).select(
-        "id_horario", F.col("fecha_retardo").alias("fecha_asistencia"), "validacion_retardo"
-    )
-    absent = falta.where(F.col("fecha_falta") >= F.lit(cutoff)).select(
-        "id_horario", F.col("fecha_falta").alias("fecha_asistencia"), "validacion_falta"
-    )
-    return att.join(late, keys, "left").join(absent, keys, "left")
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The attendance, late and absence rows dated on or after ``cutoff`` (no upper bound),
+    with their dates under one name. Late and absence marks only ever match an attendance
+    date, so the same cutoff prunes all three scans."""
+    tables = ((asistencia, "fecha_asistencia", "validacion_asistencia"), (retardo, "fecha_retardo", "validacion_retardo"),
+              (falta, "fecha_falta", "validacion_falta"))
+    att, late, absent = (
+        table.where(F.col(day) >= F.lit(cutoff)).select("id_horario", F.col(day).alias("fecha_asistencia"), flag)
+        for table, day, flag in tables)
+    return att, late, absent
 
 
 def attendance_facts(
@@ -51,14 +43,15 @@ def attendance_facts(
     as_of: dt.date,
     lookback_days: int = 28,
 ) -> DataFrame:
-    """One row per recent session combination of the given slots.
+    """One row per recent session combination of the given slots: each attendance row with
+    every late and absence row of its slot and date (bag semantics).
 
-    A slot with no recent attendance row yields one row with NULL date and label.
+    The few slots of the term come first, so that only their marks go on to the later joins. A slot with no recent attendance row yields one row with NULL date and label.
     Columns: id_persona, id_horario, dia_horario, fecha_asistencia, tipo_asistencia.
     """
-    analysed = asistencia.join(slots.select("id_horario").distinct(), "id_horario", "left_semi")
-    marks = recent_marks(analysed, retardo, falta, lookback_cutoff(as_of, lookback_days))
-    return slots.join(marks, "id_horario", "left").select(
+    att, late, absent = recent_marks(asistencia, retardo, falta, lookback_cutoff(as_of, lookback_days))
+    session = ["id_horario", "fecha_asistencia"]
+    return slots.join(att, "id_horario", "left").join(late, session, "left").join(absent, session, "left").select(
         "id_persona",
         "id_horario",
         "dia_horario",

@@ -72,12 +72,13 @@ def _label_with_classes(col: str = "label"):
 
 def fit_forest(train: DataFrame, params: RiskParams = RiskParams()) -> PipelineModel:
     """Fit the weighted three-class random forest on the training rows."""
-    data = train.select(*FEATURES, _label_with_classes(), F.col("weight").cast("double"))
     # Samples are drawn per partition, so rows are placed by their values and number alone:
-    # the same rows give the same forest on any cluster.
-    parts = max(params.fit_min_partitions, -(-data.count() // params.fit_rows_per_partition))
-    columns = [*FEATURES, "label", "weight"]
-    data = data.repartition(parts, *columns).sortWithinPartitions(*columns)
+    # the same rows give the same forest on any cluster. Slot and date are among the values,
+    # since very many rows have equal features.
+    parts = max(params.fit_min_partitions, -(-train.count() // params.fit_rows_per_partition))
+    columns = ["id_persona", "id_horario", "fecha_asistencia", *FEATURES, "label", "weight"]
+    data = train.repartition(parts, *columns).sortWithinPartitions(*columns).select(
+        *FEATURES, _label_with_classes(), F.col("weight").cast("double"))
     forest = RandomForestClassifier(
         featuresCol="features",
         labelCol="label",

@@ -50,10 +50,11 @@ def _slot_absence_runs(t: Tables, days: DataFrame, first_mark: dt.date, params:
         .join(t.persona.select("id_persona"), "id_persona", "left_semi")
         .select("id_horario", "id_persona", "id_contenedor")
     )
-    marks = recent_marks(t.asistencia, t.retardo, t.falta, first_mark)
+    att, late, found = recent_marks(t.asistencia, t.retardo, t.falta, first_mark)
+    session = ["id_horario", "fecha_asistencia"]
     label = outcome_label("validacion_asistencia", "validacion_retardo", "validacion_falta")
     absent = (
-        slots.join(marks, "id_horario")
+        slots.join(att, "id_horario").join(late, session, "left").join(found, session, "left")
         .where(label == ABSENT)
         .groupBy("id_persona", "id_horario", "id_contenedor", "fecha_asistencia")
         .agg(F.count(F.lit(1)).alias("n0"))
