@@ -4,12 +4,13 @@ and the tier cascade that turns them into messages."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,13 +33,16 @@ TRAINING_COLUMNS = [
 ]
 
 
-def training_set(facts: DataFrame, stats: DataFrame, params: RiskParams = RiskParams()) -> DataFrame:
+def training_set(facts: DataFrame, stats: DataFrame, params: RiskParams = RiskParams(), extra: Sequence[str] = ()) -> DataFrame:
     """Labelled fact rows with calendar features, their slot's rates, label and
-    class weight. The rates include the row's own label, so they leak the target."""
+    class weight. The rates include the row's own label, so they leak the target.
+
+    ``extra`` columns of the facts are kept; those that ``stats`` has too are part of the key."""
+    keys = ["id_persona", "id_horario", *[c for c in extra if c in stats.columns]]
     w = params.class_weights
     labelled = facts.where(F.col("tipo_asistencia").isNotNull())
-    return labelled.join(stats.select("id_persona", "id_horario", "porc_falta", "porc_retardo"),
-                         ["id_persona", "id_horario"]).select(
+    return labelled.join(stats.select(*keys, "porc_falta", "porc_retardo"), keys).select(
+        *extra,
         "id_persona",
         "id_horario",
         "fecha_asistencia",
@@ -54,11 +58,11 @@ def training_set(facts: DataFrame, stats: DataFrame, params: RiskParams = RiskPa
     )
 
 
-def holdout_split(rows: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Adds ``is_test``: a hash of the seed and all of the row's values picks about
-    ``test_fraction`` of rows. Membership never depends on partitioning, order or
+def holdout_split(rows: DataFrame, test_fraction: float = 0.2, seed: int = 42, columns: Sequence[str] = ()) -> DataFrame:
+    """Adds ``is_test``: a hash of the seed and of the row's values (all, or those of
+    ``columns``) picks about ``test_fraction`` of rows. Membership never depends on partitioning, order or
     the run, and identical rows land on the same side."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns])
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns or rows.columns])
     buckets = 1_000_000
     return rows.withColumn("is_test", F.pmod(h, F.lit(buckets)) < int(round(test_fraction * buckets)))
 
@@ -79,6 +83,10 @@ def fit_forest(train: DataFrame, params: RiskParams = RiskParams()) -> PipelineM
     columns = ["id_persona", "id_horario", "fecha_asistencia", *FEATURES, "label", "weight"]
     data = train.repartition(parts, *columns).sortWithinPartitions(*columns).select(
         *FEATURES, _label_with_classes(), F.col("weight").cast("double"))
+    return _forest_pipeline(params).fit(data)
+
+
+def _forest_pipeline(params: RiskParams, bootstrap: bool = True) -> Pipeline:
     forest = RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
@@ -87,11 +95,19 @@ def fit_forest(train: DataFrame, params: RiskParams = RiskParams()) -> PipelineM
         maxDepth=params.max_depth,
         featureSubsetStrategy="sqrt",
         seed=params.seed,
+        bootstrap=bootstrap,
         # A larger node batch per pass over the data means fewer passes.
         maxMemoryInMB=1024,
     )
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest])
-    return pipeline.fit(data)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest])
+
+
+def fit_weighted_kinds(kinds: DataFrame, params: RiskParams = RiskParams()) -> PipelineModel:
+    """The same forest from rows that each stand for all equal ones, by their weight. Every tree
+    sees all rows, as drawing them anew would take or leave a whole kind at once; the trees
+    differ by the features that each split may use."""
+    data = kinds.select(*FEATURES, _label_with_classes(), F.col("weight").cast("double")).coalesce(1)
+    return _forest_pipeline(params, bootstrap=False).fit(data)
 
 
 def forest_summary(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -116,15 +132,13 @@ def empty_forest_summary(spark: SparkSession) -> DataFrame:
 
 def scoring_features(candidates: DataFrame, as_of: dt.date) -> DataFrame:
     """Each candidate's rates with the weekday and day of month of ``as_of``."""
+    return day_features(candidates, as_of).select("id_persona", "id_horario", *FEATURES)
+
+
+def day_features(rows: DataFrame, as_of: dt.date) -> DataFrame:
+    """Adds the weekday and day of month of ``as_of``."""
     day = F.lit(as_of)
-    return candidates.select(
-        "id_persona",
-        "id_horario",
-        weekday_monday0(day).cast("int").alias("dia_semana"),
-        F.dayofmonth(day).cast("int").alias("dia_mes"),
-        "porc_falta",
-        "porc_retardo",
-    )
+    return rows.withColumns({"dia_semana": weekday_monday0(day).cast("int"), "dia_mes": F.dayofmonth(day).cast("int")})
 
 
 def class_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -154,15 +168,19 @@ def empty_scores(spark: SparkSession) -> DataFrame:
     )
 
 
-def risk_tiers(scores: DataFrame, params: RiskParams = RiskParams()) -> DataFrame:
-    """At most one message per candidate by the first rule that holds."""
-    message = (
+def tier_message(params: RiskParams = RiskParams()) -> Column:
+    """The message of the first rule that holds, NULL if none does."""
+    return (
         F.when(F.col("p_absent") >= params.high_absence, F.lit(HIGH_ABSENCE_MESSAGE))
         .when(F.col("p_absent") >= params.medium_absence, F.lit(MEDIUM_ABSENCE_MESSAGE))
         .when(F.col("p_late") >= params.late_risk, F.lit(LATE_RISK_MESSAGE))
     )
+
+
+def risk_tiers(scores: DataFrame, params: RiskParams = RiskParams()) -> DataFrame:
+    """At most one message per candidate by the first rule that holds."""
     return scores.select(
-        "id_persona", "id_horario", message.alias("resultado_prediccion"), "p_absent", "p_late"
+        "id_persona", "id_horario", tier_message(params).alias("resultado_prediccion"), "p_absent", "p_late"
     ).where(F.col("resultado_prediccion").isNotNull())
 
 

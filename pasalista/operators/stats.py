@@ -34,17 +34,17 @@ def slot_statistics(facts: DataFrame) -> DataFrame:
     )
 
 
-def slot_profiles(stats: DataFrame) -> DataFrame:
+def slot_profiles(stats: DataFrame, key: list[str] = SLOT_KEY) -> DataFrame:
     """Distinct (teacher, slot, rates); a no-op on :func:`slot_statistics` output,
     kept for inputs that repeat a slot's rates."""
-    return stats.select(*SLOT_KEY, "porc_falta", "porc_retardo").distinct()
+    return stats.select(*key, "porc_falta", "porc_retardo").distinct()
 
 
-def risk_candidates(stats: DataFrame, min_rate: float = 0.1) -> DataFrame:
+def risk_candidates(stats: DataFrame, min_rate: float = 0.1, key: list[str] = SLOT_KEY) -> DataFrame:
     """Slots whose absence or lateness rate is strictly above ``min_rate``.
     NULL rates fail the test."""
     gate = (F.col("porc_falta") > min_rate) | (F.col("porc_retardo") > min_rate)
-    return slot_profiles(stats).where(F.coalesce(gate, F.lit(False)))
+    return slot_profiles(stats, key).where(F.coalesce(gate, F.lit(False)))
 
 
 def input_checks(

@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pasalista.config import DEFAULT_AS_OF, RiskParams
-from pasalista.operators import activity, approx, followup, history, model, quality, stats, streaks, terms, timetable
+from pasalista.operators import activity, approx, captures, followup, forecast, history, model, quality, stats, streaks, terms, timetable
 from pasalista.operators import messages as msg_ops
 from pasalista.operators.facts import session_history_positions
 from pasalista.operators.sessions import mark_tallies, session_outcomes, sessions_from_tallies, write_sessions
 from pasalista.plans import backfill as backfill_plan
-from pasalista.plans import daily, substitutes
+from pasalista.plans import daily, risk_history, substitutes
 from pasalista.plans import merge as merge_plan
 from pasalista.sources.sinks import VersionedTable
 from pasalista.sources.snapshot import snapshot_tables
 from pasalista.sources.tables import Tables
-from pasalista.sources.workspace import new_run_dir
+from pasalista.sources.workspace import materialize, new_run_dir
 
 PARAMS = RiskParams()
 
@@ -126,6 +126,29 @@ def alert_precision(spark: SparkSession, source_dir: str, start: dt.date = dt.da
     followups = _alert_followups(spark, source_dir, start, end, horizon_days)
     return followup.alert_precision(followups, observed, horizon_days)
 
+
+def slot_risk_history(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2025, 2, 3), end: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The risk tiers of every day of the range, and whether absences or late arrivals followed."""
+    t = _tables(spark, source_dir)
+    scored = risk_history.slot_day_scores(t, new_run_dir(spark, "slot_risk_history"), start, end, PARAMS)
+    following = F.col("fecha").between(F.lit(start + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=7)))
+    return risk_history.slot_risk_history(scored, _sessions(spark, source_dir).where(following), PARAMS)
+
+
+def risk_tier_precision(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2025, 2, 3),
+                        end: dt.date = DEFAULT_AS_OF, records_end: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """Per day and risk message, the share of flagged slots with an absence in the next seven days."""
+    return risk_history.risk_tier_precision(slot_risk_history(spark, source_dir, start, end), records_end)
+
+
+def absence_forecast(spark: SparkSession, source_dir: str, first: dt.date = dt.date(2025, 6, 2), last: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """Each session's chance of absence from what was known before its day, beside the outcome."""
+    t = _tables(spark, source_dir)
+    slots = t.horario.select("id_horario", "id_persona").dropDuplicates(["id_horario"])
+    marks = {"asistencia": t.asistencia, "retardo": t.retardo, "falta": t.falta}
+    return forecast.absence_forecast(materialize(captures.session_states(marks, slots=slots), spark), first, last)
+
+
 def current_term(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, source_dir)
     return terms.current_term(t.periodos, t.contenedor, as_of)
