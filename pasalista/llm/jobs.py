@@ -11,11 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pasalista.llm import (chats, class_lm, decontaminate, licenses, mixing, quality, repeats, simhash, token_files,
+from pasalista.llm import (chats, class_lm, decontaminate, licenses, mixing, pieces, quality, repeats, simhash, token_files,
                            url_rules)
 from pasalista.sources.workspace import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 #: Hosts and paths whose pages are always taken or left, whatever their URLs look like.
 SITE_RULES = (
@@ -30,8 +31,8 @@ def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,3 +88,14 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licenses named in every document, and where."""
     return licenses.scan_licenses(read(spark, sf_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checksums of every document's piece ids and of the text decoded from them, and the
+    longest span of bytes that one piece stands for."""
+    model = tokenizer_file(PIECE_MODEL)
+    found = pieces.encode_pieces(read(spark, sf_dir, "documents"), model)
+    widest = F.array_max(F.zip_with("starts", "ends", lambda start, end: end - start))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(pieces.ids_as_bytes("ids"), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"), widest.alias("widest_piece"))
