@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pasalista.llm import (chats, class_lm, decontaminate, licenses, mixing, pieces, quality, repeats, simhash, token_files,
-                           url_rules)
+from pasalista.llm import (chats, class_lm, decontaminate, filter_orders, licenses, mixing, pieces, quality, repeats, simhash,
+                           token_files, url_rules, whitening)
 from pasalista.sources.workspace import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -91,11 +91,19 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Checksums of every document's piece ids and of the text decoded from them, and the
-    longest span of bytes that one piece stands for."""
+    """Checksums of every document's piece ids and of the text decoded from them."""
     model = tokenizer_file(PIECE_MODEL)
     found = pieces.encode_pieces(read(spark, sf_dir, "documents"), model)
-    widest = F.array_max(F.zip_with("starts", "ends", lambda start, end: end - start))
     return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(pieces.ids_as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"), widest.alias("widest_piece"))
+        F.sha2(pieces.decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the 16 directions of largest variance, without correlation."""
+    return whitening.whiten(read(spark, sf_dir, "embeddings"))
+
+
+def filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes, in every order, per source."""
+    return filter_orders.audit_filters(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))

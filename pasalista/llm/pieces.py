@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 SPACE_MARK = "▁".encode()
 BYTES_AT_ONCE = 1 << 20
+MAX_KNOWN_WORDS, WORDS_AT_ONCE = 400_000, 500
 
 
 def character_map(compiled: bytes) -> dict[bytes, bytes]:
@@ -69,9 +70,11 @@ class Normalizer:
     def _replace(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Apply the character map, always to the longest prefix that it knows."""
         raw = text.encode()
-        data, whole = np.frombuffer(raw, np.uint8), np.arange(len(raw))
+        data, whole = np.frombuffer(raw, np.uint8), np.arange(len(raw), dtype=np.int32)
+        if not self.first:
+            return data, whole, whole + 1
         parts, done, at, byte_at, seen = [], 0, 0, 0, 0
-        while self.first and (match := self.first.search(text, at)):
+        while match := self.first.search(text, at):
             at = match.start()
             key = next((text[at:at + n] for n in range(self.longest[text[at]], 0, -1) if text[at:at + n] in self.rules), None)
             if key is None:
@@ -80,7 +83,7 @@ class Normalizer:
             byte_at += len(text[seen:at].encode())
             seen, end, new = at, byte_at + len(key.encode()), np.frombuffer(self.rules[key], np.uint8)
             parts += [(data[done:byte_at], whole[done:byte_at], whole[done:byte_at] + 1),
-                      (new, np.full(len(new), byte_at), np.full(len(new), end))]
+                      (new, np.full(len(new), byte_at, np.int32), np.full(len(new), end, np.int32))]
             at, seen, byte_at, done = at + len(key), at + len(key), end, end
         parts.append((data[done:], whole[done:], whole[done:] + 1))
         return tuple(map(np.concatenate, zip(*parts)))
@@ -94,16 +97,22 @@ class Normalizer:
                 keep[np.nonzero(~blank)[0][-1] + 1:] = False
             data, starts, ends, blank = data[keep], starts[keep], ends[keep], blank[keep]
         if self.spec.add_dummy_prefix and len(data):
-            data, starts, ends, blank = (np.concatenate([[x], a]) for x, a in ((0x20, data), (0, starts), (0, ends), (True, blank)))
+            data, starts, ends, blank = (np.concatenate([np.array([x], a.dtype), a]) for x, a in (
+                (0x20, data), (0, starts), (0, ends), (True, blank)))
         if self.spec.escape_whitespaces:
             width = np.where(blank, len(SPACE_MARK), 1)
-            return bytes(data.astype(np.uint8)).replace(b" ", SPACE_MARK), np.repeat(starts, width), np.repeat(ends, width)
-        return bytes(data.astype(np.uint8)), starts, ends
+            return data.tobytes().replace(b" ", SPACE_MARK), np.repeat(starts, width), np.repeat(ends, width)
+        return data.tobytes(), starts, ends
 
 
 class PieceEncoder:
     """A piece model with its normalisation done here. Needs a model that writes unknown
-    characters as bytes, so that every piece has a known length."""
+    characters as bytes, so that every piece has a known length.
+
+    Pieces are merged from neighbouring characters. If no piece of the vocabulary has a space
+    mark after another character, nothing is ever merged across the start of a word, and each
+    word with the marks before it has the same pieces in every text. Such words are split once.
+    """
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -117,6 +126,10 @@ class PieceEncoder:
         self.normalize = Normalizer(spec, proto.trainer_spec.treat_whitespace_as_suffix)
         is_byte = sentencepiece_model_pb2.ModelProto.SentencePiece.BYTE
         self.widths = np.array([1 if piece.type == is_byte else len(piece.piece.encode()) for piece in proto.pieces])
+        mark = SPACE_MARK.decode()
+        whole_words = not any(mark in piece.piece.lstrip(mark) for piece in proto.pieces)
+        self.words = re.compile(f"{mark}*[^{mark}]+|{mark}+") if whole_words else re.compile("(?s).+")
+        self.known: dict[str, bytes] = {}
         as_is = proto.normalizer_spec
         as_is.precompiled_charsmap = b""
         as_is.add_dummy_prefix = as_is.remove_extra_whitespaces = as_is.escape_whitespaces = False
@@ -126,12 +139,32 @@ class PieceEncoder:
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of a text's pieces, and where each starts and ends in its UTF-8 bytes."""
         normal, starts, ends = self.normalize(text)
-        ids = np.array(self.splitter.encode(normal.decode()), np.int32)
+        words = self.words.findall(normal.decode())
+        new = list(set(words).difference(self.known))
+        if len(self.known) + len(new) > MAX_KNOWN_WORDS:
+            self.known, new = {}, list(set(words))
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[i:i + WORDS_AT_ONCE])
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
         borders = np.concatenate([[0], np.cumsum(self.widths[ids])]).astype(np.int64)
         if borders[-1] != len(normal):
             raise ValueError("the pieces do not cover the normalised text")
         return ids, starts[borders[:-1]], ends[borders[1:] - 1]
 
+    def _learn(self, words: list[str]) -> None:
+        """Split new words: as one text where each starts with a mark and has more than marks,
+        the others alone."""
+        mark = SPACE_MARK.decode()
+        joined = [word for word in words if word[0] == mark != word[-1]] if len(words) > 1 else []
+        for word in set(words).difference(joined):
+            self.known[word] = np.array(self.splitter.encode(word), np.int32).tobytes()
+        ids = np.array(self.splitter.encode("".join(joined)), np.int32)
+        ends = np.cumsum([len(word.encode()) for word in joined], dtype=np.int64)
+        borders = (4 * (np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1)).tolist()
+        raw = ids.tobytes()
+        for word, start, end in zip(joined, [0, *borders], borders):
+            self.known[word] = raw[start:end]
+
 
 class _Model:
     """A model's bytes, read where the plan is made and sent along with the tasks."""
@@ -208,7 +241,9 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array(model.encoder().whole.decode(lists.to_pylist()), pa.string())
+        ids, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+        decoder = model.encoder().whole
+        return pa.array([decoder.decode(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.string())
 
     return decode(ids)
 
