@@ -105,9 +105,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     good = labels.select(labels[id_col].alias("key"), labels[label_col].cast("int").alias("good")).where(
         "good in (0, 1)").groupBy("key").agg(F.min("good").alias("good"))
-    texts = docs.select(docs[id_col].alias("key"), raw_text(docs[text_col]).alias("raw"))
-    rated = texts.join(good, "key").select("key", "good", measure("raw").alias("found"))
-    rated = materialize(rated.select("key", "good", "found.base_failed", "found.shares").where("not base_failed"), spark)
+    # Texts are measured where they are read, so that only their counts meet the ratings.
+    measured = docs.select(docs[id_col].alias("key"), measure(raw_text(docs[text_col])).alias("found"))
+    measured = measured.select("key", "found.base_failed", "found.shares").where("not base_failed")
+    rated = materialize(measured.join(good, "key").select("key", "good", "shares"), spark)
     sample = rated.orderBy(F.xxhash64("key"), "key").limit(trees * rows_per_tree).select("good", "shares").collect()
     rows = np.array([row.shares for row in sample], float).reshape(-1, len(SHARES))
     good_rows = rows[np.array([row.good for row in sample], int) == 1]
