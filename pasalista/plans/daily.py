@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pasalista.config import DEFAULT_AS_OF, RiskParams
+from pasalista.functions.rates import count_when
 from pasalista.operators import facts as facts_ops
 from pasalista.operators import messages, model, stats, streaks, terms
 from pasalista.sources.sinks import PublishedTable, VersionedTable
@@ -111,6 +112,27 @@ def tier_messages(spark: SparkSession, state: RecentState, forest: ForestRun, as
     return model.risk_tiers(scores, params)
 
 
+def _publish(t: Tables, store: PublishedTable, rejects: VersionedTable | None, as_of: dt.date, params: RiskParams) -> DataFrame:
+    """Compute all messages of ``as_of``, replace the table by those whose slot has a school and
+    write the others to ``rejects``. Returns one row with what was found and published."""
+    spark = t.spark
+    state = recent_state(t, as_of, params, persist=True)
+    require_checks(t, state, as_of)
+    alerts = streak_messages(t, state, params).select("id_persona", "id_horario", "resultado_prediccion")
+    forest = train_forest(state, params, persist_spark=spark)
+    tiers = tier_messages(spark, state, forest, as_of, params).select("id_persona", "id_horario", "resultado_prediccion")
+    found = alerts.withColumn("kind", F.lit("alerts")).unionByName(tiers.withColumn("kind", F.lit("tiers")))
+    status = materialize(messages.with_school_status(found, t.horario), spark)
+    if rejects is not None:
+        rejects.replace(messages.rejects(status))
+    store.replace(stamp(messages.publishable(status), as_of))
+    counts = [count_when((F.col("kind") == kind) & condition).alias(f"{kind}_{name}")
+              for kind in ("alerts", "tiers") for name, condition in (
+                  ("found", F.lit(True)), ("published", F.col("reason").isNull()), ("rejected", F.col("reason").isNotNull()))]
+    candidates = stats.risk_candidates(state.stats, params.min_rate).count()
+    return status.agg(*counts).withColumn("candidates", F.lit(candidates).cast("bigint"))
+
+
 def daily_predictions(
     t: Tables,
     store: PublishedTable,
@@ -124,21 +146,33 @@ def daily_predictions(
     The forest is fitted in every run. Messages of slots without a school go to
     ``rejects``. Returns the published table as read back.
     """
-    spark = t.spark
-    state = recent_state(t, as_of, params, persist=True)
-    require_checks(t, state, as_of)
-    alerts = streak_messages(t, state, params).select("id_persona", "id_horario", "resultado_prediccion")
-    forest = train_forest(state, params, persist_spark=spark)
-    tiers = tier_messages(spark, state, forest, as_of, params).select(
-        "id_persona", "id_horario", "resultado_prediccion"
-    )
-    status = materialize(messages.with_school_status(alerts.unionByName(tiers), t.horario), spark)
-    if rejects is not None:
-        rejects.replace(messages.rejects(status))
-    store.replace(stamp(messages.publishable(status), as_of))
+    _publish(t, store, rejects, as_of, params)
     return store.read()
 
 
+def _rows(store: PublishedTable) -> int:
+    """Rows of a published table, 0 before anything was published."""
+    try:
+        return store.read().count()
+    except FileNotFoundError:
+        return 0
+
+
+def daily_run_report(
+    t: Tables, store: PublishedTable, rejects: VersionedTable | None = None, as_of: dt.date = DEFAULT_AS_OF,
+    params: RiskParams = RiskParams(),
+) -> DataFrame:
+    """Run the whole job like :func:`daily_predictions` and return one row about the run: the
+    rows of the table before and after, the candidates scored, and how many alerts and risk
+    tiers were found, published and rejected."""
+    before = _rows(store)
+    found = _publish(t, store, rejects, as_of, params)
+    long = lambda n: F.lit(n).cast("bigint")
+    return found.select(
+        F.lit(as_of).alias("as_of"), long(before).alias("rows_before"), "alerts_found", "alerts_published", "alerts_rejected",
+        "candidates", "tiers_found", "tiers_published", "tiers_rejected", long(_rows(store)).alias("rows_after"))
+
+
 def recent_streak_alerts(
     t: Tables, store: PublishedTable, as_of: dt.date = DEFAULT_AS_OF, params: RiskParams = RiskParams()
 ) -> DataFrame:

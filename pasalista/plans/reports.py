@@ -41,11 +41,15 @@ def _seeded_store(t: Tables, job: str) -> VersionedTable:
 
 def daily_absence_predictions(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, source_dir)
-    root = new_run_dir(spark, "daily_predictions")
-    store = VersionedTable(spark, f"{root}/predicciones")
-    store.replace(t.predicciones)
-    rejects = VersionedTable(spark, f"{root}/rejects")
-    return daily.daily_predictions(t, store, rejects, as_of, PARAMS)
+    rejects = VersionedTable(spark, f"{new_run_dir(spark, 'rejects')}/rejects")
+    return daily.daily_predictions(t, _seeded_store(t, "daily_predictions"), rejects, as_of, PARAMS)
+
+
+def daily_job_run(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run the daily job over the current predictions and report what it found and published."""
+    t = _tables(spark, source_dir)
+    rejects = VersionedTable(spark, f"{new_run_dir(spark, 'rejects')}/rejects")
+    return daily.daily_run_report(t, _seeded_store(t, "daily_job_run"), rejects, as_of, PARAMS)
 
 
 def recent_streak_alerts(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
