@@ -92,11 +92,7 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Checksums of every document's piece ids and of the text decoded from them."""
-    model = tokenizer_file(PIECE_MODEL)
-    found = pieces.encode_pieces(read(spark, sf_dir, "documents"), model)
-    return found.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(pieces.ids_as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+    return pieces.piece_checksums(read(spark, sf_dir, "documents"), tokenizer_file(PIECE_MODEL))
 
 
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

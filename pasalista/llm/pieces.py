@@ -15,13 +15,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACE_MARK = "▁".encode()
 BYTES_AT_ONCE = 1 << 20
-MAX_KNOWN_WORDS, WORDS_AT_ONCE = 400_000, 500
+MAX_KNOWN_WORDS, WORDS_AT_ONCE = 300_000, 500
 
 
 def character_map(compiled: bytes) -> dict[bytes, bytes]:
@@ -190,16 +191,33 @@ def _encoder_of(model: _Model) -> PieceEncoder:
     return PieceEncoder(model.data)
 
 
-def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Rows to handle at once: about BYTES_AT_ONCE characters, or one longer text."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > BYTES_AT_ONCE:
-            yield start, i
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows to handle at once: about BYTES_AT_ONCE bytes of text, or one longer text."""
+    sizes, start, size = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist(), 0, 0
+    for i, length in enumerate(sizes):
+        if size and size + length > BYTES_AT_ONCE:
+            yield batch.slice(start, i - start)
             start, size = i, 0
-        size += len(text)
-    if texts:
-        yield start, len(texts)
+        size += length
+    if sizes:
+        yield batch.slice(start)
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: PieceEncoder, add_begin: bool, add_end: bool) -> Iterator[pa.RecordBatch]:
+    """(id, ids, starts, ends) of batches of (id, text)."""
+    begin = [encoder.whole.bos_id()] if add_begin else []
+    end = [encoder.whole.eos_id()] if add_end else []
+    for part in (part for batch in batches for part in _slices(batch)):
+        columns, counts = [[], [], []], [0]
+        for text in part.column(1).to_pylist():
+            text = text or ""
+            found, last = encoder.encode(text), [len(text.encode())] * len(end)
+            outer = ((begin, end), ([0] * len(begin), last), ([0] * len(begin), last))
+            for column, (before, after), values in zip(columns, outer, found):
+                column += [before, values, after]
+            counts.append(counts[-1] + len(begin) + len(found[0]) + len(end))
+        lists = [pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(np.concatenate(c).astype(np.int32))) for c in columns]
+        yield pa.RecordBatch.from_arrays([part.column(0), *lists], names=[part.schema.names[0], "ids", "starts", "ends"])
 
 
 def encode_pieces(docs: DataFrame, model_file: str, add_begin: bool = True, add_end: bool = True,
@@ -215,24 +233,15 @@ def encode_pieces(docs: DataFrame, model_file: str, add_begin: bool = True, add_
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType)] + [
         T.StructField(name, T.ArrayType(T.IntegerType(), False)) for name in ("ids", "starts", "ends")])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = model.encoder()
-        begin = [encoder.whole.bos_id()] if add_begin else []
-        end = [encoder.whole.eos_id()] if add_end else []
-        for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for low, high in _slices(texts):
-                columns, counts = [[], [], []], [0]
-                for text in texts[low:high]:
-                    found, last = encoder.encode(text), [len(text.encode())] * len(end)
-                    outer = ((begin, end), ([0] * len(begin), last), ([0] * len(begin), last))
-                    for column, (before, after), values in zip(columns, outer, found):
-                        column += [before, values, after]
-                    counts.append(counts[-1] + len(begin) + len(found[0]) + len(end))
-                lists = [pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(np.concatenate(c).astype(np.int32))) for c in columns]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), *lists], names=schema.names)
+    return docs.select(docs[id_col], docs[text_col]).mapInArrow(
+        lambda batches: _encoded(batches, model.encoder(), add_begin, add_end), schema)
 
-    return docs.select(docs[id_col], docs[text_col]).mapInArrow(run, schema)
+
+def _decoded(lists: pa.ListArray, encoder: PieceEncoder) -> Iterator[tuple[np.ndarray, str]]:
+    """The ids of each row and the text that the model makes of them."""
+    ids, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+    for start, end in zip(offsets, offsets[1:]):
+        yield ids[start:end], encoder.whole.decode(ids[start:end].tolist())
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:
@@ -241,15 +250,27 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def decode(lists: pa.Array) -> pa.Array:
-        ids, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
-        decoder = model.encoder().whole
-        return pa.array([decoder.decode(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.string())
+        return pa.array([text for _, text in _decoded(lists, model.encoder())], pa.string())
 
     return decode(ids)
 
 
-@F.arrow_udf(T.BinaryType())
-def ids_as_bytes(lists: pa.Array) -> pa.Array:
-    """Ids as little-endian unsigned 32-bit integers, one after the other."""
-    values, offsets = lists.values.to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_pylist()
-    return pa.array([values[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
+def piece_checksums(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_tokens, ids_sha256, decoded_sha256) of what ``encode_pieces`` gives for each row.
+
+    The first checksum is of the ids as little-endian unsigned 32-bit integers, the second of
+    the UTF-8 text decoded from them. Both are taken in the task that encodes, so that no
+    ids travel."""
+    model = _Model(model_file)
+    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType)]).add("n_tokens", "long").add(
+        "ids_sha256", "string").add("decoded_sha256", "string")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, sha256 = model.encoder(), hashlib.sha256
+        for part in _encoded(batches, encoder, True, True):
+            rows = [(len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), sha256(text.encode()).hexdigest())
+                    for ids, text in _decoded(part.column(1), encoder)]
+            kinds = (pa.int64(), pa.string(), pa.string())
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*rows), kinds)], names=schema.names)
+
+    return docs.select(docs[id_col], docs[text_col]).mapInArrow(run, schema)

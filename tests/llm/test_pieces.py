@@ -1,7 +1,9 @@
 """Pieces against the piece library itself, on texts made up for the test."""
 
+import hashlib
 import os
 import random
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -19,14 +21,13 @@ def test_ids_spans_and_texts_equal_the_library(spark, make_docs):
     library = SentencePieceProcessor(model_file=MODEL)
     docs = make_docs([(i, text) for i, text in enumerate(ODD)] + [(3, "again"), (None, "no id")]).withColumn("ids", F.lit(7))
     encoded = pieces.encode_pieces(docs, MODEL)
-    rows = encoded.select("*", pieces.decode_pieces(F.col("ids"), MODEL).alias("text"), pieces.ids_as_bytes("ids").alias("raw")).collect()
+    rows = encoded.select("*", pieces.decode_pieces(F.col("ids"), MODEL).alias("text")).collect()
     assert len(rows) == len(ODD) + 2
     texts = {i: [text or ""] for i, text in enumerate(ODD)} | {None: ["no id"]}
     texts[3].append("again")
     for row in rows:
         text = next(t for t in texts[row.doc_id] if library.encode(t, add_bos=True, add_eos=True) == row.ids)
         assert row.text == library.decode(row.ids)
-        assert row.raw == b"".join(i.to_bytes(4, "little") for i in row.ids)
         raw = text.encode()
         spans = list(zip(row.starts, row.ends))
         assert b"".join(raw[a:b] for a, b in spans) == raw and spans[0] == (0, 0) and spans[-1] == (len(raw), len(raw))
@@ -35,7 +36,14 @@ def test_ids_spans_and_texts_equal_the_library(spark, make_docs):
                 assert library.id_to_piece(i).replace("▁", " ").lstrip(" ") == raw[a:b].decode().replace("▁", " ").lstrip(" ")
 
 
+    sha256 = lambda raw: hashlib.sha256(raw).hexdigest()
+    checksums = Counter(map(tuple, pieces.piece_checksums(docs, MODEL).collect()))
+    assert checksums == Counter((row.doc_id, len(row.ids), sha256(b"".join(i.to_bytes(4, "little") for i in row.ids)),
+                                 sha256(row.text.encode())) for row in rows)
+
+
 def test_empty_table(make_docs):
+    assert pieces.piece_checksums(make_docs([(1, "a")]).limit(0), MODEL).count() == 0
     assert pieces.encode_pieces(make_docs([(1, "a")]).limit(0), MODEL).count() == 0
 
 
