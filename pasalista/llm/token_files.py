@@ -15,6 +15,7 @@ which only takes one small row per file on the driver.
 from __future__ import annotations
 
 import os
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -81,8 +82,10 @@ class WordEncoder:
 
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:
-        """A word and the full stop or comma after its last letter."""
-        core, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else (word, "")
+        """A word and the full stop or comma after its last letter. Letters that normalising or
+        lower-casing turns into a letter and a mark keep what follows them."""
+        ends = word[-1:] in (".", ",") and unicodedata.normalize("NFC", word[:-1]).lower()[-1:].isalpha()
+        core, mark = (word[:-1], word[-1]) if ends else (word, "")
         return (core.lower() if core.isascii() and core.isalpha() else core), mark
 
     def _learn_letters(self, words: list[str]) -> None:

@@ -32,3 +32,7 @@ def test_built_rows(spark, make_docs):
     check(spark, make_docs([(5, None), (3, ""), (None, "no id"), (3, "It's  Don't\tDON'T"), (3, "It's  Don't\tDON'T"), (9, "a.b, c.. 12.5"),
                             (2, "Éa é x y ß İ ñ. 日本 <|endoftext|> x"), (8, "naïve." * 3000), (-4, "'s 's. x's,y")]))
     check(spark, make_docs([]))
+
+
+def test_letters_that_become_a_letter_and_a_mark(spark, make_docs):
+    check(spark, make_docs([(1, "KADIKÖYİ, x"), (2, "प\u095c, प\u095c. x"), (3, "\u0958, İ. e\u0301, x")]))
