@@ -48,7 +48,8 @@ def render_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
 
     Turns follow their number, then role and text; repeated rows count once. A null role is
     "user", a null text empty. Nothing says that turns without an id belong together, so each is
-    a conversation of its own, which yields to any equal one with an id. Marker strings inside a text are broken up, so no text can forge a turn.
+    a conversation of its own, which yields to any equal one with an id. Marker strings inside a
+    role or text are broken up, so neither can forge a turn. Texts of any length stay whole.
     """
     rows = turns.select(
         turns[conv_col].alias("id"), turns[turn_col].alias("turn"),
@@ -61,6 +62,6 @@ def render_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     ordered = F.array_sort(F.collect_set(F.struct("turn", "role", "text")))
     safe = lambda text: F.replace(text, F.lit("<|"), F.lit("< |"))
     rendered = F.transform("turns", lambda turn: F.concat(
-        F.lit(TURN_START), turn["role"], F.lit("\n"), safe(turn["text"]), F.lit(f"{TURN_END}\n")))
+        F.lit(TURN_START), safe(turn["role"]), F.lit("\n"), safe(turn["text"]), F.lit(f"{TURN_END}\n")))
     return whole.groupBy("conv").agg(ordered.alias("turns")).select(
         F.col("conv.id").alias(conv_col), F.size("turns").alias("n_turns"), F.array_join(rendered, "").alias("rendered"))

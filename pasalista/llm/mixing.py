@@ -20,6 +20,7 @@ from pasalista.sources.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_BLOCKS = 256
+ADDED_COLUMNS = ("mix_tokens", "mix_weight", "mix_copy", "mix_place")
 
 
 @dataclass(frozen=True)
@@ -82,18 +83,23 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 max_passes: float = 1.5, target_entropy: float | None = None, seed: int = 11) -> DataFrame:
     """The documents as often as the mixture wants them, with all their columns and four more:
     ``mix_tokens`` (words, at least one a document), ``mix_weight`` (of the source), ``mix_copy``
-    (from 0) and ``mix_place``. Columns of these names in ``docs`` are replaced.
+    (from 0) and ``mix_place``. Columns of these four names in ``docs`` are replaced.
 
     Sorting by ``mix_place``, from 0 to 1, gives a stream that has every source at its weight
-    throughout. Rows with a null source are one source more. Repeated rows are all used and
-    share their places. Sources may have any size; there may be some thousands of them.
+    throughout. Rows with a null source are one source more. Repeated rows are all used and have
+    places of their own, so a part of a pass takes a part of them. A null or empty text counts as
+    one word, a text of any length is used whole. Sources may have any size; one row for each is
+    read to choose the mixture.
     """
-    spark, columns = docs.sparkSession, [name for name in docs.columns if not name.startswith("mix_")]
-    tokens = F.greatest(F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(WORD)), F.lit(1)).cast("long")
-    rows = docs.select(*columns, tokens.alias("mix_tokens"),
-                       (_random(seed, id_col, text_col) * SOURCE_BLOCKS).alias("mix_spot"))
-    rows = rows.withColumn("mix_block", F.floor("mix_spot"))
-    blocks = materialize(rows.groupBy(F.col(source_col).alias("mix_source"), F.col("mix_block").alias("mix_at")).agg(
+    spark = docs.sparkSession
+    kept = {name: f"given_{i}" for i, name in enumerate(docs.columns) if name.lower() not in ADDED_COLUMNS}
+    tokens = F.greatest(F.regexp_count(F.coalesce(docs[text_col], F.lit("")), F.lit(WORD)), F.lit(1)).cast("long")
+    content = docs[id_col], docs[text_col]
+    # The block depends on the row alone; within it, the row's number keeps equal rows apart.
+    rows = docs.select(*(docs[name].alias(given) for name, given in kept.items()), docs[source_col].alias("from_source"),
+                       tokens.alias("mix_tokens"), F.floor(_random(seed, *content) * SOURCE_BLOCKS).alias("mix_block"),
+                       _random(seed + 1, *content, F.monotonically_increasing_id()).alias("mix_within"))
+    blocks = materialize(rows.groupBy(F.col("from_source").alias("mix_source"), F.col("mix_block").alias("mix_at")).agg(
         F.sum("mix_tokens").alias("mix_size")), spark)
     totals = blocks.groupBy("mix_source").agg(F.sum("mix_size").alias("total")).orderBy("mix_source").collect()
     mixture = choose_mixture(np.array([row.total for row in totals], float), max_passes, target_entropy)
@@ -108,9 +114,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     passes = blocks.join(plan, F.col("mix_source").eqNullSafe(F.col("source"))).drop("source").withColumn(
         "mix_copy", F.explode(F.sequence(F.lit(0), F.ceil("mix_passes").cast("int") - 1))).withColumn(
         "mix_start", F.coalesce(F.sum("mix_size").over(before), F.lit(0)))
-    place = F.col("mix_copy") + (
-        F.col("mix_start") + (F.col("mix_spot") - F.col("mix_block")) * F.col("mix_size")) / F.col("mix_total")
-    copies = rows.join(F.broadcast(passes), F.col(source_col).eqNullSafe(F.col("mix_source"))
+    place = F.col("mix_copy") + (F.col("mix_start") + F.col("mix_within") * F.col("mix_size")) / F.col("mix_total")
+    # Stored, the passes have a known size, by which Spark decides whether every task can hold them.
+    copies = rows.join(materialize(passes, spark), F.col("from_source").eqNullSafe(F.col("mix_source"))
                        & (F.col("mix_block") == F.col("mix_at")))
     return copies.where((F.col("mix_copy") < F.floor("mix_passes")) | (place < F.col("mix_passes"))).select(
-        *columns, "mix_tokens", "mix_weight", "mix_copy", (place / F.col("mix_passes")).alias("mix_place"))
+        *(F.col(given).alias(name) for name, given in kept.items()), "mix_tokens", "mix_weight", "mix_copy", (place / F.col("mix_passes")).alias("mix_place"))
