@@ -21,15 +21,17 @@ from pasalista.sources.workspace import materialize
 SEEDS = ("1111111", "110101101", "1011001101", "1101000111", "1110010101", "1111101")
 SHORT_SEEDS = ("1111", "11011")  # for items of fewer words than a window
 WINDOW = 13
-LEAST_WORDS = 7  # of an item
+WHOLE_WORDS = 6  # items of up to so many words match only word for word, by a seed of their length
+WHOLE_SEEDS = tuple("1" * n for n in range(1, WHOLE_WORDS + 1))
 SAME_SHARE = 0.8
 FILTER_BITS = 27
 KNOWN_WORDS = 500_000
 
-_SEED_POSITIONS = {seed: np.flatnonzero(np.frombuffer(seed.encode(), np.uint8) == ord("1")) for seed in SEEDS + SHORT_SEEDS}
+_SEED_POSITIONS = {seed: np.flatnonzero(np.frombuffer(seed.encode(), np.uint8) == ord("1"))
+                   for seed in SEEDS + SHORT_SEEDS + WHOLE_SEEDS}
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 2**64) for i in range(max(map(len, _SEED_POSITIONS.values())))], np.uint64)
-_MARGIN = WINDOW - min(map(len, _SEED_POSITIONS))
-_AROUND = 2 * _MARGIN + min(map(len, _SEED_POSITIONS))
+_MARGIN = WINDOW - min(map(len, SEEDS + SHORT_SEEDS))
+_AROUND = 2 * _MARGIN + min(map(len, SEEDS + SHORT_SEEDS))
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -38,11 +40,11 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def seeds_of_item(n_words: int) -> tuple[str, ...]:
-    return SEEDS if n_words >= WINDOW else SHORT_SEEDS if n_words >= LEAST_WORDS else ()
+    return SEEDS if n_words >= WINDOW else SHORT_SEEDS if n_words > WHOLE_WORDS else WHOLE_SEEDS[n_words - 1:n_words]
 
 
-def seed_hashes(words: np.ndarray, seeds: tuple[str, ...]) -> Iterator[np.ndarray]:
-    """Per seed, the hash at each place where it fits into the word hashes."""
+def seed_hashes(words: np.ndarray, seeds: tuple[str, ...]) -> Iterator[tuple[str, np.ndarray]]:
+    """Each seed with its hash at each place where it fits into the word hashes."""
     by_rank = words * _FACTORS[:, None]  # a word counts differently at each place of a seed
     for number, (seed, positions) in enumerate(_SEED_POSITIONS.items()):
         if seed not in seeds:
@@ -51,7 +53,7 @@ def seed_hashes(words: np.ndarray, seeds: tuple[str, ...]) -> Iterator[np.ndarra
         found = np.full(places, number + 1, np.uint64)
         for scaled, position in zip(by_rank, positions):
             found += scaled[position:position + places]
-        yield _mixed(found)
+        yield seed, _mixed(found)
 
 
 def seed_rows(texts: DataFrame, allowed: np.ndarray | None = None, seeds: tuple[str, ...] | None = None) -> DataFrame:
@@ -73,8 +75,11 @@ def seed_rows(texts: DataFrame, allowed: np.ndarray | None = None, seeds: tuple[
                 numbers = known.of(raw.as_py().translate(LETTERS_AND_DIGITS).split())
                 words = np.asarray(known.hashes)[numbers]
                 padded = np.concatenate([np.zeros(_MARGIN, np.uint64), words, np.zeros(_AROUND, np.uint64)])
-                for found in seed_hashes(words, seeds_of_item(len(words)) if seeds is None else seeds):
+                wanted = seeds_of_item(len(words)) if seeds is None else seeds
+                for seed, found in seed_hashes(words, wanted):
                     at = np.arange(len(found)) if table is None else np.flatnonzero(_is_set(table.value, found))
+                    if seed in WHOLE_SEEDS and seed not in SHORT_SEEDS:  # the first place says it all
+                        at = at[np.unique(found[at], return_index=True)[1]]
                     if len(at):
                         keys.append(np.full(len(at), row))
                         hashes.append(found[at])
@@ -115,13 +120,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower case. A passage
     counts when, of WINDOW words in a row, at least SAME_SHARE stand at the same places in
     document and item; of shorter items, all words are the window. ``same_words`` is the most
-    equal words in one window. Items of fewer than LEAST_WORDS words say too little and match
-    nothing, nor do null or empty texts. One row for each pair of ids; rows that share an id
-    count as one document, and null ids as one id.
+    equal words in one window. Items of up to WHOLE_WORDS words must stand in the document word
+    for word. Items or documents without a word match nothing, as do null texts. One row for each
+    pair of ids; rows that share an id count as one document, and null ids as one id. Texts are
+    read whole, however long; an empty table on either side gives no rows.
     """
     items = materialize(seed_rows(raw_texts(benchmark, item_id_col, item_text_col)), docs.sparkSession)
-    any_short = not items.where(F.size(F.array_remove("around", F.lit(0).cast("long"))) < WINDOW).isEmpty()
-    hits = seed_rows(raw_texts(docs, id_col, text_col), bit_table(items), SEEDS + SHORT_SEEDS if any_short else SEEDS)
+    words = F.least(F.size(F.array_remove("around", F.lit(0).cast("long"))), F.lit(WINDOW)).alias("words")
+    seeds = tuple({seed for row in items.select(words).distinct().collect() for seed in seeds_of_item(row.words)})
+    hits = seed_rows(raw_texts(docs, id_col, text_col), bit_table(items), seeds)
     tests = items.select("seed", F.col("key").alias("item"), F.col("around").alias("expected"))
     kinds = [f"`{name}` {frame.schema['key'].dataType.simpleString()}" for name, frame in (("key", hits), ("item", items))]
 

@@ -7,7 +7,7 @@
 * ``*.offsets``: signed 64-bit start of each document in the whole corpus, then the end;
 * ``*.docs``: signed 64-bit document ids (``NULL_ID`` for a null id).
 
-The files follow each other in ascending order of document id. Tasks write their own
+The files follow each other in ascending order of document id, unless told otherwise. Tasks write their own
 files first; the start of each file in the corpus is the sum of the sizes before it,
 which only takes one small row per file on the driver.
 """
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pasalista.sources.workspace import materialize
@@ -124,9 +124,11 @@ def vocabulary_dtype(tokenizer_file: str, end_id: int) -> str:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2,
-                      id_col: str = "doc_id", text_col: str = "text") -> TokenFiles:
+                      id_col: str = "doc_id", text_col: str = "text", order: Column | None = None) -> TokenFiles:
     """Encode every text, append ``end_id`` and write the files described above to ``folder``.
 
+    Documents are in ascending order of their ids, or of ``order``.
+
     A null or empty text is its end id alone; a null id sorts first; rows that share an
     id are all written, ordered by text. Other columns are ignored. An empty table gives
     no files. ``folder`` must be one that all executors share. A task that runs again
@@ -164,8 +166,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             })
 
     _open_folder(folder)[0].create_dir(_open_folder(folder)[1], recursive=True)
-    rows = docs.select(docs[id_col].cast("long").alias("key"), docs[text_col].alias("words"))
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "words")
+    rows = docs.select(docs[id_col].cast("long").alias("key"), docs[text_col].alias("words"),
+                       *([] if order is None else [order.alias("place")]))
+    by = "key" if order is None else "place"
+    ordered = rows.repartitionByRange(by).sortWithinPartitions(by, "words")
     written = materialize(ordered.mapInArrow(write, _PARTS), spark).orderBy("part").collect()
     starts = np.cumsum([0] + [r.n_tokens for r in written])
     files = TokenFiles(folder, dtype, tuple(

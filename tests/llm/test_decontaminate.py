@@ -27,7 +27,7 @@ def test_exact_and_edited_passages(spark, make_docs):
         (3, " ".join(w.upper() + "," for w in items[1])),
         (4, " ".join(fill() + items[2])),
         (5, " ".join(items[3] + fill())),
-        (6, " ".join(fill() + items[4] + fill())),  # too short an item to tell
+        (6, " ".join(fill() + items[4] + fill())),  # a short item, word for word
         (7, " ".join(fill() + items[0][5:14] + fill())),  # nine words of a long item
         (8, " ".join(fill())), (9, None), (10, ""), (None, " ".join(items[1])), (1, "again"),
         (11, " ".join(items[0][10:30] + fill() + items[1])),
@@ -36,7 +36,7 @@ def test_exact_and_edited_passages(spark, make_docs):
         [(i, " ".join(words), "x") for i, words in enumerate(items)] + [(90, None, "x"), (91, "", "x"), (1, " ".join(items[1]), "x")],
         "item_id long, text string, source string")
     assert found(make_docs(rows), table) == {
-        (1, 0), (2, 0), (3, 1), (4, 2), (5, 3), (None, 1), (11, 0), (11, 1)}
+        (1, 0), (2, 0), (3, 1), (4, 2), (5, 3), (6, 4), (None, 1), (11, 0), (11, 1)}
 
 
 def test_any_allowed_replacement_leaves_a_seed_whole():
@@ -55,6 +55,50 @@ def test_short_items_with_replaced_words(spark, make_docs):
     assert found(make_docs(rows), table) == {(key, key // 100) for key, _ in rows}
 
 
+def test_shortest_items_stand_word_for_word(spark, make_docs):
+    table = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Tell me why"), (3, "zymurgy"), (4, "one two three four")],
+                                  "item_id long, text string")
+    rows = [(1, "He asked: what is the capital of france, and left."), (2, "what is the capital of spain"),
+            (3, "Zymurgy! " * 3), (4, "tell me, why"), (5, "tell why me"), (6, "one two three for four"), (7, "zero one two three four"),
+            (8, "what was the capital of france"), (9, "the capital of france")]
+    assert found(make_docs(rows), table) == {(1, 1), (3, 3), (4, 2), (7, 4)}
+
+
+def plain_overlaps(docs, items):
+    """Most equal words of any pair of windows, every document against every item."""
+    words = lambda text: "".join(c.lower() if ord(c) > 127 or c.isalnum() else " " for c in text or "").split()
+    result = {}
+    for doc, text in docs:
+        for item, passage in items:
+            here, there = words(text), words(passage)
+            n = min(13, len(there))
+            share = SAME_SHARE if len(there) > 6 else 1
+            same = [sum(a == b for a, b in zip(here[i:i + n], there[j:j + n]))
+                    for i in range(len(here) - n + 1) for j in range(len(there) - n + 1)]
+            if n and same and max(same) >= share * n:
+                result[doc, item] = max(same)
+    return result
+
+
+def test_equals_a_plain_version(spark, make_docs):
+    rng = random.Random(8)
+    items = [(i, " ".join(sentence(rng, rng.choice((3, 6, 8, 12, 13, 14, 30))))) for i in range(25)]
+    docs = [(0, "x"), (1, None)]
+    for i in range(2, 90):
+        text = sentence(rng, 30)
+        for _, passage in rng.sample(items, 2):
+            words = passage.split()[rng.randrange(3):]
+            words = [w if rng.random() > 0.12 else "other" for w in words]
+            text += words + sentence(rng, rng.randrange(12))
+        docs.append((i, " ".join(text)))
+    docs.append((500, docs[5][1] + " filler" * 30_000))  # a long text
+    expected = plain_overlaps(docs[:-1], items)
+    expected |= {(500, item): same for (doc, item), same in expected.items() if doc == 5}
+    table = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.same_words for r in benchmark_overlaps(make_docs(docs), table).collect()}
+    assert len(expected) > 60 and got == expected
+
+
 def test_empty_tables(spark, make_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert found(make_docs([(1, "some words")]), none) == set()

@@ -36,3 +36,11 @@ def test_built_rows(spark, make_docs):
 
 def test_letters_that_become_a_letter_and_a_mark(spark, make_docs):
     check(spark, make_docs([(1, "KADIKÖYİ, x"), (2, "प\u095c, प\u095c. x"), (3, "\u0958, İ. e\u0301, x")]))
+
+
+def test_a_given_order(spark, make_docs):
+    docs = make_docs([(i, "word " * i) for i in range(40)])
+    files = token_files.write_token_files(
+        docs, new_run_dir(spark, "test"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order=-docs["doc_id"])
+    found = sorted(token_files.document_digests(spark, files).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == list(range(39, -1, -1))
