@@ -2,6 +2,10 @@
 
 STAGES names the steps in order. Each takes the session, the documents its predecessor kept
 and the folder of source tables; its result is written and read again before the next.
+
+Null and empty texts are judged like any other, texts of any length whole. Rows may repeat, share
+an id or have none; columns besides those of ``documents`` may have any name and stay until the
+last stage. A table without rows gives no rows.
 """
 
 from __future__ import annotations
@@ -13,9 +17,9 @@ from pasalista.llm import decontaminate, jobs, mixing, quality, simhash, token_f
 from pasalista.sources.workspace import materialize, new_run_dir
 
 
-def row_key() -> Column:
+def row_key(docs: DataFrame) -> Column:
     """Tells rows apart that share an id or have none; equal rows have equal keys."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,18 +30,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = simhash.simhash_groups(docs.select(row_key().alias("doc_id"), "text"))
+    groups = simhash.simhash_groups(docs.select(row_key(docs).alias("doc_id"), "text"))
     first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("first")).distinct()
-    kept = docs.withColumn("row_key", row_key()).join(first, F.col("row_key") == F.col("first"), "left_semi")
-    return kept.dropDuplicates(["row_key"]).select(*docs.columns)
+    return docs.join(first, row_key(docs) == first["first"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def keep_benchmarks_out(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     found = decontaminate.benchmark_overlaps(
-        docs.select(row_key().alias("doc_id"), "text"), jobs.read(spark, sf_dir, "benchmark"))
+        docs.select(row_key(docs).alias("doc_id"), "text"), jobs.read(spark, sf_dir, "benchmark"))
     leaked = found.select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, row_key() == F.col("leaked"), "left_anti")
+    return docs.join(leaked, row_key(docs) == leaked["leaked"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +49,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token-id files and return each document's place in them and its checksum."""
-    files = token_files.write_token_files(docs, new_run_dir(spark, "corpus"), jobs.tokenizer_file())
+    """Write the token-id files in a random order, in which sources and copies are spread evenly,
+    and return each document's place in them and its checksum."""
+    order = F.xxhash64(docs["doc_id"], F.monotonically_increasing_id())
+    files = token_files.write_token_files(docs, new_run_dir(spark, "corpus"), jobs.tokenizer_file(), order=order)
     return token_files.document_digests(spark, files)
 
 
