@@ -3,8 +3,9 @@
 Every window of WINDOW bytes is assigned to the least hash of the short grams inside it, so
 equal windows always have equal hashes. Neighbouring windows with the same hash form a
 segment. Hashes found in one document alone cannot repeat and are dropped at once. For the
-others, distinct segments meet at their hash; where they differ, their suffixes are merged as
-Burrows-Wheeler transforms, whose repeated intervals tell which windows they share. A hash with
+others, distinct segments meet at their hash. Two that share a window have SIDE equal bytes
+around the gram; those that do are merged as Burrows-Wheeler transforms of their suffixes, whose
+repeated intervals tell which windows they share. A hash with
 more segments than one task should hold has them compared window by window instead.
 """
 
@@ -25,6 +26,8 @@ from pasalista.sources.workspace import materialize
 
 WINDOW = 50
 GRAM = 16
+SIDE = GRAM + (WINDOW - GRAM) // 2  # a window holds its gram with at least this much on one side
+SEGMENTS_AT_ONCE = 10_000
 MAX_WINDOWS = 64  # of a segment: their flags fit one long
 SHARD_STRINGS = 2_000
 GROUP_STRINGS = 8_000
@@ -33,16 +36,21 @@ NO_ID = -(2**63)
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
-def segments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first window, end of windows) of each segment of a text."""
-    if len(raw) < WINDOW:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+def gram_hashes(raw: bytes) -> np.ndarray:
+    """The hash of the GRAM bytes from each place of a text of at least that length."""
     hashes, size = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1), 1
     for factor in _FACTORS:  # the hash of a gram from those of its halves
         hashes = hashes[:-size] * factor + (hashes[size:] ^ (hashes[size:] >> np.uint64(31)))
         size *= 2
     hashes ^= hashes >> np.uint64(29)
-    hashes *= _FACTORS[0]
+    return hashes * _FACTORS[0]
+
+
+def segments(raw: bytes, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first window, end of windows) of each segment of a text with these gram hashes."""
+    if len(raw) < WINDOW:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    hashes = gram_hashes(raw) if hashes is None else hashes
     least, size, grams = hashes, 1, WINDOW - GRAM + 1
     while size < grams:
         step = min(size, grams - size)
@@ -58,6 +66,25 @@ def segments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return least[starts].view(np.int64), starts, ends
 
 
+def segment_sides(grams: np.ndarray, least: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(segment, side): the hashes of the SIDE bytes that end or start with a segment's gram, at
+    every place of the gram where they lie inside the segment."""
+    within = np.arange(MAX_WINDOWS + WINDOW - GRAM)
+    owners, sides = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for at in range(0, len(starts), SEGMENTS_AT_ONCE):
+        first, end = starts[at:at + SEGMENTS_AT_ONCE], ends[at:at + SEGMENTS_AT_ONCE] + WINDOW - 1
+        places = first[:, None] + within
+        held = grams[np.minimum(places, len(grams) - 1)] == least[at:at + SEGMENTS_AT_ONCE, None].view(np.uint64)
+        owner, offset = np.nonzero(held & (places + GRAM <= end[:, None]))
+        for start in (first[owner] + offset, first[owner] + offset + GRAM - SIDE):
+            inside = (start >= first[owner]) & (start + SIDE <= end[owner])
+            start = start[inside]
+            owners.append(at + owner[inside])
+            # Three grams cover the bytes from the first to the last.
+            sides.append((grams[start] * _FACTORS[1] + grams[start + GRAM]) * _FACTORS[2] + grams[start + SIDE - GRAM])
+    return np.concatenate(owners), np.concatenate(sides).view(np.int64)
+
+
 def _segment_hashes(docs: DataFrame) -> DataFrame:
     """(hash, id, row): the segment hashes of every (id, raw, row), each once."""
 
@@ -78,33 +105,51 @@ def _name(segment: bytes) -> int:
     return name - 2**64 if name >> 63 else name
 
 
-def _cut_segments(docs: DataFrame, with_text: bool) -> DataFrame:
-    """(hash, name, id, row) of the segments whose hash is in ``wanted``, of (id, raw, wanted, row);
-    or (hash, segment, id, row) of those whose name is."""
-    kind = "segment binary" if with_text else "name long"
+def _name_segments(docs: DataFrame) -> DataFrame:
+    """(hash, name, sides, id, row) of the segments whose hash is in ``wanted``, of (id, raw, wanted, row)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, owner, values = [np.empty(0, np.int64)], [], []
+            found = []
             for row in range(batch.num_rows):
                 raw, wanted = batch.column(1)[row].as_py(), batch.column(2)[row].values.to_numpy()
+                grams = gram_hashes(raw)
+                hashes, starts, ends = segments(raw, grams)
+                at = np.flatnonzero(np.isin(hashes, wanted))
+                names = np.array([_name(raw[a:b]) for a, b in zip(starts[at].tolist(), (ends[at] + WINDOW - 1).tolist())], np.int64)
+                names, first = np.unique(names, return_index=True)
+                at = at[first]
+                owner, sides = segment_sides(grams, hashes[at], starts[at], ends[at])
+                order = np.argsort(owner, kind="stable")
+                places = np.searchsorted(owner[order], np.arange(len(at) + 1))
+                same = pa.array(np.zeros(len(at), np.int64) + row)
+                found.append(pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[at]), pa.array(names), pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(sides[order])),
+                     batch.column(0).take(same), batch.column(3).take(same)], ["hash", "name", "sides", "id", "row"]))
+            if found:
+                yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+
+    return docs.mapInArrow(cut, "hash long, name long, sides array<long>, id long, row long")
+
+
+def _cut_segments(docs: DataFrame) -> DataFrame:
+    """(hash, segment, id) of the segments whose name is in ``wanted``, of (id, raw, wanted)."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, owner, texts = [np.empty(0, np.int64)], [], []
+            for row in range(batch.num_rows):
+                raw, wanted = batch.column(1)[row].as_py(), set(batch.column(2)[row].as_py())
                 hashes, starts, ends = segments(raw)
-                at = np.arange(len(hashes)) if with_text else np.flatnonzero(np.isin(hashes, wanted))
-                texts = [raw[a:b] for a, b in zip(starts[at].tolist(), (ends[at] + WINDOW - 1).tolist())]
-                names = np.array([_name(text) for text in texts], np.int64)
-                if with_text:
-                    at = np.flatnonzero(np.isin(names, wanted))
-                    values += [texts[i] for i in at.tolist()]
-                else:
-                    values.append(names)
+                at = [i for i, (a, b) in enumerate(zip(starts.tolist(), (ends + WINDOW - 1).tolist())) if _name(raw[a:b]) in wanted]
                 found.append(hashes[at])
+                texts += [raw[starts[i]:ends[i] + WINDOW - 1] for i in at]
                 owner += [row] * len(at)
-            column = pa.array(values, pa.binary()) if with_text else pa.array(np.concatenate([found[0], *values]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found)), column, *(batch.column(i).take(pa.array(owner, pa.int64())) for i in (0, 3))],
-                ["hash", kind.split()[0], "id", "row"])
+                [pa.array(np.concatenate(found)), pa.array(texts, pa.binary()), batch.column(0).take(pa.array(owner, pa.int64()))],
+                ["hash", "segment", "id"])
 
-    return docs.mapInArrow(cut, f"hash long, {kind}, id long, row long")
+    return docs.mapInArrow(cut, "hash long, segment binary, id long")
 
 
 def earlier_windows(strings: list[bytes], ids: np.ndarray) -> np.ndarray:
@@ -205,14 +250,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = materialize(shared.groupBy(*row).agg(F.collect_set("hash").alias("wanted")), spark)
     texts = texts.select("id", "raw", hashed)
     with_wanted = lambda names: texts.join(names, row).select("id", "raw", "wanted", "row")
-    # The rows with the first id of each segment; where a hash has one segment only, it has nothing earlier.
-    named = _cut_segments(with_wanted(wanted), False).distinct().withColumn(
-        "low", F.min("id").over(Window.partitionBy("hash", "name"))).where("id = low").drop("low")
-    named = materialize(named, spark)
-    sizes = named.groupBy("hash", "name").agg(F.lit(1)).groupBy("hash").agg(F.count("*").alias("segments")).where("segments > 1")
-    several = materialize(named.join(sizes, "hash"), spark)
+    # The rows with the first id of each segment.
+    named = materialize(_name_segments(with_wanted(wanted)).withColumn(
+        "low", F.min("id").over(Window.partitionBy("hash", "name"))).where("id = low").drop("low"), spark)
+    # A segment that shares no side with another one shares no window either, so it has nothing earlier.
+    sides = named.select("name", F.explode("sides").alias("side"))
+    common = sides.groupBy("side").agg(F.min("name").alias("one"), F.max("name").alias("other")).where("one < other")
+    alike = sides.join(common, "side", "left_semi").select("name").distinct()
+    several = materialize(named.drop("sides").join(alike, "name", "left_semi"), spark)
+    sizes = several.groupBy("hash", "name").agg(F.lit(1)).groupBy("hash").agg(F.count("*").alias("segments"))
     compared = several.groupBy(*row).agg(F.collect_set("name").alias("wanted"))
-    distinct = _cut_segments(with_wanted(compared), True).groupBy("hash", "segment").agg(F.min("id").alias("id"))
+    distinct = _cut_segments(with_wanted(compared)).groupBy("hash", "segment").agg(F.min("id").alias("id"))
     large = sizes.where(F.col("segments") > GROUP_STRINGS).select("hash")
     distinct = materialize(distinct, spark)
     found = _repeated_windows(distinct.join(large, "hash", "left_anti")).union(

@@ -53,6 +53,14 @@ def test_transform_sorts_all_suffixes():
     assert suffixes == sorted(suffixes) and len(suffixes) == sum(map(len, strings)) + len(strings)
 
 
+def test_periodic_and_overlapping_passages(make_docs):
+    rng = random.Random(9)
+    base = "".join(rng.choice("ab") for _ in range(400)) + "ab" * 90 + "abc" * 60 + "a" * 150
+    cut = lambda: base[(at := rng.randrange(len(base) - 60)):at + rng.randrange(30, 160)]
+    rows = [(i % 37, "".join(cut() + rng.choice(("", "x", "yz")) for _ in range(rng.randrange(1, 5)))) for i in range(60)]
+    assert found(make_docs(rows)) == plain(rows)
+
+
 def test_built_rows(make_docs):
     rng = random.Random(2)
     text = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
