@@ -4,13 +4,18 @@ The probability of a word is that of its class after the class of the word befor
 of the word within its class. Every word seen in training has a class of its own choice, which exchange
 clustering finds: a first clustering of the most frequent words and of endings gives all words a
 class to start from, then all words move in parallel to the class that suits their neighbours
-best. A word never seen gets the class that most words with its ending have.
+best. A word never seen gets the class that most words with its ending have. A rare word counts as
+a neighbour with the class that most rare words have whose hashes start with the same bits.
+
+No table of word pairs is kept: every round reads the texts again, and tasks add up how often each
+class stands next to each word before anything is shuffled.
 """
 
 from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +30,13 @@ END = b"\n"  # no word holds white space
 OWN_SLOT_SHARE = 2**-10  # words at least this frequent start from a class of their own choice: 1,024 at most
 ENDINGS = 1024
 DEALT = 8
-ROUNDS = 4  # in which all words may move
 LEAST_GAIN = 1e-3  # of the likelihood, for another round
 COMMON_SHARE = 2**-20  # words at least this frequent are held by every task: a million at most
 ADDED = 0.1
 KNOWN_WORDS = 400_000
 PAIRS_AT_ONCE = 2**22
+RARE_BITS = 20  # of the hash of a rare word, which tell its class as a neighbour
+PLACE_BITS = 9  # two places for each of up to 256 classes
 
 
 def in_training(id_col: str | Column) -> Column:
@@ -52,15 +58,17 @@ def ending(word: bytes) -> int:
 class Words(WordNumbers):
     """Numbers words, the end being 0, and keeps the ending of each, -1 for the end.
 
-    ``common`` has the sorted hashes of common words, with their counts and classes, and
-    ``of_ending`` the class of each ending. With these, it keeps the count and class of each word
-    too; words that are not common count 0 and have the class of their ending.
+    ``common`` has the sorted hashes of common words, with their counts and classes, ``of_ending``
+    the class of each ending and ``of_rare`` that of the first bits of a hash, or -1. With these,
+    it keeps the count and class of each word too; words that are not common count 0 and have the
+    class of their first bits, or else of their ending.
     """
 
-    def __init__(self, common: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None, of_ending: np.ndarray | None = None):
+    def __init__(self, common: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None,
+                 of_ending: np.ndarray | None = None, of_rare: np.ndarray = np.full(1 << RARE_BITS, -1, np.int16)):
         super().__init__()
         self.endings, self.count_of, self.class_of = array("q"), array("q"), array("q")
-        self.common, self.of_ending = common, of_ending
+        self.common, self.of_ending, self.of_rare = common, of_ending, of_rare
         self.read(b"")
 
     def __missing__(self, word: bytes) -> int:
@@ -75,90 +83,168 @@ class Words(WordNumbers):
             at = np.searchsorted(hashes[:-1], new)
             found, ends = hashes[at] == new, np.array(self.endings[old:])
             self.count_of.frombytes(np.where(found, counts[at], 0).astype(np.int64).tobytes())
-            of = np.where(ends < 0, 0, np.where(found, classes[at], self.of_ending[ends]))
+            rare = self.of_rare[new >> np.uint64(64 - RARE_BITS)]
+            of = np.where(ends < 0, 0, np.where(found, classes[at], np.where(rare < 0, self.of_ending[ends], rare)))
             self.class_of.frombytes(of.astype(np.int64).tobytes())
         return numbers
 
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """(before, before_ending, word, ending, count): how often each word follows each other one
-    in (key, raw), by their 64-bit hashes. Every text follows an end."""
+def _read_pairs(batches: Iterator[pa.RecordBatch], *known: np.ndarray) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+    """(words, before, word): the numbers of neighbours in (key, raw), a few million at a time.
+    Every text follows an end. ``known`` is what ``Words`` takes."""
+    words, waiting, held = Words(*known), [], 0
+
+    def pairs() -> tuple[Words, np.ndarray, np.ndarray]:
+        return words, np.concatenate([np.append(0, numbers[:-1]) for numbers in waiting]), np.concatenate(waiting)
+
+    for batch in batches:
+        for raw in batch.column(1):
+            waiting.append(words.read(raw.as_py()))
+            held += len(waiting[-1])
+            if held > PAIRS_AT_ONCE or len(words) > KNOWN_WORDS:
+                yield pairs()
+                waiting, held = [], 0
+                words = Words(*known) if len(words) > KNOWN_WORDS else words
+    if waiting:
+        yield pairs()
 
-    def rows(words: Words, pairs: list[np.ndarray]) -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        before, word = found >> 32, found & (2**32 - 1)
-        hashes, endings = np.array(words.hashes, np.uint64).view(np.int64), np.array(words.endings, np.int32)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(column) for column in (hashes[before], endings[before], hashes[word], endings[word], counts)],
-            ["before", "before_ending", "word", "ending", "count"])
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, ending, count) of every word of (key, raw), by their 64-bit hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, waiting, held = Words(), [], 0
-        for batch in batches:
-            for raw in batch.column(1):
-                numbers = words.read(raw.as_py())
-                waiting.append(np.concatenate([[0], numbers[:-1]]) << 32 | numbers)
-                held += len(numbers)
-                if held > PAIRS_AT_ONCE or len(words) > KNOWN_WORDS:
-                    yield rows(words, waiting)
-                    waiting, held = [], 0
-                    words = Words() if len(words) > KNOWN_WORDS else words
-        if waiting:
-            yield rows(words, waiting)
+        for words, _, numbers in _read_pairs(batches):
+            counts = np.bincount(numbers)
+            found = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.array(words.hashes, np.uint64).view(np.int64)[found]),
+                 pa.array(np.array(words.endings, np.int32)[found]), pa.array(counts[found])], ["word", "ending", "count"])
+
+    return texts.mapInArrow(count, "word long, ending int, count long").groupBy("word", "ending").agg(F.sum("count").alias("count"))
 
-    counted = texts.mapInArrow(count, "before long, before_ending int, word long, ending int, count long")
-    return counted.groupBy("before", "before_ending", "word", "ending").agg(F.sum("count").alias("count"))
+
+def _sorted_words(words: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, counts and values of words in the order that ``Words`` wants. The last entry, which
+    matches no word but one without a count, keeps the arrays from being empty."""
+    found = words.select("word", "count", value).toArrow()
+    hashes = np.append(found["word"].to_numpy().view(np.uint64), np.uint64(2**64 - 1))
+    order = np.argsort(hashes, kind="stable")
+    return hashes[order], *(np.append(found[name].to_numpy(), 0)[order] for name in ("count", value))
 
 
-def first_classes(pairs: DataFrame, counts: DataFrame, total: int, classes: int) -> DataFrame:
+def first_classes(texts: DataFrame, counts: DataFrame, total: int, classes: int) -> DataFrame:
     """(word, ending, count, class): ``counts`` with a class for each word to start from, which the
     most frequent words choose one by one and the others by their endings. One in DEALT of those
     gets any class instead: words that start as one class would all move as one."""
-    spark = pairs.sparkSession
+    spark = texts.sparkSession
     own = counts.where((F.col("count") >= total * OWN_SLOT_SHARE) & (F.col("ending") >= 0)).orderBy("word").collect()
-    slots = spark.createDataFrame([(row.word, i + 1) for i, row in enumerate(own)], "word long, own int")
-
-    def with_slot(frame: DataFrame, word: str, end: str, slot: str) -> DataFrame:
-        found = frame.join(F.broadcast(slots.withColumnsRenamed({"word": word})), word, "left")
-        return found.withColumn(slot, F.when(F.col(end) < 0, 0).otherwise(F.coalesce("own", 1 + len(own) + F.col(end)))).drop("own")
-
+    slots = spark.createDataFrame([(row.word, row["count"], i + 1) for i, row in enumerate(own)], "word long, count long, own int")
     size = 1 + len(own) + ENDINGS
-    both = with_slot(with_slot(pairs, "before", "before_ending", "first"), "word", "ending", "second")
-    found = both.groupBy("first", "second").agg(F.sum("count").alias("count")).toArrow()
-    table = np.zeros((size, size))
-    table[found["first"].to_numpy(), found["second"].to_numpy()] = found["count"].to_numpy()
-    of = spark.createDataFrame(list(enumerate(exchange.cluster(table, classes).tolist())), "slot int, class int")
+    known = spark.sparkContext.broadcast((_sorted_words(slots, "own"), 1 + len(own) + np.arange(ENDINGS)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, before, word in _read_pairs(batches, *known.value):
+            of = np.asarray(words.class_of)
+            found, times = np.unique(of[before] * size + of[word], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["cell", "count"])
+
+    found = texts.mapInArrow(count, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    table = np.zeros(size * size)
+    table[found["cell"].to_numpy()] = found["count"].to_numpy()
+    of = spark.createDataFrame(list(enumerate(exchange.cluster(table.reshape(size, size), classes).tolist())), "slot int, class int")
+    slot = F.when(F.col("ending") < 0, 0).otherwise(F.coalesce("own", 1 + len(own) + F.col("ending")))
+    placed = counts.join(F.broadcast(slots.drop("count")), "word", "left").withColumn("slot", slot)
     dealt = (F.col("slot") > len(own)) & (F.pmod(F.xxhash64("word"), F.lit(DEALT)) == 0)
     any_class = (1 + F.pmod(F.xxhash64("word", F.lit(1)), F.lit(classes - 1))).cast("int")
-    return with_slot(counts, "word", "ending", "slot").join(F.broadcast(of), "slot").select(
+    return placed.join(F.broadcast(of), "slot").select(
         "word", "ending", "count", F.when(dealt, any_class).otherwise(F.col("class")).alias("class"))
 
 
-def neighbour_classes(pairs: DataFrame, words: DataFrame, total: int, classes: int) -> DataFrame:
+@dataclass(frozen=True)
+class KnownClasses:
+    """What ``Words`` takes: count and class of common words, the class of each ending and those of
+    rare words by their first bits. And how many words and distinct words each class has."""
+
+    common: tuple[np.ndarray, np.ndarray, np.ndarray]
+    of_ending: np.ndarray
+    of_rare: np.ndarray
+    sizes: np.ndarray
+    kinds: np.ndarray
+
+
+def known_classes(words: DataFrame, total: int, classes: int) -> KnownClasses:
+    sizes, kinds, by_ending = np.zeros(classes), np.zeros(classes), np.zeros((ENDINGS, classes))
+    by_ending[:, -1] = 0.5  # the class of endings never seen
+    for row in words.groupBy("ending", "class").agg(F.sum("count").alias("words"), F.count("*").alias("distinct")).collect():
+        sizes[row["class"]] += row.words
+        kinds[row["class"]] += row["distinct"]
+        if row.ending >= 0:
+            by_ending[row.ending, row["class"]] += row["distinct"]
+    is_common = F.col("count") >= total * COMMON_SHARE
+    bits = F.shiftrightunsigned("word", 64 - RARE_BITS).alias("bits")
+    rare = words.where(~is_common & (F.col("ending") >= 0)).groupBy(bits, "class").agg(F.sum("count").alias("count")).groupBy(
+        "bits").agg(F.max_by("class", F.struct("count", "class")).alias("class")).toArrow()
+    of_rare = np.full(1 << RARE_BITS, -1, np.int16)
+    of_rare[rare["bits"].to_numpy()] = rare["class"].to_numpy()
+    return KnownClasses(_sorted_words(words.where(is_common), "class"), by_ending.argmax(1), of_rare, sizes, kinds)
+
+
+def neighbour_classes(texts: DataFrame, words: DataFrame, known: KnownClasses) -> DataFrame:
     """(word, ending, count, class, near): ``words`` with how often each class stands next to each.
 
-    ``near`` has (place, count), the place being a class before the word, or ``classes`` more
-    than a class after it. The classes of common words go to every task and those of the
-    others are joined, so no task gets all neighbours of a common word.
+    ``near`` has a number for each place: its count, and in the lowest PLACE_BITS bits the place, a
+    class before the word, or as many more as there are classes than a class after it. Tasks sum
+    their own texts first, and what they found about a word is added up row by row.
     """
-    both = pairs.select("word", F.col("before").alias("other"), F.lit(0).alias("side"), "count").union(
-        pairs.select("before", "word", F.lit(classes), "count"))
-    is_common = F.col("count") >= total * COMMON_SHARE
-    others = words.select(F.col("word").alias("other"), F.col("class").alias("of"), is_common.alias("common"))
-    common = F.broadcast(others.where("common").drop("common"))
-    seen = both.join(common, "other").union(
-        both.join(common, "other", "left_anti").join(others.where("not common").drop("common"), "other"))
-    summed = seen.groupBy("word", (F.col("side") + F.col("of")).alias("place")).agg(F.sum("count").alias("count"))
-    return summed.groupBy("word").agg(F.collect_list(F.struct("place", "count")).alias("near")).join(words, "word").select(
-        "word", "ending", "count", "class", "near")
+    classes, places = len(known.sizes), 1 << PLACE_BITS
+    model = texts.sparkSession.sparkContext.broadcast((known.common, known.of_ending, known.of_rare))
+
+    def as_lists(owner: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        return owner[starts], pa.ListArray.from_arrays(pa.array(np.append(starts, len(owner)), pa.int32()), pa.array(near))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, before, word in _read_pairs(batches, *model.value):
+            of = np.asarray(words.class_of)
+            found, times = np.unique(
+                np.concatenate([word * places + of[before], before * places + classes + of[word]]), return_counts=True)
+            owner, near = as_lists(found >> PLACE_BITS, times << PLACE_BITS | found & (places - 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.array(words.hashes, np.uint64).view(np.int64)[owner]), near], ["word", "near"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, near = np.empty(0, np.int64), np.empty(0, np.int64)  # of the last word, which may go on
+
+        def rows(hashes: np.ndarray, owner: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
+            numbers, lists = as_lists(owner, near)
+            return pa.RecordBatch.from_arrays([pa.array(hashes[numbers]), lists], ["word", "near"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            hashes = np.concatenate([hashes, np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())])
+            near = np.concatenate([near, batch.column(1).flatten().to_numpy()])
+            starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashes))))
+            cell, at = np.unique(owner << PLACE_BITS | near & (places - 1), return_inverse=True)
+            times = np.bincount(at, near >> PLACE_BITS).astype(np.int64)
+            owner, near, distinct = cell >> PLACE_BITS, times << PLACE_BITS | cell & (places - 1), hashes[starts]
+            end = int(np.searchsorted(owner, len(starts) - 1))
+            if end:
+                yield rows(distinct, owner[:end], near[:end])
+            hashes, near = np.repeat(distinct[-1:], len(near) - end), near[end:]
+        if len(near):
+            yield rows(hashes[:1], np.zeros(len(near), np.int64), near)
+
+    found = texts.mapInArrow(count, "word long, near array<long>").repartition("word").sortWithinPartitions("word")
+    return found.mapInArrow(add, "word long, near array<long>").join(words, "word").select("word", "ending", "count", "class", "near")
 
 
 def _near_table(batch: pa.RecordBatch, classes: int) -> np.ndarray:
     """A row for each word of a batch of ``neighbour_classes`` and a column for each place."""
-    near = batch.column(4)
-    place, count = near.flatten().flatten()
+    sizes, near = batch.column(4).value_lengths().to_numpy(), batch.column(4).flatten().to_numpy()
     table = np.zeros((batch.num_rows, 2 * classes))
-    table[np.repeat(np.arange(batch.num_rows), near.value_lengths().to_numpy()), place.to_numpy()] = count.to_numpy()
+    table[np.repeat(np.arange(batch.num_rows), sizes), near & ((1 << PLACE_BITS) - 1)] = near >> PLACE_BITS
     return table
 
 
@@ -197,25 +283,26 @@ def move_words(near: DataFrame, table: np.ndarray) -> DataFrame:
     return near.mapInArrow(move, "word long, ending int, count long, class int")
 
 
-def cluster_words(pairs: DataFrame, counts: DataFrame, total: int, classes: int) -> tuple[DataFrame, np.ndarray]:
-    """(word, ending, count, class) of every word, and how often each class follows each other one.
+def cluster_words(texts: DataFrame, counts: DataFrame, total: int, classes: int) -> tuple[DataFrame, np.ndarray, KnownClasses]:
+    """(word, ending, count, class) of every word, how often each class follows each other one, and
+    what every task is to know of the classes.
 
-    All words move at once, so a round may make things worse; then the one before it holds.
+    All words move at once, so a round may make things worse; then the one before it holds. Rounds
+    go on as long as they gain.
     """
-    spark = pairs.sparkSession
-    words = materialize(first_classes(pairs, counts, total, classes), spark)
-    best = None
-    for left in range(ROUNDS, -1, -1):
-        near = materialize(neighbour_classes(pairs, words, total, classes), spark)
+    spark = texts.sparkSession
+    words = materialize(first_classes(texts, counts, total, classes), spark)
+    best, gains = None, True
+    while gains:
+        known = known_classes(words, total, classes)
+        near = materialize(neighbour_classes(texts, words, known), spark)
         table = class_pairs(near, classes)
         fit = exchange.class_fit(table)
-        if best is not None and fit <= best[0]:
-            break
-        small = best is not None and fit - best[0] <= LEAST_GAIN * abs(best[0])
-        best = fit, words, table
-        if small or not left:
-            break
-        words = materialize(move_words(near, table), spark)
+        gains = best is None or fit - best[0] > LEAST_GAIN * abs(best[0])
+        if best is None or fit > best[0]:
+            best = fit, words, table, known
+        if gains:
+            words = materialize(move_words(near, table), spark)
     return best[1:]
 
 
@@ -230,28 +317,13 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     spark = docs.sparkSession
     texts = raw_texts(docs, id_col, text_col)
-    pairs = materialize(word_pairs(texts.where(in_training("key"))), spark)
-    counts = materialize(pairs.groupBy("word", "ending").agg(F.sum("count").alias("count")), spark)
+    training = texts.where(in_training("key"))
+    counts = materialize(count_words(training), spark)
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    words, table = cluster_words(pairs, counts, total, classes)
-
-    # Words and distinct words of each class, for the share of a word in its class.
-    sizes, kinds, by_ending = np.zeros(classes), np.zeros(classes), np.zeros((ENDINGS, classes))
-    by_ending[:, -1] = 0.5  # the class of endings never seen
-    for row in words.groupBy("ending", "class").agg(F.sum("count").alias("words"), F.count("*").alias("distinct")).collect():
-        sizes[row["class"]] += row.words
-        kinds[row["class"]] += row["distinct"]
-        if row.ending >= 0:
-            by_ending[row.ending, row["class"]] += row["distinct"]
+    words, table, known = cluster_words(training, counts, total, classes)
     after = table + ADDED
-    step = np.log10(after / after.sum(1, keepdims=True)) - np.log10(sizes + ADDED * (kinds + 1))
-
-    # The last entry, which matches no word but one without a count, keeps the table from being empty.
-    common = words.where(F.col("count") >= total * COMMON_SHARE).select("word", "count", "class").toArrow()
-    hashes = np.append(common["word"].to_numpy().view(np.uint64), np.uint64(2**64 - 1))
-    order = np.argsort(hashes, kind="stable")
-    held = (hashes[order], *(np.append(common[name].to_numpy(), 0)[order] for name in ("count", "class")))
-    model = spark.sparkContext.broadcast((held, by_ending.argmax(1)))
+    step = np.log10(after / after.sum(1, keepdims=True)) - np.log10(known.sizes + ADDED * (known.kinds + 1))
+    model = spark.sparkContext.broadcast((known.common, known.of_ending, known.of_rare))
     read = materialize(_read_rows(texts, model).withColumn("row", F.monotonically_increasing_id()), spark)
     rare = read.select("row", F.explode(F.arrays_zip("rare", "at")).alias("rare")).select("row", "rare.*").join(
         words.withColumnRenamed("word", "rare"), "rare").groupBy("row").agg(
@@ -261,7 +333,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "key", "classes", F.coalesce("found", F.array().cast("array<struct<at:int,class:int>>")).alias("found"),
         (F.col("common_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0))
-         + (F.size("rare") - F.coalesce("rare_known", F.lit(0))) * float(np.log10(ADDED))).alias("words")), step)
+         + (F.size("rare") - F.coalesce("rare_known", F.lit(0))) * float(np.log10(ADDED))).alias("words"),
+        read["at"], "guesses"), step)
     score = F.col("class_log") + F.col("words")
     return scored.select(
         F.col("key").alias(id_col), (~in_training("key")).alias("held_out"), "n_tokens", "n_known",
@@ -271,13 +344,13 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def _read_rows(texts: DataFrame, model) -> DataFrame:
-    """Per text the class of each token, a byte each, what common words add, and the other words
-    with their places, whose classes are only those of their endings."""
+    """Per text the class of each token as a neighbour, a byte each, what common words add, and the
+    other words with their places and the classes of their endings."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(*model.value)
         for batch in batches:
-            rows, rare, places = [], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+            rows, rare, places, guesses = [], [np.empty(0, np.int64)], [np.empty(0, np.int32)], []
             for raw in batch.column(1):
                 if len(words) > KNOWN_WORDS:
                     words = Words(*model.value)
@@ -288,33 +361,38 @@ def _read_rows(texts: DataFrame, model) -> DataFrame:
                              float(np.log10(known[common] + ADDED).sum())))
                 places.append(np.flatnonzero(~common).astype(np.int32))
                 rare.append(np.asarray(words.hashes)[numbers[places[-1]]].view(np.int64))
+                endings = np.asarray(words.endings)[numbers[places[-1]]]
+                guesses.append(np.where(endings < 0, 0, words.of_ending[endings]).astype(np.uint8).tobytes())
             classes, common_known, common_log = zip(*rows) if rows else ([], [], [])
             ends = pa.array(np.cumsum([len(found) for found in rare]), pa.int32())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(classes, pa.binary()), pa.array(common_known, pa.int64()), pa.array(common_log, pa.float64()),
                 *(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(column))) for column in (rare, places)),
-            ], ["key", "classes", "common_known", "common_log", "rare", "at"])
+                pa.array(guesses, pa.binary()),
+            ], ["key", "classes", "common_known", "common_log", "rare", "at", "guesses"])
 
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(read, f"key {kind}, classes binary, common_known long, common_log double, rare array<long>, at array<int>")
+    return texts.mapInArrow(read, f"key {kind}, classes binary, common_known long, common_log double, rare array<long>, at array<int>, guesses binary")
 
 
 def _class_logs(rows: DataFrame, step: np.ndarray) -> DataFrame:
-    """(key, n_tokens, n_known, words, class_log): the logarithms of all steps from class to
-    class, once the classes in ``found`` are put in their places."""
+    """(key, n_tokens, n_known, words, class_log): the logarithms of all steps from class to class.
+    Where a rare word itself is judged, its class is that in ``found``, or that of its ending."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, logs, found = [], [], batch.column(2)
             at, of = (column.to_numpy() for column in found.flatten().flatten())
             ends = np.cumsum([0, *found.value_lengths().to_pylist()])
-            for raw, start, end in zip(batch.column(1), ends[:-1], ends[1:]):
-                classes = np.frombuffer(b"\0" + raw.as_py(), np.uint8).copy()
-                classes[1 + at[start:end]] = of[start:end]
-                sizes.append(len(classes) - 1)
-                logs.append(float(step[classes[:-1], classes[1:]].sum()))
+            for raw, start, end, places, guesses in zip(batch.column(1), ends[:-1], ends[1:], batch.column(5), batch.column(6)):
+                before = np.frombuffer(b"\0" + raw.as_py(), np.uint8)
+                classes = before[1:].copy()
+                classes[places.values.to_numpy()] = np.frombuffer(guesses.as_py(), np.uint8)
+                classes[at[start:end]] = of[start:end]
+                sizes.append(len(classes))
+                logs.append(float(step[before[:-1], classes].sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), *batch.columns[3:], pa.array(logs, pa.float64())],
+                [batch.column(0), pa.array(sizes, pa.int64()), *batch.columns[3:5], pa.array(logs, pa.float64())],
                 ["key", "n_tokens", "n_known", "words", "class_log"])
 
     kind = rows.schema["key"].dataType.simpleString()
