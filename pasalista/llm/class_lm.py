@@ -7,8 +7,8 @@ class to start from, then all words move in parallel to the class that suits the
 best. A word never seen gets the class that most words with its ending have. A rare word counts as
 a neighbour with the class that most rare words have whose hashes start with the same bits.
 
-No table of word pairs is kept: every round reads the texts again, and tasks add up how often each
-class stands next to each word before anything is shuffled.
+No table of word pairs is kept. Texts are turned into word numbers once; every round reads these, and
+tasks add up how often each class stands next to each word before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ KNOWN_WORDS = 400_000
 PAIRS_AT_ONCE = 2**22
 RARE_BITS = 20  # of the hash of a rare word, which tell its class as a neighbour
 PLACE_BITS = 9  # two places for each of up to 256 classes
+NO_RARE = np.full(1 << RARE_BITS, -1, np.int16)
 
 
 def in_training(id_col: str | Column) -> Column:
@@ -55,6 +56,16 @@ def ending(word: bytes) -> int:
     return (int.from_bytes(end, "big") * 2654435761 >> 7) % ENDINGS
 
 
+def look_up(hashes: np.ndarray, endings: np.ndarray, common: tuple[np.ndarray, np.ndarray, np.ndarray],
+            of_ending: np.ndarray, of_rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count and class of words, as ``Words`` describes them."""
+    known, counts, classes = common
+    at = np.searchsorted(known[:-1], hashes)
+    found, rare = known[at] == hashes, of_rare[hashes >> np.uint64(64 - RARE_BITS)]
+    of = np.where(endings < 0, 0, np.where(found, classes[at], np.where(rare < 0, of_ending[endings], rare)))
+    return np.where(found, counts[at], 0).astype(np.int64), of.astype(np.int64)
+
+
 class Words(WordNumbers):
     """Numbers words, the end being 0, and keeps the ending of each, -1 for the end.
 
@@ -65,7 +76,7 @@ class Words(WordNumbers):
     """
 
     def __init__(self, common: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None,
-                 of_ending: np.ndarray | None = None, of_rare: np.ndarray = np.full(1 << RARE_BITS, -1, np.int16)):
+                 of_ending: np.ndarray | None = None, of_rare: np.ndarray | None = None):
         super().__init__()
         self.endings, self.count_of, self.class_of = array("q"), array("q"), array("q")
         self.common, self.of_ending, self.of_rare = common, of_ending, of_rare
@@ -79,46 +90,56 @@ class Words(WordNumbers):
         """The numbers of a text's tokens."""
         numbers, old = self.of(tokens_of(raw)), len(self.count_of)
         if self.common is not None and len(self) > old:
-            new, (hashes, counts, classes) = np.array(self.hashes[old:], np.uint64), self.common
-            at = np.searchsorted(hashes[:-1], new)
-            found, ends = hashes[at] == new, np.array(self.endings[old:])
-            self.count_of.frombytes(np.where(found, counts[at], 0).astype(np.int64).tobytes())
-            rare = self.of_rare[new >> np.uint64(64 - RARE_BITS)]
-            of = np.where(ends < 0, 0, np.where(found, classes[at], np.where(rare < 0, self.of_ending[ends], rare)))
-            self.class_of.frombytes(of.astype(np.int64).tobytes())
+            counts, classes = look_up(np.array(self.hashes[old:], np.uint64), np.array(self.endings[old:]),
+                                      self.common, self.of_ending, self.of_rare)
+            self.count_of.frombytes(counts.tobytes())
+            self.class_of.frombytes(classes.tobytes())
         return numbers
 
 
-def _read_pairs(batches: Iterator[pa.RecordBatch], *known: np.ndarray) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
-    """(words, before, word): the numbers of neighbours in (key, raw), a few million at a time.
-    Every text follows an end. ``known`` is what ``Words`` takes."""
-    words, waiting, held = Words(*known), [], 0
+def number_words(texts: DataFrame) -> DataFrame:
+    """(hashes, endings, numbers): the tokens of (key, raw), some million to a row, as numbers of
+    words whose hashes and endings stand beside them. Every text ends in a 0, the end."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, waiting, held = Words(), [], 0
+
+        def row() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([np.array(words.hashes, np.uint64).view(np.int64)]), pa.array([np.array(words.endings, np.int32)]),
+                 pa.array([np.concatenate(waiting).astype(np.int32).tobytes()], pa.binary())], ["hashes", "endings", "numbers"])
+
+        for batch in batches:
+            for raw in batch.column(1):
+                waiting.append(words.read(raw.as_py()))
+                held += len(waiting[-1])
+                if held > PAIRS_AT_ONCE or len(words) > KNOWN_WORDS:
+                    yield row()
+                    waiting, held = [], 0
+                    words = Words() if len(words) > KNOWN_WORDS else words
+        if waiting:
+            yield row()
+
+    return texts.mapInArrow(read, "hashes array<long>, endings array<int>, numbers binary")
 
-    def pairs() -> tuple[Words, np.ndarray, np.ndarray]:
-        return words, np.concatenate([np.append(0, numbers[:-1]) for numbers in waiting]), np.concatenate(waiting)
 
+def _read_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(hashes, endings, before, word) of each row of ``number_words``, with the numbers of neighbours."""
     for batch in batches:
-        for raw in batch.column(1):
-            waiting.append(words.read(raw.as_py()))
-            held += len(waiting[-1])
-            if held > PAIRS_AT_ONCE or len(words) > KNOWN_WORDS:
-                yield pairs()
-                waiting, held = [], 0
-                words = Words(*known) if len(words) > KNOWN_WORDS else words
-    if waiting:
-        yield pairs()
+        for hashes, endings, numbers in zip(*batch.columns):
+            word = np.frombuffer(numbers.as_py(), np.int32).astype(np.int64)
+            yield hashes.values.to_numpy(), endings.values.to_numpy(), np.append(0, word[:-1]), word
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """(word, ending, count) of every word of (key, raw), by their 64-bit hashes."""
+    """(word, ending, count) of every word of ``number_words``, by their 64-bit hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, _, numbers in _read_pairs(batches):
+        for hashes, endings, _, numbers in _read_numbers(batches):
             counts = np.bincount(numbers)
             found = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(words.hashes, np.uint64).view(np.int64)[found]),
-                 pa.array(np.array(words.endings, np.int32)[found]), pa.array(counts[found])], ["word", "ending", "count"])
+                [pa.array(hashes[found]), pa.array(endings[found]), pa.array(counts[found])], ["word", "ending", "count"])
 
     return texts.mapInArrow(count, "word long, ending int, count long").groupBy("word", "ending").agg(F.sum("count").alias("count"))
 
@@ -140,11 +161,11 @@ def first_classes(texts: DataFrame, counts: DataFrame, total: int, classes: int)
     own = counts.where((F.col("count") >= total * OWN_SLOT_SHARE) & (F.col("ending") >= 0)).orderBy("word").collect()
     slots = spark.createDataFrame([(row.word, row["count"], i + 1) for i, row in enumerate(own)], "word long, count long, own int")
     size = 1 + len(own) + ENDINGS
-    known = spark.sparkContext.broadcast((_sorted_words(slots, "own"), 1 + len(own) + np.arange(ENDINGS)))
+    known = spark.sparkContext.broadcast((_sorted_words(slots, "own"), 1 + len(own) + np.arange(ENDINGS), NO_RARE))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, before, word in _read_pairs(batches, *known.value):
-            of = np.asarray(words.class_of)
+        for hashes, endings, before, word in _read_numbers(batches):
+            of = look_up(hashes.view(np.uint64), endings, *known.value)[1]
             found, times = np.unique(of[before] * size + of[word], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["cell", "count"])
 
@@ -204,13 +225,13 @@ def neighbour_classes(texts: DataFrame, words: DataFrame, known: KnownClasses) -
         return owner[starts], pa.ListArray.from_arrays(pa.array(np.append(starts, len(owner)), pa.int32()), pa.array(near))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, before, word in _read_pairs(batches, *model.value):
-            of = np.asarray(words.class_of)
+        for hashes, endings, before, word in _read_numbers(batches):
+            of = look_up(hashes.view(np.uint64), endings, *model.value)[1]
             found, times = np.unique(
                 np.concatenate([word * places + of[before], before * places + classes + of[word]]), return_counts=True)
             owner, near = as_lists(found >> PLACE_BITS, times << PLACE_BITS | found & (places - 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(words.hashes, np.uint64).view(np.int64)[owner]), near], ["word", "near"])
+                [pa.array(hashes[owner]), near], ["word", "near"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, near = np.empty(0, np.int64), np.empty(0, np.int64)  # of the last word, which may go on
@@ -317,7 +338,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     spark = docs.sparkSession
     texts = raw_texts(docs, id_col, text_col)
-    training = texts.where(in_training("key"))
+    training = materialize(number_words(texts.where(in_training("key"))), spark)
     counts = materialize(count_words(training), spark)
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     words, table, known = cluster_words(training, counts, total, classes)

@@ -62,7 +62,7 @@ def test_rare_words_choose_their_classes(spark, make_docs, monkeypatch):
     # Made-up nouns and verbs, each rare and all with the same ending: only their neighbours tell them apart.
     kinds = {"the": [f"n{i}same" for i in range(700)], "to": [f"v{i}same" for i in range(700)]}
     rows = [(i, " ".join(f"{first} {kinds[first][rng.integers(700)]}" for first in rng.choice(["the", "to"], 100))) for i in range(150)]
-    texts = class_lm.raw_texts(make_docs(rows), "doc_id", "text")
+    texts = class_lm.number_words(class_lm.raw_texts(make_docs(rows), "doc_id", "text"))
     words, table, _ = class_lm.cluster_words(texts, class_lm.count_words(texts), 150 * 201, 5)
     of = {row.word % 2**64: row["class"] for row in words.collect()}
     nouns, verbs = ({of[n] for word in kind if (n := xxh64_intdigest(word.encode())) in of} for kind in kinds.values())
@@ -72,7 +72,8 @@ def test_rare_words_choose_their_classes(spark, make_docs, monkeypatch):
 def test_neighbours_equal_a_plain_count(make_docs, monkeypatch):
     monkeypatch.setattr(class_lm, "PAIRS_AT_ONCE", 50)
     texts = class_lm.raw_texts(make_docs([(i, f"a b{i % 7} c a") for i in range(90)] + [(91, None)]), "doc_id", "text")
-    words = class_lm.count_words(texts).selectExpr("*", "if(ending < 0, 0, cast(1 + pmod(word, 3) as int)) as class").cache()
+    numbers = class_lm.number_words(texts)
+    words = class_lm.count_words(numbers).selectExpr("*", "if(ending < 0, 0, cast(1 + pmod(word, 3) as int)) as class").cache()
     of = {row.word: row["class"] for row in words.collect()}
     number = lambda word: (n := xxh64_intdigest(word.encode())) - (n >> 63 << 64)
     expected = Counter()
@@ -81,6 +82,6 @@ def test_neighbours_equal_a_plain_count(make_docs, monkeypatch):
         for before, word in zip(tokens, tokens[1:]):
             expected[number(word), of[number(before)]] += 1
             expected[number(before), 4 + of[number(word)]] += 1
-    near = class_lm.neighbour_classes(texts, words, class_lm.known_classes(words, 451, 4)).collect()
+    near = class_lm.neighbour_classes(numbers, words, class_lm.known_classes(words, 451, 4)).collect()
     assert len(near) == len(of) and expected == {
         (row.word, cell & 511): cell >> 9 for row in near for cell in row.near}
