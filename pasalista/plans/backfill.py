@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pasalista.config import ABSENT, RiskParams
 from pasalista.functions.calendar import term_number, term_year
+from pasalista.operators.captures import joined_rows, session_states
 from pasalista.operators.facts import outcome_label, recent_marks
 from pasalista.sources.tables import Tables
 
@@ -95,34 +96,25 @@ def backfill_streaks(t: Tables, start: dt.date, end: dt.date, params: RiskParams
     )
 
 
-def _known_marks(marks: DataFrame, date_col: str, flag: str, start: dt.date, end: dt.date, lookback: int) -> DataFrame:
-    """Each mark once for every day of the range on which it was recorded and recent. A mark
-    without a capture time counts as recorded on its date."""
-    recorded = F.greatest(F.col(date_col), F.coalesce(F.to_date("hora_registro"), F.col(date_col)))
-    lo = F.greatest(recorded, F.lit(start))
-    hi = F.least(F.date_add(date_col, lookback), F.lit(end))
-    return marks.where(lo <= hi).select(
-        "id_horario", F.col(date_col).alias("fecha_asistencia"), flag, F.explode(F.sequence(lo, hi)).alias("as_of"))
-
-
 def published_streaks(t: Tables, start: dt.date, end: dt.date, params: RiskParams = RiskParams()) -> DataFrame:
     """The streaks each day of [start, end] would have published from the marks captured
     by then and dated up to that day: the window of ``as_of`` is [as_of - lookback, as_of].
 
-    A mark stands for at most ``lookback + 1`` days, so the rows grow with the marks.
+    Only the states in which a session is absent are expanded over the days that read them, at
+    most ``lookback + 1``, so the rows grow with the absences.
     """
     days, keys = day_containers(t, start, end), ["id_horario", "as_of"]
-    slots = t.horario.join(t.persona.select("id_persona"), "id_persona", "left_semi").select(
-        "id_persona", "id_horario", "id_contenedor")
-    known = [_known_marks(*mark, start, end, params.lookback_days) for mark in (
-        (t.asistencia, "fecha_asistencia", "validacion_asistencia"), (t.retardo, "fecha_retardo", "validacion_retardo"),
-        (t.falta, "fecha_falta", "validacion_falta"))]
-    att, late, absent = known
-    analysed = att.join(slots, "id_horario").join(F.broadcast(days), ["as_of", "id_contenedor"])
-    marks = analysed.join(late, [*keys, "fecha_asistencia"], "left").join(
-        absent, [*keys, "fecha_asistencia"], "left")
-    label = outcome_label("validacion_asistencia", "validacion_retardo", "validacion_falta")
-    dates = marks.where(label == ABSENT).groupBy("id_persona", *keys, "fecha_asistencia").agg(F.count(F.lit(1)).alias("n0"))
+    slots = t.horario.join(t.persona.select("id_persona"), "id_persona", "left_semi").groupBy(
+        "id_persona", "id_horario", "id_contenedor").agg(F.count(F.lit(1)).alias("copies"))
+    marks = {name: getattr(t, name) for name in ("asistencia", "retardo", "falta")}
+    from_day = F.greatest("since", "fecha", F.lit(start))
+    to_day = F.least("until", F.date_add("fecha", params.lookback_days), F.lit(end))
+    absent = session_states(marks, start - dt.timedelta(days=params.lookback_days)).withColumn("n0", joined_rows(ABSENT)).where(
+        (F.col("n0") > 0) & (from_day <= to_day)).select("id_horario", F.col("fecha").alias("fecha_asistencia"), "n0",
+                                                         F.sequence(from_day, to_day).alias("days"))
+    dates = absent.join(slots, "id_horario").select(
+        "id_persona", "id_horario", "id_contenedor", "fecha_asistencia", (F.col("n0") * F.col("copies")).alias("n0"),
+        F.explode("days").alias("as_of")).join(F.broadcast(days), ["as_of", "id_contenedor"], "left_semi")
     w = Window.partitionBy("id_persona", *keys).orderBy("fecha_asistencia")
     gap = F.datediff("fecha_asistencia", F.lag("fecha_asistencia").over(w))
     runs = dates.withColumn("starts", F.coalesce(gap > params.max_gap_days, F.lit(True)).cast("int")).withColumn(

@@ -46,6 +46,12 @@ def test_published_streaks_never_use_later_marks(spark, medium_dir):
     assert out.where(F.col("num_faltas") < 3).count() == 0
 
 
+def test_only_absences_are_expanded_over_the_days_that_read_them(spark, small_dir):
+    streaks_of_days = backfill.published_streaks(Tables(spark, small_dir), D(2025, 3, 1), D(2025, 4, 30))
+    plan = streaks_of_days._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1
+
+
 ALERT_SCHEMA = "as_of date, id_persona bigint, id_horario bigint, num_faltas bigint, ultima_falta date"
 SESSION_SCHEMA = "id_horario bigint, fecha date, tipo_asistencia int"
 
