@@ -52,6 +52,11 @@ def test_only_absences_are_expanded_over_the_days_that_read_them(spark, small_di
     assert plan.count("Generate explode") == 1
 
 
+def test_alert_precision_expands_alert_and_answering_absences_once(spark, small_dir):
+    plan = reports.alert_precision(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 2
+
+
 ALERT_SCHEMA = "as_of date, id_persona bigint, id_horario bigint, num_faltas bigint, ultima_falta date"
 SESSION_SCHEMA = "id_horario bigint, fecha date, tipo_asistencia int"
 
