@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pasalista.config import ABSENT, LATE, PRESENT
 from pasalista.functions.rates import is_one
+from pasalista.operators.placement import deal_out
 
 SESSION_KEY = ["id_horario", "fecha"]
 TALLY_COLUMNS = ["n_asistencia", "n_retardo", "n_falta", "present", "late", "absent"]
@@ -21,30 +22,29 @@ SESSION_COLUMNS = [
 ]
 
 
+def _marks(asistencia: DataFrame, retardo: DataFrame, falta: DataFrame) -> DataFrame:
+    """The three mark tables as (id_horario, fecha, mark, valid), ``mark`` being the place of the table."""
+    tables = ((asistencia, "fecha_asistencia", "validacion_asistencia"), (retardo, "fecha_retardo", "validacion_retardo"),
+              (falta, "fecha_falta", "validacion_falta"))
+    parts = [table.select("id_horario", F.col(day).alias("fecha"), F.lit(i).cast("tinyint").alias("mark"), is_one(flag).alias("valid"))
+             for i, (table, day, flag) in enumerate(tables)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _tally_rows(marks: DataFrame) -> DataFrame:
+    of = lambda i: F.col("mark") == i
+    return marks.select(
+        *SESSION_KEY, *[of(i).cast("bigint").alias(c) for i, c in enumerate(TALLY_COLUMNS[:3])],
+        *[(of(i) & F.col("valid")).alias(c) for i, c in enumerate(TALLY_COLUMNS[3:])])
+
+
 def mark_rows(asistencia: DataFrame, retardo: DataFrame, falta: DataFrame) -> DataFrame:
     """The three mark tables as one narrow relation of per-row tallies."""
-    one, zero, no = F.lit(1).cast("bigint"), F.lit(0).cast("bigint"), F.lit(False)
-    att = asistencia.select(
-        "id_horario", F.col("fecha_asistencia").alias("fecha"), one.alias("n_asistencia"),
-        zero.alias("n_retardo"), zero.alias("n_falta"),
-        is_one("validacion_asistencia").alias("present"), no.alias("late"), no.alias("absent"),
-    )
-    late = retardo.select(
-        "id_horario", F.col("fecha_retardo").alias("fecha"), zero.alias("n_asistencia"),
-        one.alias("n_retardo"), zero.alias("n_falta"),
-        no.alias("present"), is_one("validacion_retardo").alias("late"), no.alias("absent"),
-    )
-    absent = falta.select(
-        "id_horario", F.col("fecha_falta").alias("fecha"), zero.alias("n_asistencia"),
-        zero.alias("n_retardo"), one.alias("n_falta"),
-        no.alias("present"), no.alias("late"), is_one("validacion_falta").alias("absent"),
-    )
-    return att.unionByName(late).unionByName(absent)
+    return _tally_rows(_marks(asistencia, retardo, falta))
 
 
 def fold_tallies(rows: DataFrame) -> DataFrame:
-    """Combine tally rows per (id_horario, fecha); partial aggregation runs before
-    the shuffle, so repeated rows never travel twice."""
+    """Combine tally rows per (id_horario, fecha)."""
     return rows.groupBy(*SESSION_KEY).agg(
         F.sum("n_asistencia").alias("n_asistencia"),
         F.sum("n_retardo").alias("n_retardo"),
@@ -57,8 +57,11 @@ def fold_tallies(rows: DataFrame) -> DataFrame:
 
 def mark_tallies(asistencia: DataFrame, retardo: DataFrame, falta: DataFrame) -> DataFrame:
     """Per (id_horario, fecha) found in any mark table: row counts of each table and
-    whether a validated present, late or absent mark exists."""
-    return fold_tallies(mark_rows(asistencia, retardo, falta))
+    whether a validated present, late or absent mark exists.
+
+    Nearly every mark is a session of its own, so marks are dealt out by slot as they are and
+    combined afterwards; what follows per slot finds its sessions together."""
+    return fold_tallies(_tally_rows(deal_out(_marks(asistencia, retardo, falta), "id_horario")))
 
 
 def timetable(horario: DataFrame) -> DataFrame:
