@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pasalista.functions.calendar import lookback_cutoff, weekday_monday0
+from pasalista.operators.placement import deal_out
 from pasalista.operators.sessions import SESSION_KEY, timetable
 from pasalista.sources.schemas import MARK_TABLES
 
@@ -90,13 +91,13 @@ def invisible_absences(tallies: DataFrame, horario: DataFrame) -> DataFrame:
 
 
 def duplicate_marks(asistencia: DataFrame, retardo: DataFrame, falta: DataFrame) -> DataFrame:
-    """Slot-days with more than one row in a mark table. Whole rows are grouped
-    first (NULLs compare equal there), so repeats are counted without a
-    distinct-per-group sort."""
+    """Slot-days with more than one row in a mark table. Rows are dealt out by slot once;
+    whole rows are grouped first (NULLs compare equal there), so repeats are counted without
+    a distinct-per-group sort."""
     tables = {"asistencia": asistencia, "retardo": retardo, "falta": falta}
     out = None
     for name, (date_col, flag_col) in MARK_TABLES.items():
-        df = tables[name]
+        df = deal_out(tables[name], "id_horario")
         whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         part = whole.groupBy("id_horario", F.col(date_col).alias("fecha")).agg(
             F.sum("_n").alias("n_rows"),

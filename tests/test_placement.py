@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from pasalista.operators import placement, sessions
+from pasalista.operators import placement, quality, sessions
 from pasalista.sources.tables import Tables
 
 
@@ -23,3 +23,8 @@ def test_marks_are_dealt_out_by_slot_before_they_are_grouped(spark, small_dir):
     t = Tables(spark, small_dir)
     tallies = plan(sessions.mark_tallies(t.asistencia, t.retardo, t.falta))
     assert tallies.count("Exchange") == 1 and tallies.rindex("HashAggregate") < tallies.index("Exchange")
+
+
+def test_whole_marks_are_dealt_out_once_to_find_repeats(spark, small_dir):
+    t = Tables(spark, small_dir)
+    assert plan(quality.duplicate_marks(t.asistencia, t.retardo, t.falta)).count("Exchange") == 3
