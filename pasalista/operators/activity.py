@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pasalista.functions.rates import count_when
 from pasalista.functions.text import normalize_reason, weekday_name, weekday_number
+from pasalista.operators.placement import deal_out
 from pasalista.operators.sessions import timetable
 
 
@@ -66,7 +67,7 @@ def substitute_coverage(asistencia: DataFrame, horario: DataFrame) -> DataFrame:
     slots = timetable(horario).select("id_horario", F.col("id_persona").alias("teacher"), "id_escuela")
     signer = F.col("id_persona")
     per_session = (
-        asistencia.select("id_horario", "fecha_asistencia", "id_persona")
+        deal_out(asistencia.select("id_horario", "fecha_asistencia", "id_persona"), "id_horario")
         .join(slots, "id_horario")
         .groupBy("id_escuela", "id_horario", "fecha_asistencia")
         .agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from pasalista.operators import placement, quality, sessions
+from pasalista.plans import reports
 from pasalista.sources.tables import Tables
 
 
@@ -28,3 +29,7 @@ def test_marks_are_dealt_out_by_slot_before_they_are_grouped(spark, small_dir):
 def test_whole_marks_are_dealt_out_once_to_find_repeats(spark, small_dir):
     t = Tables(spark, small_dir)
     assert plan(quality.duplicate_marks(t.asistencia, t.retardo, t.falta)).count("Exchange") == 3
+
+
+def test_signed_sessions_are_dealt_out_by_slot_in_parts_of_a_size(spark, small_dir):
+    assert "REPARTITION_BY_NUM" in plan(reports.substitute_coverage(spark, small_dir))
