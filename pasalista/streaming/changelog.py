@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pasalista.operators.placement import deal_out
+
 BATCH = "batch"
 _BASE_ENTRY = "upto bigint, path string"
 
@@ -49,6 +51,10 @@ class Changelog:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{BATCH}={batch_id}")
+
     def _base(self) -> tuple[int, str] | None:
         try:
             entries = self.spark.read.schema(_BASE_ENTRY).parquet(f"{self.root}/_bases")
@@ -79,9 +85,9 @@ class Changelog:
             f"{self.root}/_bases"
         )
 
-    def _latest_rows(self, hist: DataFrame, keep_batch: bool = False) -> DataFrame:
+    def _latest_rows(self, hist: DataFrame, keep_batch: bool = False, n: int | None = None) -> DataFrame:
         values = [f.name for f in self.schema.fields if f.name not in self.keys] + ([BATCH] if keep_batch else [])
-        latest = hist.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+        latest = deal_out(hist, *self.keys, n=n).groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def _latest_group_rows(self, hist: DataFrame, group_keys: list[str] | None = None) -> DataFrame:
@@ -94,9 +100,10 @@ class Changelog:
         those keys alone. The keys are applied before the aggregation, so a batch
         that touches few keys shuffles only their rows."""
         hist = self.history()
+        n = hist.count()
         if only is not None:
             hist = hist.join(only, list(only.columns), "left_semi")
-        return self._latest_rows(hist)
+        return self._latest_rows(hist, n=n)
 
     def latest_groups(self, group_keys: list[str] | None = None) -> DataFrame:
         """All rows of the latest batch that wrote each group (a group's rows are

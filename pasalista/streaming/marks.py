@@ -147,7 +147,8 @@ def start_streak_alerts(spark: SparkSession, landing: dict[str, str], horario: D
 
     def sink(df: DataFrame, batch_id: int) -> None:
         tally_log.write(df, batch_id)
-        touched = df.select("id_horario").distinct()
+        # Read back, since every use of ``df`` would run the batch and its state again.
+        touched = tally_log.batch(batch_id).select("id_horario").distinct()
         current = tally_log.current(only=touched)
         runs = absence_runs_history(sessions_from_tallies(current, horario), max_gap_days).where(
             F.col("num_faltas") >= min_streak

@@ -55,6 +55,15 @@ def test_streak_stream_matches_history_after_restart(spark, small_dir):
     assert rows(got) == rows(want.select(*got.columns))
 
 
+def test_streak_stream_reads_every_mark_once(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="pasalista-stream-")
+    landing = land_part(spark, small_dir, root, 0)
+    query = marks.start_streak_alerts(spark, landing, read_table(spark, small_dir, "horario"), f"{root}/state", f"{root}/cp")
+    query.awaitTermination()
+    landed = sum(spark.read.parquet(path).count() for path in landing.values())
+    assert sum(progress.numInputRows for progress in query.recentProgress) == landed > 0
+
+
 def test_streak_stream_with_compaction_after_every_batch(spark, small_dir, monkeypatch):
     monkeypatch.setattr(marks, "COMPACT_EVERY", 1)
     root = tempfile.mkdtemp(prefix="pasalista-stream-")
