@@ -33,15 +33,18 @@ TRAINING_COLUMNS = [
 ]
 
 
-def training_set(facts: DataFrame, stats: DataFrame, params: RiskParams = RiskParams(), extra: Sequence[str] = ()) -> DataFrame:
+def training_set(facts: DataFrame, stats: DataFrame | None, params: RiskParams = RiskParams(), extra: Sequence[str] = ()) -> DataFrame:
     """Labelled fact rows with calendar features, their slot's rates, label and
     class weight. The rates include the row's own label, so they leak the target.
 
-    ``extra`` columns of the facts are kept; those that ``stats`` has too are part of the key."""
-    keys = ["id_persona", "id_horario", *[c for c in extra if c in stats.columns]]
+    ``extra`` columns of the facts are kept; those that ``stats`` has too are part of the key.
+    Without ``stats`` the facts have the rates themselves."""
     w = params.class_weights
     labelled = facts.where(F.col("tipo_asistencia").isNotNull())
-    return labelled.join(stats.select(*keys, "porc_falta", "porc_retardo"), keys).select(
+    if stats is not None:
+        keys = ["id_persona", "id_horario", *[c for c in extra if c in stats.columns]]
+        labelled = labelled.join(stats.select(*keys, "porc_falta", "porc_retardo"), keys)
+    return labelled.select(
         *extra,
         "id_persona",
         "id_horario",

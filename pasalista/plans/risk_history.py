@@ -1,9 +1,11 @@
 """The daily risk tiers recomputed for every day of a date range, each from the marks
 captured by that day.
 
-The sessions' states are found once for the range. A day's training rows have four features
-with few values, so equal rows become one row with a weight, and a day's training set stays
-small however many slots there are. What is left per day is its forest. Days are fitted side
+Marks are dealt out by slot, and a slot's sessions are expanded over the days that read them
+only inside the task that has them, so the rows moved and written grow with the marks and not
+with the days that read each. A day's training rows have four features with few values, so
+equal rows become one row with a weight, and a day's training set stays small however many
+slots there are. What is left per day is its forest. Days are fitted side
 by side and written in groups; a restart goes on after the last group written.
 """
 
@@ -16,13 +18,14 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pasalista.config import ABSENT, HIGH_ABSENCE_MESSAGE, LATE, LATE_RISK_MESSAGE, MEDIUM_ABSENCE_MESSAGE, PRESENT, RiskParams
 from pasalista.functions.rates import count_when, rate
 from pasalista.operators import model
 from pasalista.operators.captures import joined_rows, session_states
+from pasalista.operators.placement import ROWS_PER_TASK, deal_out
 from pasalista.operators.stats import risk_candidates
 from pasalista.plans.backfill import day_containers
 from pasalista.sources.sinks import VersionedTable
@@ -30,6 +33,7 @@ from pasalista.sources.tables import Tables
 
 RATES = ["porc_falta", "porc_retardo"]
 SLOT_DAY = ["as_of", "id_persona", "id_horario"]
+LABELS = {"absent": ABSENT, "late": LATE, "present": PRESENT}
 MESSAGES = (HIGH_ABSENCE_MESSAGE, MEDIUM_ABSENCE_MESSAGE, LATE_RISK_MESSAGE)
 
 
@@ -40,10 +44,11 @@ def recent_sessions(t: Tables, start: dt.date, end: dt.date, params: RiskParams)
     slots = t.horario.join(t.persona.select("id_persona"), "id_persona", "left_semi").groupBy(
         "id_horario", "id_persona", "id_contenedor").agg(F.count(F.lit(1)).alias("copies"))
     marks = {name: getattr(t, name) for name in ("asistencia", "retardo", "falta")}
-    states = session_states(marks, start - dt.timedelta(days=params.lookback_days), slots)
+    read_on = params.lookback_days + 1
+    states = session_states(marks, start - dt.timedelta(days=params.lookback_days), slots, ROWS_PER_TASK // read_on)
     from_day = F.greatest("since", F.lit(start))
     to_day = F.least("until", F.date_add("fecha", params.lookback_days), F.lit(end))
-    labels = {name: joined_rows(label) * F.col("copies") for name, label in (("absent", ABSENT), ("late", LATE), ("present", PRESENT))}
+    labels = {name: joined_rows(label) * F.col("copies") for name, label in LABELS.items()}
     # Within a range of days, a session is read on 29 of them at most, unless it lies ahead.
     daily = states.where(from_day <= to_day).select(
         "id_persona", "id_horario", "id_contenedor", "fecha", *[n.alias(c) for c, n in labels.items()],
@@ -51,19 +56,25 @@ def recent_sessions(t: Tables, start: dt.date, end: dt.date, params: RiskParams)
     return daily.join(F.broadcast(days), ["as_of", "id_contenedor"], "left_semi").drop("id_contenedor")
 
 
+def _rates(absent: Column, late: Column, present: Column) -> list[Column]:
+    labelled = absent + late + present
+    return [rate(absent, labelled).alias("porc_falta"), rate(late, labelled).alias("porc_retardo")]
+
+
 def daily_statistics(sessions: DataFrame) -> DataFrame:
     """Absence and lateness rates of each slot on each day."""
-    sums = sessions.groupBy(*SLOT_DAY).agg(F.sum("absent").alias("absent"), F.sum("late").alias("late"),
-                                           F.sum(F.expr("absent + late + present")).alias("labelled"))
-    return sums.select(*SLOT_DAY, rate("absent", "labelled").alias("porc_falta"), rate("late", "labelled").alias("porc_retardo"))
+    return sessions.groupBy(*SLOT_DAY).agg(*_rates(*[F.sum(c) for c in LABELS]))
 
 
-def training_kinds(sessions: DataFrame, stats: DataFrame, params: RiskParams) -> DataFrame:
+def training_kinds(sessions: DataFrame, stats: DataFrame | None, params: RiskParams) -> DataFrame:
     """Each day's training rows without those held out, equal ones as one row with the sum of
-    their class weights."""
-    label = F.explode(F.array(*[F.struct(F.lit(k).alias("tipo_asistencia"), F.col(c).alias("n")) for k, c in (
-        (ABSENT, "absent"), (LATE, "late"), (PRESENT, "present"))]))
-    facts = sessions.select(*SLOT_DAY, F.col("fecha").alias("fecha_asistencia"), label.alias("l")).select("*", "l.*").where("n > 0")
+    their class weights. Without ``stats`` the rates are found beside the sessions, where they are."""
+    rates = []
+    if stats is None:
+        of_slot, rates = Window.partitionBy(*SLOT_DAY), RATES
+        sessions = sessions.select("*", *_rates(*[F.sum(c).over(of_slot) for c in LABELS]))
+    label = F.explode(F.array(*[F.struct(F.lit(k).alias("tipo_asistencia"), F.col(c).alias("n")) for c, k in LABELS.items()]))
+    facts = sessions.select(*SLOT_DAY, *rates, F.col("fecha").alias("fecha_asistencia"), label.alias("l")).select("*", "l.*").where("n > 0")
     rows = model.training_set(facts, stats, params, ["as_of", "n"])
     kept = model.holdout_split(rows, params.test_fraction, params.seed, model.TRAINING_COLUMNS).where("not is_test")
     return kept.groupBy("as_of", *model.FEATURES, "label").agg(F.sum(F.col("weight") * F.col("n")).alias("weight"))
@@ -102,10 +113,10 @@ def slot_day_scores(t: Tables, root: str, start: dt.date, end: dt.date, params:
     are there and fits only the others. Up to ``side_by_side`` forests are fitted at a time.
     """
     spark = t.spark
-    sessions = _stored_once(spark, f"{root}/sessions", lambda: recent_sessions(t, start, end, params))
-    stats = _stored_once(spark, f"{root}/statistics", lambda: daily_statistics(sessions))
-    kinds = _stored_once(spark, f"{root}/training", lambda: training_kinds(sessions, stats, params).orderBy("as_of", *model.FEATURES, "label"))
-    candidates = risk_candidates(stats, params.min_rate, SLOT_DAY)
+    # Found anew for either table: a session's rows for all days are many more than its marks.
+    sessions = recent_sessions(t, start, end, params)
+    candidates = _stored_once(spark, f"{root}/candidates", lambda: risk_candidates(daily_statistics(sessions), params.min_rate, SLOT_DAY))
+    kinds = _stored_once(spark, f"{root}/training", lambda: training_kinds(sessions, None, params).orderBy("as_of", *model.FEATURES, "label"))
     rates = _stored_once(spark, f"{root}/rates", lambda: candidates.select("as_of", *RATES).distinct())
     scores = VersionedTable(spark, f"{root}/scores")
     done = _stored(spark, f"{root}/scores")
@@ -128,16 +139,16 @@ def slot_day_scores(t: Tables, root: str, start: dt.date, end: dt.date, params:
 def slot_risk_history(scored: DataFrame, sessions: DataFrame, params: RiskParams = RiskParams(), horizon_days: int = 7) -> DataFrame:
     """Each day's candidates with their message, the days on which the slot had one, and whether
     an absent or late session followed within the horizon. ``sessions`` are all labelled ones."""
-    after = F.explode(F.sequence(F.date_sub("fecha", horizon_days), F.date_sub("fecha", 1)))
-    followed = sessions.where(F.col("tipo_asistencia").isin(ABSENT, LATE)).select(
-        "id_horario", "tipo_asistencia", after.alias("as_of")).groupBy("id_horario", "as_of").agg(
-        F.bool_or(F.col("tipo_asistencia") == ABSENT).alias("absent_next_week"), F.bool_or(F.col("tipo_asistencia") == LATE).alias("late_next_week"))
-    rows = scored.withColumn("resultado_prediccion", model.tier_message(params))
-    flagged = rows.groupBy("id_persona", "id_horario").agg(F.count("resultado_prediccion").alias("days_flagged"))
-    no = F.lit(False)
-    return rows.join(flagged, ["id_persona", "id_horario"]).join(followed, ["id_horario", "as_of"], "left").select(
-        *SLOT_DAY, "p_absent", "p_late", "resultado_prediccion", "days_flagged",
-        F.coalesce("absent_next_week", no).alias("absent_next_week"), F.coalesce("late_next_week", no).alias("late_next_week"))
+    dates = lambda label: F.collect_set(F.when(F.col("tipo_asistencia") == label, F.col("fecha")))
+    outcomes = sessions.where(F.col("tipo_asistencia").isin(ABSENT, LATE)).groupBy("id_horario").agg(
+        dates(ABSENT).alias("absent_on"), dates(LATE).alias("late_on"))
+    # All that is asked about a slot is found where its rows are, so they move once.
+    rows = deal_out(scored, "id_horario").withColumn("resultado_prediccion", model.tier_message(params))
+    flagged = F.count("resultado_prediccion").over(Window.partitionBy("id_horario", "id_persona"))
+    followed = lambda days: F.coalesce(F.exists(
+        days, lambda day: (day > F.col("as_of")) & (day <= F.date_add("as_of", horizon_days))), F.lit(False)).alias(days.replace("_on", "_next_week"))
+    return rows.withColumn("days_flagged", flagged).join(outcomes, "id_horario", "left").select(
+        *SLOT_DAY, "p_absent", "p_late", "resultado_prediccion", "days_flagged", followed("absent_on"), followed("late_on"))
 
 
 def risk_tier_precision(history: DataFrame, records_end: dt.date, horizon_days: int = 7) -> DataFrame:

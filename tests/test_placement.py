@@ -1,9 +1,12 @@
 """The work of one task does not grow with the tables."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from pasalista.config import RiskParams
 from pasalista.operators import placement, quality, sessions
-from pasalista.plans import reports
+from pasalista.plans import reports, risk_history
 from pasalista.sources.tables import Tables
 
 
@@ -33,3 +36,13 @@ def test_whole_marks_are_dealt_out_once_to_find_repeats(spark, small_dir):
 
 def test_signed_sessions_are_dealt_out_by_slot_in_parts_of_a_size(spark, small_dir):
     assert "REPARTITION_BY_NUM" in plan(reports.substitute_coverage(spark, small_dir))
+
+
+def test_sessions_are_expanded_over_days_only_where_they_are(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(risk_history, "ROWS_PER_TASK", 10_000)
+    t, params = Tables(spark, small_dir), RiskParams()
+    daily = risk_history.recent_sessions(t, dt.date(2025, 3, 3), dt.date(2025, 3, 28), params)
+    # One exchange deals out the marks; the other adds up a day's kinds, which are few.
+    for table, more in ((risk_history.daily_statistics(daily), 0), (risk_history.training_kinds(daily, None, params), 1)):
+        after_expansion = plan(table).split("explode(sequence(")[0]
+        assert after_expansion.count("Exchange hashpartitioning") == more
