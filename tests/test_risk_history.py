@@ -125,3 +125,19 @@ def test_forecast_beats_the_constant_one_and_ignores_later_marks(spark, medium_d
 def test_forecast_without_history_is_null(spark, small_dir):
     rows = forecasts(Tables(spark, small_dir), D(2020, 1, 1), DEFAULT_AS_OF).collect()
     assert rows and all(r.p_absent is None for r in rows)
+
+
+def test_recent_absences_of_a_teacher_with_many_equal_sessions(spark):
+    days, rows = [D(2025, 3, d) for d in (3, 4, 6, 10)], []
+    for i, day in enumerate(days):
+        rows += [(7, day, day, None, 0, int(i != 1)) for _ in range(50)]
+    # Known only three days later: present until then, absent from then on.
+    rows += [(7, days[0], days[0], D(2025, 3, 5), 1, 0), (7, days[0], D(2025, 3, 6), None, 0, 1)]
+    states = spark.createDataFrame(
+        [(key, day, since, until, att, 0 if absent or att else 1, absent) for key, day, since, until, att, absent in rows],
+        "id_persona long, fecha date, since date, until date, att long, late long, abs long")
+    counts = forecast._recent_counts(states, states, "id_persona", (3, 7), "t", 2 * len(rows))
+    assert {r.fecha.day: tuple(r)[2:] for r in counts.collect()} == {
+        3: (0, 0, 0, 0), 4: (50, 51, 50, 51), 6: (50, 101, 50, 101), 10: (0, 0, 101, 151)}
+    # Every step stays in parts of a size.
+    assert "ENSURE_REQUIREMENTS" not in counts._jdf.queryExecution().executedPlan().toString()
