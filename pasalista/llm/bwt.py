@@ -2,8 +2,8 @@
 
 Shards are transformed one by one and merged without sorting their suffixes again. The merge
 starts from any interleave of the shards and refines it: each pass moves every suffix to the
-place that the symbol before it gives it, which orders the merged suffixes by one symbol
-more. Where neighbours part during the first ``depth`` passes, their common prefix is shorter
+place that the symbols before it give it, which orders the merged suffixes by that many symbols
+more. Where neighbours part before ``depth`` symbols are ordered, their common prefix is shorter
 than ``depth``; the runs left are the repeated intervals.
 """
 
@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+SYMBOL_BITS = 9
+
 
 @dataclass(frozen=True)
 class Transform:
@@ -39,7 +41,7 @@ def transform(strings: list[bytes], first: int = 0) -> Transform:
         after = np.zeros(n, np.int64)
         after[:-step or n] = rank[step:] + 1
         pair = rank * (max(n, len(strings) + 256) + 1) + after
-        order = np.argsort(pair, kind="stable")
+        order = np.argsort(pair)  # equal pairs get the same rank
         rank = np.empty(n, np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(np.diff(pair[order]) != 0)])
         if rank.max(initial=0) == n - 1:
@@ -51,25 +53,38 @@ def transform(strings: list[bytes], first: int = 0) -> Transform:
     return Transform(before.astype(np.uint16), string + first, offset)
 
 
-def merge(shards: list[Transform], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(string, offset, interval) of all suffixes, merged. Suffixes of one interval have their
-    first ``depth`` symbols in common, which holds for those of at least that length."""
+def symbols_before(shards: list[Transform], depth: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """(symbols, back, count): for each suffix of the shards in a row, a number in the order of the ``count``
+    symbols before it, and the place of the suffix that starts with these. ``count`` divides ``depth``."""
     before = np.concatenate([shard.before for shard in shards])
-    source = np.repeat(np.arange(len(shards)), [len(shard.before) for shard in shards]).astype(np.uint16)
-    interval = np.zeros(len(before), np.int32)
+    one = np.empty(len(before), np.int64)
+    start = 0
+    for shard in shards:
+        one[start + np.argsort(shard.before, kind="stable")] = np.arange(start, start + len(shard.before))
+        start += len(shard.before)
+    count = max(n for n in range(1, 63 // SYMBOL_BITS + 1) if depth % n == 0)
+    symbols, back = before.astype(np.int64), one
+    for i in range(1, count):
+        symbols += before[back].astype(np.int64) << SYMBOL_BITS * i
+        back = one[back]
+    symbols = np.unique(symbols, return_inverse=True)[1]
+    while depth % (2 * count) == 0:
+        symbols = np.unique(symbols[back] << 31 | symbols, return_inverse=True)[1]
+        back, count = back[back], 2 * count
+    return symbols, back, count
 
-    def places() -> np.ndarray:
-        """Where each merged suffix stands in its shard: a shard's suffixes keep their order."""
-        found = np.empty(len(source), np.int64)
-        found[np.argsort(source, kind="stable")] = np.arange(len(source))
-        return found
 
-    for _ in range(depth):
-        symbol = before[places()]
-        order = np.argsort(symbol, kind="stable")
-        symbol, source, interval = symbol[order], source[order], interval[order]
+def merge(shards: list[Transform], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(string, offset, interval) of all suffixes, merged. Suffixes of one interval have their
+    first ``depth`` symbols in common, which holds for those of at least that length."""
+    symbols, back, count = symbols_before(shards, depth)
+    places, interval = np.arange(len(symbols)), np.zeros(len(symbols), np.int32)
+    at = places
+    for _ in range(depth // count):
+        moved = np.sort(symbols[at] << 31 | places)  # equal symbols keep their order
+        symbol, order = moved >> 31, moved & (2**31 - 1)
+        interval, at = interval[order], back[at[order]]
         parted = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([[0], np.cumsum(parted, dtype=np.int32)]).astype(np.int32)[:len(source)]
-    at = places()
+        interval = np.concatenate([[0], np.cumsum(parted, dtype=np.int32)]).astype(np.int32)[:len(at)]
     return (np.concatenate([shard.string for shard in shards])[at],
             np.concatenate([shard.offset for shard in shards])[at], interval)

@@ -27,7 +27,7 @@ from pasalista.sources.workspace import materialize
 WINDOW = 50
 GRAM = 16
 SIDE = GRAM + (WINDOW - GRAM) // 2  # a window holds its gram with at least this much on one side
-SEGMENTS_AT_ONCE = 10_000
+BYTES_AT_ONCE = 2**17  # of texts judged together
 MAX_WINDOWS = 64  # of a segment: their flags fit one long
 SHARD_STRINGS = 2_000
 GROUP_STRINGS = 8_000
@@ -46,88 +46,124 @@ def gram_hashes(raw: bytes) -> np.ndarray:
     return hashes * _FACTORS[0]
 
 
-def segments(raw: bytes, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first window, end of windows) of each segment of a text with these gram hashes."""
-    if len(raw) < WINDOW:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = gram_hashes(raw) if hashes is None else hashes
-    least, size, grams = hashes, 1, WINDOW - GRAM + 1
-    while size < grams:
-        step = min(size, grams - size)
+def joined(raws: pa.Array) -> Iterator[tuple[slice, bytes, np.ndarray]]:
+    """(rows, raw, bounds): a column of texts, many short ones in a row, and where each of them starts and ends."""
+    raws = raws.to_pylist()
+    ends, at = np.cumsum([0, *map(len, raws)]), 0
+    while at < len(raws):
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] + BYTES_AT_ONCE, "right")) - 1)
+        yield slice(at, end), b"".join(raws[at:end]), ends[at:end + 1] - ends[at]
+        at = end
+
+
+def segments(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first window, end of windows, text) of each segment of joined texts with these gram hashes."""
+    least, size, count = grams, 1, WINDOW - GRAM + 1
+    if len(grams) < count:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    while size < count:
+        step = min(size, count - size)
         least, size = np.minimum(least[:-step], least[step:]), size + step
-    starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-    ends = np.append(starts[1:], len(least))
+    parted = np.append(True, least[1:] != least[:-1])
+    for edge in (bounds[:-1], bounds[1:] - WINDOW + 1):  # no window of two texts belongs to a segment
+        parted[edge[(edge >= 0) & (edge < len(parted))]] = True
+    starts = np.flatnonzero(parted)
+    ends, text = np.append(starts[1:], len(least)), np.searchsorted(bounds, starts, "right") - 1
+    inside = starts + WINDOW <= bounds[text + 1]
+    starts, ends, text = starts[inside], ends[inside], text[inside]
     pieces = -(-(ends - starts) // MAX_WINDOWS)
-    if pieces.max() > 1:
+    if pieces.max(initial=0) > 1:
         owner = np.repeat(np.arange(len(starts)), pieces)
         within = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        starts, ends = starts[owner] + within * MAX_WINDOWS, ends[owner]
+        starts, ends, text = starts[owner] + within * MAX_WINDOWS, ends[owner], text[owner]
         ends = np.minimum(ends, starts + MAX_WINDOWS)
-    return least[starts].view(np.int64), starts, ends
+    return least[starts].view(np.int64), starts, ends, text
+
+
+def segment_names(grams: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each segment, from those of grams that cover it."""
+    last = ends + WINDOW - 1 - GRAM
+    names = (last - starts).astype(np.uint64)
+    for offset in range(0, MAX_WINDOWS + WINDOW - 1, GRAM):
+        names = (names ^ grams[np.minimum(starts + offset, last)]) * _FACTORS[1]
+        names ^= names >> np.uint64(32)
+    return names.view(np.int64)
 
 
 def segment_sides(grams: np.ndarray, least: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(segment, side): the hashes of the SIDE bytes that end or start with a segment's gram, at
     every place of the gram where they lie inside the segment."""
-    within = np.arange(MAX_WINDOWS + WINDOW - GRAM)
-    owners, sides = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    for at in range(0, len(starts), SEGMENTS_AT_ONCE):
-        first, end = starts[at:at + SEGMENTS_AT_ONCE], ends[at:at + SEGMENTS_AT_ONCE] + WINDOW - 1
-        places = first[:, None] + within
-        held = grams[np.minimum(places, len(grams) - 1)] == least[at:at + SEGMENTS_AT_ONCE, None].view(np.uint64)
-        owner, offset = np.nonzero(held & (places + GRAM <= end[:, None]))
-        for start in (first[owner] + offset, first[owner] + offset + GRAM - SIDE):
-            inside = (start >= first[owner]) & (start + SIDE <= end[owner])
-            start = start[inside]
-            owners.append(at + owner[inside])
-            # Three grams cover the bytes from the first to the last.
-            sides.append((grams[start] * _FACTORS[1] + grams[start + GRAM]) * _FACTORS[2] + grams[start + SIDE - GRAM])
+    places = np.flatnonzero(np.isin(grams, least.view(np.uint64)))
+    ends = ends + WINDOW - 1
+    first = np.searchsorted(places, starts)
+    held = np.searchsorted(places, ends - GRAM, "right") - first
+    owner = np.repeat(np.arange(len(starts)), held)
+    place = places[np.arange(len(owner)) - np.repeat(np.cumsum(held) - held - first, held)]
+    same = grams[place] == least.view(np.uint64)[owner]
+    owner, place = owner[same], place[same]
+    owners, sides = [], []
+    for start in (place, place + GRAM - SIDE):
+        inside = (start >= starts[owner]) & (start + SIDE <= ends[owner])
+        start = start[inside]
+        owners.append(owner[inside])
+        # Three grams cover the bytes from the first to the last.
+        sides.append((grams[start] * _FACTORS[1] + grams[start + GRAM]) * _FACTORS[2] + grams[start + SIDE - GRAM])
     return np.concatenate(owners), np.concatenate(sides).view(np.int64)
 
 
+def _in_text(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hashes that also tell apart the texts of a batch."""
+    return hashes ^ (text.astype(np.uint64) * _FACTORS[3]).view(np.int64)
+
+
+def _of_rows(lists: pa.ListArray, rows: slice) -> tuple[np.ndarray, pa.Array]:
+    """(text, value) of every entry of the lists of some rows; a null list has none."""
+    lists = lists.slice(rows.start, rows.stop - rows.start)
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    return np.repeat(np.arange(len(sizes)), sizes), lists.flatten()
+
+
 def _segment_hashes(docs: DataFrame) -> DataFrame:
     """(hash, id, row): the segment hashes of every (id, raw, row), each once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(segments(raw.as_py())[0]) for raw in batch.column(1)]
-            owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.empty(0, np.int64), *found])),
-                 *(batch.column(i).take(pa.array(owner)) for i in (0, 2))], ["hash", "id", "row"])
+            for rows, raw, bounds in joined(batch.column(1)):
+                hashes, _, _, text = segments(gram_hashes(raw), bounds)
+                once = np.unique(_in_text(hashes, text), return_index=True)[1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[once]), *(batch.column(i).take(pa.array(rows.start + text[once])) for i in (0, 2))],
+                    ["hash", "id", "row"])
 
     return docs.mapInArrow(find, "hash long, id long, row long")
 
 
-def _name(segment: bytes) -> int:
-    """A segment's own hash, as a signed long."""
-    name = xxh64_intdigest(segment)
-    return name - 2**64 if name >> 63 else name
+def _names(strings: list[bytes]) -> np.ndarray:
+    """The names of whole segments."""
+    ends = np.cumsum([0, *map(len, strings)])
+    return segment_names(gram_hashes(b"".join(strings)), ends[:-1], ends[1:] - WINDOW + 1)
 
 
 def _name_segments(docs: DataFrame) -> DataFrame:
-    """(hash, name, sides, id, row) of the segments whose hash is in ``wanted``, of (id, raw, wanted, row)."""
+    """(hash, name, sides, id, row) of the segments whose hash is in ``wanted``, of (id, raw, wanted, row).
+    What one text wants, all do that have it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for row in range(batch.num_rows):
-                raw, wanted = batch.column(1)[row].as_py(), batch.column(2)[row].values.to_numpy()
+            for rows, raw, bounds in joined(batch.column(1)):
                 grams = gram_hashes(raw)
-                hashes, starts, ends = segments(raw, grams)
-                at = np.flatnonzero(np.isin(hashes, wanted))
-                names = np.array([_name(raw[a:b]) for a, b in zip(starts[at].tolist(), (ends[at] + WINDOW - 1).tolist())], np.int64)
-                names, first = np.unique(names, return_index=True)
-                at = at[first]
+                hashes, starts, ends, text = segments(grams, bounds)
+                at = np.flatnonzero(np.isin(hashes, _of_rows(batch.column(2), rows)[1].to_numpy()))
+                names = segment_names(grams, starts[at], ends[at])
+                once = np.unique(_in_text(names, text[at]), return_index=True)[1]
+                at, names = at[once], names[once]
                 owner, sides = segment_sides(grams, hashes[at], starts[at], ends[at])
                 order = np.argsort(owner, kind="stable")
                 places = np.searchsorted(owner[order], np.arange(len(at) + 1))
-                same = pa.array(np.zeros(len(at), np.int64) + row)
-                found.append(pa.RecordBatch.from_arrays(
+                row = pa.array(rows.start + text[at])
+                yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[at]), pa.array(names), pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(sides[order])),
-                     batch.column(0).take(same), batch.column(3).take(same)], ["hash", "name", "sides", "id", "row"]))
-            if found:
-                yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+                     batch.column(0).take(row), batch.column(3).take(row)], ["hash", "name", "sides", "id", "row"])
 
     return docs.mapInArrow(cut, "hash long, name long, sides array<long>, id long, row long")
 
@@ -137,17 +173,15 @@ def _cut_segments(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, owner, texts = [np.empty(0, np.int64)], [], []
-            for row in range(batch.num_rows):
-                raw, wanted = batch.column(1)[row].as_py(), set(batch.column(2)[row].as_py())
-                hashes, starts, ends = segments(raw)
-                at = [i for i, (a, b) in enumerate(zip(starts.tolist(), (ends + WINDOW - 1).tolist())) if _name(raw[a:b]) in wanted]
-                found.append(hashes[at])
-                texts += [raw[starts[i]:ends[i] + WINDOW - 1] for i in at]
-                owner += [row] * len(at)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found)), pa.array(texts, pa.binary()), batch.column(0).take(pa.array(owner, pa.int64()))],
-                ["hash", "segment", "id"])
+            for rows, raw, bounds in joined(batch.column(1)):
+                grams = gram_hashes(raw)
+                hashes, starts, ends, text = segments(grams, bounds)
+                owner, wanted = _of_rows(batch.column(2), rows)
+                at = np.flatnonzero(np.isin(_in_text(segment_names(grams, starts, ends), text), _in_text(wanted.to_numpy(), owner)))
+                texts = [raw[a:b] for a, b in zip(starts[at].tolist(), (ends[at] + WINDOW - 1).tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[at]), pa.array(texts, pa.binary()), batch.column(0).take(pa.array(rows.start + text[at]))],
+                    ["hash", "segment", "id"])
 
     return docs.mapInArrow(cut, "hash long, segment binary, id long")
 
@@ -178,8 +212,7 @@ def _repeated_windows(distinct: DataFrame) -> DataFrame:
 
         def result(end: int) -> pa.RecordBatch:
             found = earlier_windows(strings[:end], ids[:end])
-            names = np.array([_name(text) for text in strings[:end]], np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(ids[:end]), pa.array(names), pa.array(found)], ["id", "name", "windows"])
+            return pa.RecordBatch.from_arrays([pa.array(ids[:end]), pa.array(_names(strings[:end])), pa.array(found)], ["id", "name", "windows"])
 
         for batch in batches:
             hashes = np.concatenate([hashes, batch.column(0).to_numpy()])
@@ -196,17 +229,24 @@ def _repeated_windows(distinct: DataFrame) -> DataFrame:
     return grouped.mapInArrow(compare, "id long, name long, windows long")
 
 
+def _window_hash(window: bytes) -> int:
+    """As a signed long."""
+    found = xxh64_intdigest(window)
+    return found - 2**64 if found >> 63 else found
+
+
 def _repeated_single_windows(distinct: DataFrame) -> DataFrame:
     """What ``_repeated_windows`` finds, by the hash of each whole window, however many segments
     share a hash."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for segment, key in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                windows = [_name(segment[i:i + WINDOW]) for i in range(len(segment) - WINDOW + 1)]
+            strings = batch.column(1).to_pylist()
+            for segment, key, name in zip(strings, batch.column(2).to_pylist(), _names(strings).tolist()):
+                windows = [_window_hash(segment[i:i + WINDOW]) for i in range(len(segment) - WINDOW + 1)]
                 yield pa.RecordBatch.from_pydict({
                     "window": pa.array(windows, pa.int64()), "id": pa.array([key] * len(windows), pa.int64()),
-                    "name": pa.array([_name(segment)] * len(windows), pa.int64()), "place": pa.array(range(len(windows)), pa.int32())})
+                    "name": pa.array([name] * len(windows), pa.int64()), "place": pa.array(range(len(windows)), pa.int32())})
 
     windows = distinct.mapInArrow(cut, "window long, id long, name long, place int")
     earliest = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
@@ -215,21 +255,25 @@ def _repeated_single_windows(distinct: DataFrame) -> DataFrame:
     return again.groupBy("id", "name").agg(F.bit_or("bit").alias("windows"))
 
 
-def covered(raw: bytes, wanted: np.ndarray, first: dict[int, int]) -> np.ndarray:
-    """Which bytes of a text lie in windows that earlier documents have."""
-    edges = np.zeros(len(raw) + 1, np.int64)
-    hashes, starts, ends = segments(raw)
-    for i in np.flatnonzero(np.isin(hashes, wanted)).tolist():
-        start, end = int(starts[i]), int(ends[i])
-        windows = first.get(_name(raw[start:end + WINDOW - 1]))
-        if windows is None:  # an earlier document has the whole segment
-            edges[start] += 1
-            edges[end + WINDOW - 1] -= 1
-        elif windows:
-            for at in range(end - start):
-                if windows >> at & 1:
-                    edges[start + at] += 1
-                    edges[start + at + WINDOW] -= 1
+def covered(raw: bytes, bounds: np.ndarray, wanted: np.ndarray, names: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Which bytes of joined texts lie in windows that earlier documents have.
+
+    ``names`` are those that ``_in_text`` gives the segments which no earlier document has whole, and ``windows``
+    tell which of their windows one has.
+    """
+    grams = gram_hashes(raw)
+    hashes, starts, ends, text = segments(grams, bounds)
+    at = np.flatnonzero(np.isin(hashes, wanted))
+    starts, ends = starts[at], ends[at]
+    own, order = _in_text(segment_names(grams, starts, ends), text[at]), np.argsort(names)
+    names, windows = np.append(names[order], 0), np.append(windows[order], 0)
+    place = np.searchsorted(names[:-1], own)
+    first = (names[place] == own) & (place < len(order))
+    bits = np.unpackbits(windows[place[first]].astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    segment, offset = np.nonzero(bits)
+    single = starts[first][segment] + offset
+    edges = np.bincount(np.concatenate([starts[~first], single]), minlength=len(raw) + 1)
+    edges -= np.bincount(np.concatenate([ends[~first] + WINDOW - 1, single + WINDOW]), minlength=len(raw) + 1)
     return np.cumsum(edges[:-1]) > 0
 
 
@@ -270,18 +314,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                raw = row["raw"]
-                gone = np.zeros(len(raw), bool) if row["wanted"] is None else covered(
-                    raw, np.array(row["wanted"], np.int64), {f["name"]: f["windows"] for f in row["first"] or ()})
-                kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
-                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                rows.append((row["id"], len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
-            columns = zip(*rows) if rows else [[]] * 5
-            kinds = [pa.int64()] * 4 + [pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            for rows, raw, bounds in joined(batch.column(1)):
+                owner, first = _of_rows(batch.column(3), rows)
+                names, windows = (column.to_numpy() for column in first.flatten())
+                gone = covered(raw, bounds, _of_rows(batch.column(2), rows)[1].to_numpy(), _in_text(names, owner), windows)
+                begun = gone & ~np.append(False, gone[:-1])[:len(gone)]
+                starts = bounds[:-1][np.diff(bounds) > 0]
+                begun[starts] = gone[starts]
+                removed, spans = (np.append(0, np.cumsum(flags))[bounds] for flags in (gone, begun))
+                kept, ends = np.frombuffer(raw, np.uint8)[~gone].tobytes(), (bounds - removed).tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(rows.start, rows.stop - rows.start), *(pa.array(np.diff(c)) for c in (bounds, removed, spans)),
+                     pa.array([hashlib.sha256(kept[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())],
+                    ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     whole = texts.join(wanted, row, "left").join(first, row, "left").select("id", "raw", "wanted", "first")
     stripped = whole.mapInArrow(strip, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from pasalista.llm import bwt, repeats
 
@@ -46,6 +47,27 @@ def test_merged_transforms_find_common_windows(monkeypatch):
     assert repeats.earlier_windows(strings, ids).view(np.uint64).tolist() == expected
 
 
+def test_a_merge_pass_orders_many_symbols():
+    rng = random.Random(3)
+    strings = sorted(bytes(rng.choice(b"ab") for _ in range(rng.randrange(50, 90))) for _ in range(30))
+    assert bwt.symbols_before([bwt.transform(strings[at::3]) for at in range(3)], repeats.WINDOW)[2] == 10
+
+
+def test_texts_judged_together_equal_each_alone():
+    rng = random.Random(6)
+    raws = [bytes(rng.choice(b"abc") for _ in range(rng.choice((0, 3, 49, 50, 51, 400)))) for _ in range(60)] + [b"a" * 300, b""]
+    parts = list(repeats.joined(pa.array(raws)))
+    assert len(parts) == 1 and parts[0][0] == slice(0, len(raws))
+
+    def named(raw, bounds):
+        grams = repeats.gram_hashes(raw)
+        hashes, starts, ends, text = repeats.segments(grams, bounds)
+        return list(zip(text.tolist(), hashes.tolist(), (starts - bounds[text]).tolist(), repeats.segment_names(grams, starts, ends).tolist()))
+
+    alone = [(i, *found[1:]) for i, raw in enumerate(raws) for found in named(raw, np.array([0, len(raw)]))]
+    assert alone and named(*parts[0][1:]) == alone
+
+
 def test_transform_sorts_all_suffixes():
     strings = sorted([b"banana", b"ananas", b"", b"nab\0", b"banana"])
     found = bwt.transform(strings)
