@@ -15,9 +15,11 @@ which only takes one small row per file on the driver.
 from __future__ import annotations
 
 import os
+import string
 import unicodedata
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,6 +47,21 @@ class TokenFiles:
     parts: tuple[tuple[str, int, int, int], ...]
 
 
+def _without_rewriting(tokenizer):
+    """A tokenizer for words of a-z that only splits at white space, if this one leaves such words as they are."""
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    words = [string.ascii_lowercase, "s"]
+    text, normalizer, splitter = " ".join(words), tokenizer.normalizer, tokenizer.pre_tokenizer
+    if (normalizer and normalizer.normalize_str(text) != text) or not splitter or [
+            word for word, _ in splitter.pre_tokenize_str(text)] != words or any(
+            token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return tokenizer
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    return plain
+
+
 class WordEncoder:
     """Encodes texts word by word, keeping the ids of words it has met.
 
@@ -58,44 +75,59 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.dtype = dtype
+        self.plain = _without_rewriting(self.tokenizer)
+        self.code = np.dtype(dtype).char
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        # Lower-casing other letters first may change how they and their marks are joined.
+        split = [(text.lower() if text.isascii() else text).replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        self._learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        found = [list(map(self.known.get, words)) for words in split]
+        missing = [[i for i, ids in enumerate(row) if ids is None] for row in found]
+        self._learn({words[i] for words, places in zip(split, missing) for i in places})
+        for words, row, places in zip(split, found, missing):
+            for i in places:
+                row[i] = self.known[words[i]]
+        return [b"".join(row) for row in found]
 
     def _learn(self, words: set[str]) -> None:
-        parts = {word: self._parts(word) for word in words}
+        parts = {word: self._parts(word) for word in words if not word.isalpha()}
         new = {part for pair in parts.values() for part in pair}.difference(self.known)
-        letters = [part for part in new if part.isalpha()]
-        for i in range(0, len(letters), 500):
-            self._learn_letters(letters[i:i + 500])
+        letters = {part for part in new if part.isalpha()}.union(words.difference(parts))
+        plain, other = [], []
+        for word in letters:
+            (plain if word.isascii() and word.islower() else other).append(word)
+        for tokenizer, found in ((self.plain, plain), (self.tokenizer, other)):
+            for i in range(0, len(found), 500):
+                self._learn_letters(tokenizer, found[i:i + 500])
         rest = [part for part in new if not part.isalpha()]
-        for part, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, self.dtype).tobytes()
+        for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[part] = array(self.code, found.ids).tobytes()
         for word, (core, mark) in parts.items():
-            self.known[word] = self.known[core] + self.known[mark]
+            self.known[word] = self.known[core] + self.known[mark] if mark else self.known[core]
 
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:
         """A word and the full stop or comma after its last letter. Letters that normalising or
         lower-casing turns into a letter and a mark keep what follows them."""
-        ends = word[-1:] in (".", ",") and unicodedata.normalize("NFC", word[:-1]).lower()[-1:].isalpha()
-        core, mark = (word[:-1], word[-1]) if ends else (word, "")
-        return (core.lower() if core.isascii() and core.isalpha() else core), mark
+        if word[-1:] not in (".", ","):
+            return word, ""
+        core = word[:-1]
+        ends = core[-1:].isalpha() if core.isascii() else unicodedata.normalize("NFC", core).lower()[-1:].isalpha()
+        return (core, word[-1]) if ends else (word, "")
 
-    def _learn_letters(self, words: list[str]) -> None:
+    def _learn_letters(self, tokenizer, words: list[str]) -> None:
         """Words of letters alone never merge across a space: encode them as one text."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
-        ids, at = np.array(found.ids, self.dtype), np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
-        ends = np.searchsorted(at, starts).tolist()
-        for i, word in enumerate(words):
-            self.known[word] = ids[ends[i]:ends[i + 1]].tobytes()
+        found = tokenizer.encode(" ".join(words), add_special_tokens=False)
+        at, starts = np.array(found.word_ids), np.arange(len(words) + 1)
+        if at[-1] != len(words) - 1:  # the tokenizer cuts some words in pieces of its own
+            at = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        ids, size = array(self.code, found.ids).tobytes(), array(self.code).itemsize
+        ends = (np.searchsorted(at, starts) * size).tolist()
+        self.known.update((word, ids[start:end]) for word, start, end in zip(words, ends, ends[1:]))
 
 
 _encoders: dict[tuple[str, str], WordEncoder] = {}

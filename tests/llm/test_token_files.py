@@ -38,6 +38,15 @@ def test_letters_that_become_a_letter_and_a_mark(spark, make_docs):
     check(spark, make_docs([(1, "KADIKÖYİ, x"), (2, "प\u095c, प\u095c. x"), (3, "\u0958, İ. e\u0301, x")]))
 
 
+def test_plain_words_are_learned_once_and_without_rewriting():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = token_files.WordEncoder(file, "<u2"), Tokenizer.from_file(file)
+    texts = ["The cat, THE CAT. the Cat", "Über THE cat, J\u030cx", "don't (the) cat.. 3.5"]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.plain.normalizer is None and "The" not in encoder.known and "Cat" not in encoder.known
+
+
 def test_a_given_order(spark, make_docs):
     docs = make_docs([(i, "word " * i) for i in range(40)])
     files = token_files.write_token_files(
