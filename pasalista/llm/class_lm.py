@@ -7,19 +7,23 @@ class to start from, then all words move in parallel to the class that suits the
 best. A word never seen gets the class that most words with its ending have. A rare word counts as
 a neighbour with the class that most rare words have whose hashes start with the same bits.
 
-No table of word pairs is kept. Texts are turned into word numbers once; every round reads these, and
-tasks add up how often each class stands next to each word before anything is shuffled.
+Texts are turned into word numbers once. From these, each word's neighbours are gathered once and kept
+beside it: common words by name, rare ones by the first bits of their hashes. A round then reads what
+stands next to each word and moves the word where it is; all that leaves a task is the class of each
+name and how often classes follow each other.
 """
 
 from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pasalista.llm import exchange
@@ -193,6 +197,10 @@ class KnownClasses:
     kinds: np.ndarray
 
 
+def _is_common(total: int) -> Column:
+    return F.col("count") >= total * COMMON_SHARE
+
+
 def known_classes(words: DataFrame, total: int, classes: int) -> KnownClasses:
     sizes, kinds, by_ending = np.zeros(classes), np.zeros(classes), np.zeros((ENDINGS, classes))
     by_ending[:, -1] = 0.5  # the class of endings never seen
@@ -201,107 +209,185 @@ def known_classes(words: DataFrame, total: int, classes: int) -> KnownClasses:
         kinds[row["class"]] += row["distinct"]
         if row.ending >= 0:
             by_ending[row.ending, row["class"]] += row["distinct"]
-    is_common = F.col("count") >= total * COMMON_SHARE
     bits = F.shiftrightunsigned("word", 64 - RARE_BITS).alias("bits")
-    rare = words.where(~is_common & (F.col("ending") >= 0)).groupBy(bits, "class").agg(F.sum("count").alias("count")).groupBy(
-        "bits").agg(F.max_by("class", F.struct("count", "class")).alias("class")).toArrow()
+    rare = _main_classes(words.where(~_is_common(total) & (F.col("ending") >= 0)).select(bits, "class", "count"), "bits")
     of_rare = np.full(1 << RARE_BITS, -1, np.int16)
     of_rare[rare["bits"].to_numpy()] = rare["class"].to_numpy()
-    return KnownClasses(_sorted_words(words.where(is_common), "class"), by_ending.argmax(1), of_rare, sizes, kinds)
+    return KnownClasses(_sorted_words(words.where(_is_common(total)), "class"), by_ending.argmax(1), of_rare, sizes, kinds)
+
+
+def _main_classes(words: DataFrame, name: str) -> pa.Table:
+    """The class that most of the words with each name have."""
+    return words.repartition(name).groupBy(name, "class").agg(F.sum("count").alias("count")).groupBy(name).agg(
+        F.max_by("class", F.struct("count", "class")).alias("class")).toArrow()
+
+
+def word_names(counts: DataFrame, total: int) -> KnownClasses:
+    """Names for words as neighbours, in place of classes: 0 for the end, then one for each common
+    word, then one for all rare words with the same first bits."""
+    hashes, times, _ = _sorted_words(counts.where(_is_common(total)), "ending")
+    first_rare = len(hashes)
+    names = np.arange(first_rare + (1 << RARE_BITS), dtype=np.int32)
+    return KnownClasses((hashes, times, names[1:first_rare + 1]), names[:ENDINGS], names[first_rare:], names, names)
+
+
+@contextmanager
+def lent(spark: SparkSession, value) -> Iterator[Broadcast]:
+    """``value`` for every task, until the jobs inside are done; then its copies on disk go too."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def place_bits(classes: int) -> int:
+    """The bits that hold two places for each class, or for each name."""
+    return max(PLACE_BITS, (2 * classes - 1).bit_length())
 
 
 def neighbour_classes(texts: DataFrame, words: DataFrame, known: KnownClasses) -> DataFrame:
     """(word, ending, count, class, near): ``words`` with how often each class stands next to each.
 
-    ``near`` has a number for each place: its count, and in the lowest PLACE_BITS bits the place, a
+    ``near`` has a number for each place: its count, and in the lowest ``place_bits`` bits the place, a
     class before the word, or as many more as there are classes than a class after it. Tasks sum
-    their own texts first, and what they found about a word is added up row by row.
+    their own texts first, and what they found about a word is added up row by row. The rows of
+    ``words`` move along with that, so the lists move once.
     """
-    classes, places = len(known.sizes), 1 << PLACE_BITS
+    classes, bits = len(known.sizes), place_bits(len(known.sizes))
     model = texts.sparkSession.sparkContext.broadcast((known.common, known.of_ending, known.of_rare))
+    kind, names = "word long, ending int, count long, class int, near array<long>", ["word", "ending", "count", "class", "near"]
 
-    def as_lists(owner: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        return owner[starts], pa.ListArray.from_arrays(pa.array(np.append(starts, len(owner)), pa.int32()), pa.array(near))
+    def as_lists(owner: np.ndarray, near: np.ndarray, words: int) -> pa.ListArray:
+        ends = np.cumsum(np.bincount(owner, minlength=words))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(near))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, endings, before, word in _read_numbers(batches):
             of = look_up(hashes.view(np.uint64), endings, *model.value)[1]
-            found, times = np.unique(
-                np.concatenate([word * places + of[before], before * places + classes + of[word]]), return_counts=True)
-            owner, near = as_lists(found >> PLACE_BITS, times << PLACE_BITS | found & (places - 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[owner]), near], ["word", "near"])
+            cells = np.concatenate([word << bits | of[before], before << bits | classes + of[word]])
+            found, times = np.unique(cells, return_counts=True)
+            near = as_lists(found >> bits, times << bits | found & ((1 << bits) - 1), len(hashes))
+            none = np.zeros(len(hashes), np.int64)
+            rows = pa.RecordBatch.from_arrays(
+                [pa.array(hashes), pa.array(none, pa.int32()), pa.array(none), pa.array(none, pa.int32()), near], names)
+            yield rows.filter(pa.array(near.value_lengths().to_numpy() > 0))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, near = np.empty(0, np.int64), np.empty(0, np.int64)  # of the last word, which may go on
+        rest = None  # all about the last word, which may go on
 
-        def rows(hashes: np.ndarray, owner: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
-            numbers, lists = as_lists(owner, near)
-            return pa.RecordBatch.from_arrays([pa.array(hashes[numbers]), lists], ["word", "near"])
+        def rows(words: list[np.ndarray], owner: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(column, of) for column, of in zip(words, (pa.int64(), pa.int32(), pa.int64(), pa.int32()))]
+                + [as_lists(owner, near, len(words[0]))], names)
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            hashes = np.concatenate([hashes, np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())])
-            near = np.concatenate([near, batch.column(1).flatten().to_numpy()])
-            starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-            owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashes))))
-            cell, at = np.unique(owner << PLACE_BITS | near & (places - 1), return_inverse=True)
-            times = np.bincount(at, near >> PLACE_BITS).astype(np.int64)
-            owner, near, distinct = cell >> PLACE_BITS, times << PLACE_BITS | cell & (places - 1), hashes[starts]
+            columns = [column.to_numpy() for column in batch.columns[:4]]
+            sizes, near = batch.column(4).value_lengths().to_numpy(), batch.column(4).flatten().to_numpy()
+            if rest is not None:
+                columns = [np.append(old, new) for old, new in zip(rest[0], columns)]
+                sizes, near = np.append(len(rest[1]), sizes), np.append(rest[1], near)
+            is_new = np.append(True, columns[0][1:] != columns[0][:-1])
+            starts = np.flatnonzero(is_new)
+            cells = np.repeat(np.cumsum(is_new) - 1, sizes) << bits | near & ((1 << bits) - 1)
+            order = np.argsort(cells, kind="stable")
+            cells, times = cells[order], (near >> bits)[order]
+            firsts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])[:len(cells)])
+            times = np.add.reduceat(times, firsts) if len(firsts) else times
+            owner, near = cells[firsts] >> bits, times << bits | cells[firsts] & ((1 << bits) - 1)
+            words = [columns[0][starts], *(np.add.reduceat(column, starts) for column in columns[1:])]
             end = int(np.searchsorted(owner, len(starts) - 1))
-            if end:
-                yield rows(distinct, owner[:end], near[:end])
-            hashes, near = np.repeat(distinct[-1:], len(near) - end), near[end:]
-        if len(near):
-            yield rows(hashes[:1], np.zeros(len(near), np.int64), near)
+            if len(starts) > 1:
+                yield rows([column[:-1] for column in words], owner[:end], near[:end])
+            rest = [column[-1:] for column in words], near[end:]
+        if rest is not None:
+            yield rows(rest[0], np.zeros(len(rest[1]), np.int64), rest[1])
 
-    found = texts.mapInArrow(count, "word long, near array<long>").repartition("word").sortWithinPartitions("word")
-    return found.mapInArrow(add, "word long, near array<long>").join(words, "word").select("word", "ending", "count", "class", "near")
+    found = texts.mapInArrow(count, kind).unionByName(
+        words.select("word", "ending", "count", "class", F.array().cast("array<long>").alias("near")))
+    return found.repartition("word").sortWithinPartitions("word").mapInArrow(add, kind)
 
 
-def _near_table(batch: pa.RecordBatch, classes: int) -> np.ndarray:
-    """A row for each word of a batch of ``neighbour_classes`` and a column for each place."""
-    sizes, near = batch.column(4).value_lengths().to_numpy(), batch.column(4).flatten().to_numpy()
-    table = np.zeros((batch.num_rows, 2 * classes))
-    table[np.repeat(np.arange(batch.num_rows), sizes), near & ((1 << PLACE_BITS) - 1)] = near >> PLACE_BITS
-    return table
+@dataclass(frozen=True)
+class Move:
+    """Puts each word in the class that its neighbours make likeliest: the classes of all names, and
+    how often each class comes before each other one."""
 
+    of_name: np.ndarray
+    table: np.ndarray
 
-def class_pairs(near: DataFrame, classes: int) -> np.ndarray:
-    """How often each class comes before each other one."""
+    def gains(self) -> np.ndarray:
+        """What each place next to a word adds to the likelihood of each class."""
+        likely = np.log2(self.table + ADDED)
+        gains = np.concatenate([likely - np.log2(self.table.sum(0) + ADDED), likely.T - np.log2(self.table.sum(1) + ADDED)])
+        return gains[:, 1:]  # without the end's own class
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((classes, classes))
-        for batch in batches:
-            np.add.at(total, batch.column(3).to_numpy(), _near_table(batch, classes)[:, :classes])
-        second, first = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(first), pa.array(second), pa.array(total[second, first].astype(np.int64))], ["first", "second", "count"])
-
-    found = near.mapInArrow(count, "first long, second long, count long").groupBy("first", "second").agg(
-        F.sum("count").alias("count")).toArrow()
-    table = np.zeros((classes, classes))
-    table[found["first"].to_numpy(), found["second"].to_numpy()] = found["count"].to_numpy()
-    return table
-
-
-def move_words(near: DataFrame, table: np.ndarray) -> DataFrame:
-    """(word, ending, count, class): each word in the class that its neighbours make likeliest."""
-    classes = len(table)
-    likely = np.log2(table + ADDED)
-    gains = np.concatenate([likely - np.log2(table.sum(0) + ADDED), likely.T - np.log2(table.sum(1) + ADDED)])
-    gains[:, 0] = -np.inf  # the end's own class
-
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _mover(move: Move | None):
+    """A function from a batch of named neighbours to the class of each word; without ``move``,
+    words stay in the classes they have."""
+    if move is None:
+        return lambda batch: batch.column(3).to_numpy()
+    classes, bits, gains = len(move.table), place_bits(len(move.of_name)), move.gains()
+    of_name = move.of_name.astype(np.int64)
+    place = np.append(of_name, classes + of_name)
+
+    def classes_of(batch: pa.RecordBatch) -> np.ndarray:
+        near, sizes = batch.column(4).flatten().to_numpy(), batch.column(4).value_lengths().to_numpy()
+        cells = np.repeat(np.arange(batch.num_rows) * 2 * classes, sizes) + place[near & ((1 << bits) - 1)]
+        table = np.bincount(cells, near >> bits, batch.num_rows * 2 * classes).reshape(-1, 2 * classes)
+        return np.where(batch.column(1).to_numpy() < 0, 0, 1 + (table @ gains).argmax(1))
+
+    return classes_of
+
+
+def move_words(near: DataFrame, move: Broadcast) -> DataFrame:
+    """(word, ending, count, class) of every word of ``near``, whose neighbours have names."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes_of = _mover(move.value)
         for batch in batches:
-            best = 1 + (_near_table(batch, classes) @ gains[:, 1:]).argmax(1)
-            best[batch.column(1).to_numpy() < 0] = 0
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(best.astype(np.int32))], ["word", "ending", "count", "class"])
+                [*batch.columns[:3], pa.array(classes_of(batch), pa.int32())], ["word", "ending", "count", "class"])
+
+    return near.mapInArrow(rows, "word long, ending int, count long, class int")
+
+
+def name_classes(words: DataFrame, names: Broadcast) -> np.ndarray:
+    """The class of every name: that of the common word, or that of most of its rare words."""
 
-    return near.mapInArrow(move, "word long, ending int, count long, class int")
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            name = look_up(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), *names.value)[1]
+            yield pa.RecordBatch.from_arrays([pa.array(name), *batch.columns[2:]], ["name", "count", "class"])
+
+    found = _main_classes(words.mapInArrow(rows, "name long, count long, class int"), "name")
+    of_name = np.zeros(len(names.value[0][0]) + (1 << RARE_BITS), np.uint8)
+    of_name[found["name"].to_numpy()] = found["class"].to_numpy()
+    return of_name
+
+
+def class_pairs(near: DataFrame, move: Broadcast, names: Broadcast, classes: int) -> np.ndarray:
+    """How often each class comes before each other one, when ``move`` has put the words in theirs
+    and ``names`` has the class of each name."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_name, total = names.value.astype(np.int64), np.zeros(classes * classes)
+        classes_of, bits = _mover(move.value), place_bits(len(of_name))
+        for batch in batches:
+            cells, sizes = batch.column(4).flatten().to_numpy(), batch.column(4).value_lengths().to_numpy()
+            place, second = cells & ((1 << bits) - 1), np.repeat(classes_of(batch), sizes)
+            before = place < len(of_name)
+            total += np.bincount(of_name[place[before]] * classes + second[before], cells[before] >> bits, len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], ["cell", "count"])
+
+    found = near.mapInArrow(count, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    table = np.zeros(classes * classes)
+    table[found["cell"].to_numpy()] = found["count"].to_numpy()
+    return table.reshape(classes, classes)
 
 
 def cluster_words(texts: DataFrame, counts: DataFrame, total: int, classes: int) -> tuple[DataFrame, np.ndarray, KnownClasses]:
@@ -312,19 +398,23 @@ def cluster_words(texts: DataFrame, counts: DataFrame, total: int, classes: int)
     go on as long as they gain.
     """
     spark = texts.sparkSession
-    words = materialize(first_classes(texts, counts, total, classes), spark)
-    best, gains = None, True
-    while gains:
-        known = known_classes(words, total, classes)
-        near = materialize(neighbour_classes(texts, words, known), spark)
-        table = class_pairs(near, classes)
-        fit = exchange.class_fit(table)
-        gains = best is None or fit - best[0] > LEAST_GAIN * abs(best[0])
-        if best is None or fit > best[0]:
-            best = fit, words, table, known
-        if gains:
-            words = materialize(move_words(near, table), spark)
-    return best[1:]
+    names = word_names(counts, total)
+    near = materialize(neighbour_classes(texts, first_classes(texts, counts, total, classes), names), spark)
+    best, move, gains = None, None, True
+    with lent(spark, (names.common, names.of_ending, names.of_rare)) as named:
+        while gains:
+            with lent(spark, move) as moved:
+                of_name = name_classes(move_words(near, moved), named)
+                with lent(spark, of_name) as placed:
+                    table = class_pairs(near, moved, placed, classes)
+            fit = exchange.class_fit(table)
+            gains = best is None or fit - best[0] > LEAST_GAIN * abs(best[0])
+            if best is None or fit > best[0]:
+                best = fit, move, table
+            move = Move(of_name, table)
+    with lent(spark, best[1]) as moved:
+        words = materialize(move_words(near, moved), spark)
+    return words, best[2], known_classes(words, total, classes)
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", classes: int = 64) -> DataFrame:

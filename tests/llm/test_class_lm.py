@@ -85,3 +85,13 @@ def test_neighbours_equal_a_plain_count(make_docs, monkeypatch):
     near = class_lm.neighbour_classes(numbers, words, class_lm.known_classes(words, 451, 4)).collect()
     assert len(near) == len(of) and expected == {
         (row.word, cell & 511): cell >> 9 for row in near for cell in row.near}
+
+
+def test_neighbours_are_gathered_once_for_all_rounds(make_docs, monkeypatch):
+    calls = Counter()
+    for name in ("neighbour_classes", "class_pairs"):
+        monkeypatch.setattr(class_lm, name, lambda *args, name=name, plain=getattr(class_lm, name): calls.update([name]) or plain(*args))
+    texts = class_lm.number_words(class_lm.raw_texts(make_docs([(i, f"the n{i % 9} to v{i % 7}") for i in range(60)]), "doc_id", "text"))
+    words, table, known = class_lm.cluster_words(texts, class_lm.count_words(texts), 300, 5)
+    assert calls["neighbour_classes"] == 1 < calls["class_pairs"] and table.sum() == known.sizes.sum() == 300
+    assert words.count() == 19
