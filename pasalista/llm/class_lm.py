@@ -246,46 +246,57 @@ def place_bits(classes: int) -> int:
     return max(PLACE_BITS, (2 * classes - 1).bit_length())
 
 
-def neighbour_classes(texts: DataFrame, words: DataFrame, known: KnownClasses) -> DataFrame:
+def _packed(owner: np.ndarray, near: np.ndarray, words: int) -> pa.Array:
+    """The numbers of each word as bytes, which Spark moves as a whole; ``owner`` is sorted."""
+    ends = np.append(0, np.cumsum(np.bincount(owner, minlength=words))) * 8
+    return pa.Array.from_buffers(pa.binary(), words, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(near.astype(np.int64))])
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many numbers each word has, and the numbers."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    numbers = np.frombuffer(column.buffers()[2], np.uint8)[ends[0]:ends[-1]].view(np.int64) if ends[-1] > ends[0] else np.empty(0, np.int64)
+    return np.diff(ends) // 8, numbers
+
+
+def neighbour_classes(texts: DataFrame, words: DataFrame, known: KnownClasses, packed: bool = False) -> DataFrame:
     """(word, ending, count, class, near): ``words`` with how often each class stands next to each.
 
     ``near`` has a number for each place: its count, and in the lowest ``place_bits`` bits the place, a
     class before the word, or as many more as there are classes than a class after it. Tasks sum
     their own texts first, and what they found about a word is added up row by row. The rows of
-    ``words`` move along with that, so the lists move once.
+    ``words`` move along with that, so the lists move once. ``packed`` leaves each list as bytes.
     """
     classes, bits = len(known.sizes), place_bits(len(known.sizes))
     model = texts.sparkSession.sparkContext.broadcast((known.common, known.of_ending, known.of_rare))
-    kind, names = "word long, ending int, count long, class int, near array<long>", ["word", "ending", "count", "class", "near"]
-
-    def as_lists(owner: np.ndarray, near: np.ndarray, words: int) -> pa.ListArray:
-        ends = np.cumsum(np.bincount(owner, minlength=words))
-        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(near))
+    kind, names = "word long, ending int, count long, class int, near ", ["word", "ending", "count", "class", "near"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, endings, before, word in _read_numbers(batches):
             of = look_up(hashes.view(np.uint64), endings, *model.value)[1]
             cells = np.concatenate([word << bits | of[before], before << bits | classes + of[word]])
             found, times = np.unique(cells, return_counts=True)
-            near = as_lists(found >> bits, times << bits | found & ((1 << bits) - 1), len(hashes))
+            near = _packed(found >> bits, times << bits | found & ((1 << bits) - 1), len(hashes))
             none = np.zeros(len(hashes), np.int64)
             rows = pa.RecordBatch.from_arrays(
                 [pa.array(hashes), pa.array(none, pa.int32()), pa.array(none), pa.array(none, pa.int32()), near], names)
-            yield rows.filter(pa.array(near.value_lengths().to_numpy() > 0))
+            yield rows.filter(pa.array(_unpacked(near)[0] > 0))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None  # all about the last word, which may go on
 
         def rows(words: list[np.ndarray], owner: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
+            lists = _packed(owner, near, len(words[0]))
+            if not packed:
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(_unpacked(lists)[0])), pa.int32()), pa.array(near))
             return pa.RecordBatch.from_arrays(
-                [pa.array(column, of) for column, of in zip(words, (pa.int64(), pa.int32(), pa.int64(), pa.int32()))]
-                + [as_lists(owner, near, len(words[0]))], names)
+                [pa.array(column, of) for column, of in zip(words, (pa.int64(), pa.int32(), pa.int64(), pa.int32()))] + [lists], names)
 
         for batch in batches:
             if not batch.num_rows:
                 continue
             columns = [column.to_numpy() for column in batch.columns[:4]]
-            sizes, near = batch.column(4).value_lengths().to_numpy(), batch.column(4).flatten().to_numpy()
+            sizes, near = _unpacked(batch.column(4))
             if rest is not None:
                 columns = [np.append(old, new) for old, new in zip(rest[0], columns)]
                 sizes, near = np.append(len(rest[1]), sizes), np.append(rest[1], near)
@@ -305,9 +316,9 @@ def neighbour_classes(texts: DataFrame, words: DataFrame, known: KnownClasses) -
         if rest is not None:
             yield rows(rest[0], np.zeros(len(rest[1]), np.int64), rest[1])
 
-    found = texts.mapInArrow(count, kind).unionByName(
-        words.select("word", "ending", "count", "class", F.array().cast("array<long>").alias("near")))
-    return found.repartition("word").sortWithinPartitions("word").mapInArrow(add, kind)
+    found = texts.mapInArrow(count, kind + "binary").unionByName(
+        words.select("word", "ending", "count", "class", F.lit(b"").alias("near")))
+    return found.repartition("word").sortWithinPartitions("word").mapInArrow(add, kind + ("binary" if packed else "array<long>"))
 
 
 @dataclass(frozen=True)
@@ -335,7 +346,7 @@ def _mover(move: Move | None):
     place = np.append(of_name, classes + of_name)
 
     def classes_of(batch: pa.RecordBatch) -> np.ndarray:
-        near, sizes = batch.column(4).flatten().to_numpy(), batch.column(4).value_lengths().to_numpy()
+        sizes, near = _unpacked(batch.column(4))
         cells = np.repeat(np.arange(batch.num_rows) * 2 * classes, sizes) + place[near & ((1 << bits) - 1)]
         table = np.bincount(cells, near >> bits, batch.num_rows * 2 * classes).reshape(-1, 2 * classes)
         return np.where(batch.column(1).to_numpy() < 0, 0, 1 + (table @ gains).argmax(1))
@@ -344,7 +355,7 @@ def _mover(move: Move | None):
 
 
 def move_words(near: DataFrame, move: Broadcast) -> DataFrame:
-    """(word, ending, count, class) of every word of ``near``, whose neighbours have names."""
+    """(word, ending, count, class) of every word of ``near``, packed lists of named neighbours."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes_of = _mover(move.value)
@@ -377,7 +388,7 @@ def class_pairs(near: DataFrame, move: Broadcast, names: Broadcast, classes: int
         of_name, total = names.value.astype(np.int64), np.zeros(classes * classes)
         classes_of, bits = _mover(move.value), place_bits(len(of_name))
         for batch in batches:
-            cells, sizes = batch.column(4).flatten().to_numpy(), batch.column(4).value_lengths().to_numpy()
+            sizes, cells = _unpacked(batch.column(4))
             place, second = cells & ((1 << bits) - 1), np.repeat(classes_of(batch), sizes)
             before = place < len(of_name)
             total += np.bincount(of_name[place[before]] * classes + second[before], cells[before] >> bits, len(total))
@@ -399,7 +410,7 @@ def cluster_words(texts: DataFrame, counts: DataFrame, total: int, classes: int)
     """
     spark = texts.sparkSession
     names = word_names(counts, total)
-    near = materialize(neighbour_classes(texts, first_classes(texts, counts, total, classes), names), spark)
+    near = materialize(neighbour_classes(texts, first_classes(texts, counts, total, classes), names, packed=True), spark)
     best, move, gains = None, None, True
     with lent(spark, (names.common, names.of_ending, names.of_rare)) as named:
         while gains:

@@ -90,7 +90,7 @@ def test_neighbours_equal_a_plain_count(make_docs, monkeypatch):
 def test_neighbours_are_gathered_once_for_all_rounds(make_docs, monkeypatch):
     calls = Counter()
     for name in ("neighbour_classes", "class_pairs"):
-        monkeypatch.setattr(class_lm, name, lambda *args, name=name, plain=getattr(class_lm, name): calls.update([name]) or plain(*args))
+        monkeypatch.setattr(class_lm, name, lambda *args, name=name, plain=getattr(class_lm, name), **more: calls.update([name]) or plain(*args, **more))
     texts = class_lm.number_words(class_lm.raw_texts(make_docs([(i, f"the n{i % 9} to v{i % 7}") for i in range(60)]), "doc_id", "text"))
     words, table, known = class_lm.cluster_words(texts, class_lm.count_words(texts), 300, 5)
     assert calls["neighbour_classes"] == 1 < calls["class_pairs"] and table.sum() == known.sizes.sum() == 300
